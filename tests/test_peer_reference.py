@@ -1,0 +1,7 @@
+from scorewright.plans import peer
+
+from helpers import assert_same
+
+
+def test_peer_grades_matches_reference_sql(spark, sf_small, duck_small):
+    assert_same(peer.peer_grades(spark, sf_small), duck_small, peer.PEER_GRADES_SQL)
