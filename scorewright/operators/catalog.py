@@ -13,6 +13,8 @@ the roster with the templates, distributed like any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.functions.text import clean_text, strip_ws
+from scorewright.operators.cells import normalized_column
 from scorewright.operators.ordering import number_rows
 
 CATALOG_COLS = ["qid", "block", "team", "member", "kind", "export_tag", "prompt", "required"]
@@ -174,3 +176,80 @@ def block_routing(survey: str, catalog: DataFrame, choices: DataFrame, per_membe
         "element", "block", "team", "member", F.col("choice").cast("int").alias("choice"),
         F.col("n").alias("_n"),
     )
+
+
+# Once-asked questions whose answers are fields of the submission record.
+RECORD_FIELDS = {
+    "Name": "rater_name",
+    "StudentNo": "student_no",
+    "Email": "email",
+    "Team": "team",
+    "Organization": "organization",
+    "ClientName": "client_name",
+    "ProjectTeam": "project_team",
+}
+
+
+def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFrame, team_col: str) -> DataFrame:
+    """Check each submission's answers against the rules of its questions.
+
+    A submission is asked its survey's 'once' questions and the questions of
+    its team (`team_col` of the record, stripped). Once questions named in
+    RECORD_FIELDS are answered by the record; the others by the export cell
+    `tag` (or `tag_1` for sliders). Rules: the question's validation if set,
+    else 'required' when required; display items have none. Violations are a
+    required answer that is absent, an e-mail without '@' and a number that
+    is not a whole number from 1 to 10000. Answers are stripped; blank and
+    missing-value tokens count as absent.
+    """
+    rule = F.when(F.col("kind") == "DISPLAY", F.lit(None).cast("string")).when(
+        F.col("validation").isNotNull(), F.col("validation")
+    ).when(F.col("required"), F.lit("required"))
+    questions = catalog.select(
+        "qid", "team", "kind", "export_tag", rule.alias("rule"), "scope"
+    ).where(F.col("rule").isNotNull())
+    column = F.when(F.col("kind") == "SLIDER", F.concat(F.col("export_tag"), F.lit("_1"))).otherwise(F.col("export_tag"))
+    questions = questions.withColumn("column", column)
+
+    present = [c for c in RECORD_FIELDS.values() if c in records.columns]
+    field_map = F.create_map(
+        *[x for tag, c in RECORD_FIELDS.items() if c in present for x in (F.lit(tag), clean_text(c))]
+    )
+    recs = records.select(
+        "submission_seq",
+        F.when(strip_ws(team_col) != "", strip_ws(team_col)).alias("_team"),
+        field_map.alias("_fields"),
+    )
+    once = questions.where(F.col("team").isNull())
+    per_team = questions.where(F.col("team").isNotNull())
+    # Every submission is asked every 'once' question: an equi-join on the
+    # survey with the few once-rows of the catalog, broadcast.
+    asked = recs.withColumn("_survey", F.lit(survey)).join(
+        F.broadcast(once.withColumn("_survey", F.lit(survey))), "_survey"
+    ).drop("_survey")
+    asked_team = recs.join(per_team, recs["_team"] == per_team["team"], "inner").drop("team")
+    asked = asked.drop("team").unionByName(asked_team)
+
+    answers = cells.select(
+        "submission_seq", normalized_column().alias("column"), clean_text("cell").alias("answer")
+    ).groupBy("submission_seq", "column").agg(F.max("answer").alias("answer"))
+    j = asked.join(answers, ["submission_seq", "column"], "left")
+    from_record = F.col("_fields")[F.col("export_tag")]
+    is_field = F.col("export_tag").isin(*RECORD_FIELDS) & (F.col("scope") == "once")
+    answer = F.when(is_field, from_record).otherwise(F.col("answer"))
+    j = j.withColumn("answer", answer)
+    whole = F.col("answer").rlike(r"\A[0-9]{1,5}\z")
+    as_int = F.when(whole, F.col("answer").cast("int"))
+    bad = (
+        ((F.col("rule") == "required") & F.col("answer").isNull())
+        | ((F.col("rule") == "email") & F.col("answer").isNotNull() & ~F.col("answer").contains("@"))
+        | (
+            (F.col("rule") == "number")
+            & F.col("answer").isNotNull()
+            & ~F.coalesce((as_int >= 1) & (as_int <= 10000), F.lit(False))
+        )
+    )
+    return j.where(bad).select(
+        "submission_seq", F.lit(survey).alias("export_name"), F.col("qid").cast("int").alias("qid"),
+        "export_tag", "rule", "answer",
+    )

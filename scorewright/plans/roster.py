@@ -108,3 +108,25 @@ def block_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = flows[0].unionByName(flows[1]).unionByName(flows[2])
     return out.drop("_n")
+
+
+def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of every submission of the three surveys."""
+    from scorewright.sources.tables import read_cells, read_submissions
+
+    parts = []
+    for survey, build, team_col in (
+        ("peer", _peer_catalog, "team"),
+        ("client", _client_catalog, "project_team"),
+        ("mentor", _mentor_catalog, "project_team"),
+    ):
+        parts.append(
+            catalog.validate(
+                survey,
+                build(spark, data_dir),
+                read_submissions(spark, data_dir, survey),
+                read_cells(spark, data_dir, survey),
+                team_col,
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
