@@ -77,10 +77,12 @@ def recency_key():
     return F.struct(F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("submission_seq"))
 
 
-def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
-    """Per (team, rater): block count, plain mean and normalized recency blend."""
+def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
+                 keys: tuple[str, ...] = ("team", "rater")) -> DataFrame:
+    """Per key (default (team, rater)): count, plain mean and normalized
+    recency blend of `value` in recorded-time order."""
     s = w_last + w_prev
-    agg = blocks.groupBy("team", "rater").agg(
+    agg = blocks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("_total"),
         F.max_by("value", recency_key()).alias("_last"),
@@ -90,8 +92,7 @@ def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) ->
     else:
         weighted = blend(F.col("n"), F.col("_total"), F.col("_last"), w_last / s, w_prev / s)
     return agg.select(
-        "team",
-        "rater",
+        *keys,
         "n",
         (F.col("_total") / F.col("n")).alias("mean_score"),
         weighted.alias("weighted_score"),

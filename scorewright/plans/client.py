@@ -76,7 +76,14 @@ def client_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, lo
 
 def team_report(blocks: DataFrame, high: float = 8.0, low: float = 5.0, mode: str = "mean") -> DataFrame:
     teams = team_scores(blocks, high, low, mode)
-    dims = client.pooled_dimensions(blocks)
+    if mode == "mean":
+        dims = client.pooled_dimensions(blocks)
+    else:
+        per_metric = client.dimension_scores(blocks)
+        dims = per_metric.groupBy("team").agg(
+            *[F.max(F.when(F.col("metric") == f, F.col("weighted_score"))).alias(client.REPORT_NAMES[c])
+              for c, f in client.TEAM_METRICS.items()]
+        )
     r = teams.join(dims, "team", "left")
     r = r.withColumn("Action", client.action_by_score(F.col("Avg_Score"), low))
     dim_names = list(client.REPORT_NAMES.values())
@@ -90,11 +97,20 @@ def team_report(blocks: DataFrame, high: float = 8.0, low: float = 5.0, mode: st
     )
 
 
-def member_scores(blocks: DataFrame, overall: DataFrame) -> DataFrame:
+def member_scores(blocks: DataFrame, overall: DataFrame, mode: str = "mean",
+                  w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
     """Member client scores joined to every kept team block of the submission,
-    then the mean per (team, member, rater) and the mean over raters."""
-    joined = overall.join(blocks.select("submission_seq", "team", "rater"), "submission_seq", "inner")
-    per_rater = joined.groupBy("team", "subject", "rater").agg(F.avg("score").alias("m"))
+    then per (team, member, rater) the mean (or, in 'weighted' mode, the
+    normalized recency blend) and the mean over raters."""
+    joined = overall.join(
+        blocks.select("submission_seq", "team", "rater", "recorded_at"), "submission_seq", "inner"
+    )
+    if mode == "mean":
+        per_rater = joined.groupBy("team", "subject", "rater").agg(F.avg("score").alias("m"))
+    else:
+        per_rater = client.rater_scores(
+            joined.withColumnRenamed("score", "value"), w_last, w_prev, keys=("team", "subject", "rater")
+        ).select("team", "subject", "rater", F.col("weighted_score").alias("m"))
     return per_rater.groupBy("team", "subject").agg(F.avg("m").alias("Student_Overall_Avg"))
 
 
@@ -110,7 +126,7 @@ def client_member_report(spark: SparkSession, data_dir: str, high: float = 8.0,
 
 def member_report(blocks: DataFrame, overall: DataFrame, high: float = 8.0, low: float = 5.0,
                   bonus_percent: float = 5.0, mode: str = "mean") -> DataFrame:
-    members = member_scores(blocks, overall)
+    members = member_scores(blocks, overall, mode)
     teams = team_scores(blocks, high, low, mode).select(
         "team", "Organization", F.col("Avg_Score").alias("Team_Avg_Score")
     )
