@@ -65,3 +65,33 @@ def normalized_blend(n: Column, total: Column, last: Column, w_last: float = 0.7
     if s == 0:
         return total / n
     return blend(n, total, last, w_last / s, w_prev / s)
+
+
+# Order-preserving keys for "latest" picks. max_by over a decimal key runs as
+# a hash aggregate (a struct key forces a sort-based aggregate). Times are
+# microseconds since 1970 shifted by 3e17 (covers years 0001-9999); a missing
+# time takes the value after every real time, so it sorts last. The arrival
+# sequence, shifted by 2^63 to be non-negative, breaks ties.
+_TIME_SHIFT = 300_000_000_000_000_000
+_TIME_MISSING = 2 * _TIME_SHIFT + 1
+_SEQ_SHIFT = 2**63
+_SEQ_SPAN = 10**20
+
+
+def _dec(n: int) -> Column:
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def time_then_seq_key(ts, seq, newest_first: bool = False) -> Column:
+    """decimal(38,0) key ordering rows by time (ascending, or descending with
+    `newest_first`), missing times last, then by ascending sequence."""
+    micros = epoch_micros(ts).cast("decimal(38,0)")
+    shifted = (-micros if newest_first else micros) + _dec(_TIME_SHIFT)
+    t = F.when(_col(ts).isNull(), _dec(_TIME_MISSING)).otherwise(shifted)
+    s = _col(seq).cast("decimal(38,0)") + _dec(_SEQ_SHIFT)
+    return (t * _dec(_SEQ_SPAN) + s).cast("decimal(38,0)")

@@ -72,16 +72,26 @@ def pivot_blocks(
         else F.lit(False)
     )
     tagged = tagged.where(wanted)
+    # Parse each cell once; the pivot below only picks values by field.
+    tagged = tagged.select(
+        "submission_seq",
+        "subject",
+        "field",
+        "is_score",
+        F.when(F.col("is_score"), parse_score("cell")).alias("_score"),
+        F.when(~F.col("is_score"), text_value(F.col("cell"), text_mode)).alias("_text"),
+        *([clean_text("cell").isNotNull().alias("_filled")] if filled_flag else []),
+    )
     aggs = [
-        F.max(F.when(F.col("is_score") & (F.col("field") == f), parse_score("cell"))).alias(name)
+        F.max(F.when(F.col("is_score") & (F.col("field") == f), F.col("_score"))).alias(name)
         for name, f in scores.items()
     ]
     aggs += [
-        F.max(F.when(~F.col("is_score") & (F.col("field") == f), text_value(F.col("cell"), text_mode))).alias(name)
+        F.max(F.when(~F.col("is_score") & (F.col("field") == f), F.col("_text"))).alias(name)
         for name, f in texts.items()
     ]
     if filled_flag:
-        aggs.append(F.max(clean_text("cell").isNotNull()).alias(filled_flag))
+        aggs.append(F.max("_filled").alias(filled_flag))
     return tagged.groupBy("submission_seq", "subject").agg(*aggs)
 
 

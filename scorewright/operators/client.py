@@ -9,7 +9,7 @@ the organization, the client and the team picked in a dropdown.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, parse_recorded
+from scorewright.functions.scores import blend, parse_recorded, time_then_seq_key
 from scorewright.functions.text import clean_text
 from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
 
@@ -74,7 +74,8 @@ def member_overall(cells: DataFrame) -> DataFrame:
 
 
 def recency_key():
-    return F.struct(F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("submission_seq"))
+    """Recorded time ascending, unparsable last, then arrival."""
+    return time_then_seq_key("recorded_at", "submission_seq")
 
 
 def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,

@@ -11,7 +11,7 @@ rubric `{member}_Communication_1`, `_Technical_1`, `_Reliability_1` and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, parse_recorded
+from scorewright.functions.scores import blend, parse_recorded, time_then_seq_key
 from scorewright.functions.text import clean_text, strip_ws
 from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
 
@@ -78,17 +78,10 @@ def members_in_teams(members: DataFrame, teams: DataFrame) -> DataFrame:
     return members.join(t, "submission_seq", "inner")
 
 
-def _epoch_micros(ts):
-    """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def oldest_anchored_key():
     """Blocks in recorded time descending, unparsable last, then arrival; the
     maximum of this key is the block weighted 0.7 (normally the oldest)."""
-    return F.struct(
-        F.col("recorded_at").isNull(), -_epoch_micros(F.col("recorded_at")), F.col("submission_seq")
-    )
+    return time_then_seq_key("recorded_at", "submission_seq", newest_first=True)
 
 
 def rater_then_time_key():

@@ -8,7 +8,7 @@ carries the rater's name and team.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, half_even, parse_recorded
+from scorewright.functions.scores import blend, half_even, parse_recorded, time_then_seq_key
 from scorewright.functions.text import clean_text, strip_ws
 from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
 
@@ -67,7 +67,7 @@ def kept_blocks(cells: DataFrame, subs: DataFrame, feedback: bool = False) -> Da
 
 def recency_key():
     """Order of a key's blocks: recorded time ascending, unparsable last, then arrival."""
-    return F.struct(F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("submission_seq"))
+    return time_then_seq_key("recorded_at", "submission_seq")
 
 
 def rater_blends(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
