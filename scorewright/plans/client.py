@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.scores import half_even
 from scorewright.operators import client
 from scorewright.operators.ordering import number_rows
+from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_cells, read_submissions
 
 
@@ -229,3 +230,51 @@ def widen_rater_columns(with_map: DataFrame, columns: list[str]) -> DataFrame:
     the `rater_columns` map; absent cells are empty strings."""
     extra = [F.coalesce(F.col("rater_columns")[c], F.lit("")).alias(c) for c in columns]
     return with_map.select(*[c for c in with_map.columns if c != "rater_columns"], *extra)
+
+
+def _client_kept_sql() -> str:
+    cells = q.split_cols(q.tagged_cells("client"))
+    m = {"os": "OverallSatisfaction", "te": "TechnicalEquipped", "ind": "Independence", "mu": "MeetingUse",
+         "fc": "FutureCollab"}
+    picks = ",\n".join(f"max(CASE WHEN is_score AND field = '{f}' THEN {q.score('cell')} END) AS {a}" for a, f in m.items())
+    present = " + ".join(f"({a} IS NOT NULL)::INT" for a in m)
+    total = " + ".join(f"coalesce({a}, 0)" for a in m)
+    return f"""
+    cells AS ({cells}),
+    blocks AS (SELECT submission_seq, subject AS team, {picks} FROM cells GROUP BY submission_seq, subject),
+    recs AS (
+      SELECT submission_seq, {q.recorded('recorded_date')} AS recorded_at,
+             coalesce({q.clean('client_name')}, 'Reviewer_' || response_id) AS rater,
+             {q.clean('project_team')} AS project_team, {q.clean('organization')} AS organization
+      FROM client_submissions),
+    kept AS (
+      SELECT b.*, r.recorded_at, r.rater, r.project_team, r.organization, ({total}) / ({present}) AS value
+      FROM blocks b JOIN recs r USING (submission_seq) WHERE ({present}) > 0)"""
+
+
+# Reference SQL (DuckDB) of client_team_report in its default (mean) mode.
+CLIENT_TEAM_REPORT_SQL = f"""
+WITH {_client_kept_sql()},
+per_rater AS (SELECT team, rater, avg(value) AS m FROM kept GROUP BY team, rater),
+teams AS (
+  SELECT team, avg(m) AS a,
+         100.0 * count(*) FILTER (WHERE round(m, 9) >= 8) / count(*) AS above,
+         100.0 * count(*) FILTER (WHERE round(m, 9) < 5) / count(*) AS below,
+         count(*) AS rc
+  FROM per_rater GROUP BY team),
+orgs AS (
+  SELECT team, organization FROM (
+    SELECT team, organization, row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, organization) AS rn
+    FROM kept WHERE organization IS NOT NULL GROUP BY team, organization) WHERE rn = 1),
+dims AS (
+  SELECT team, avg(os) AS d1, avg(te) AS d2, avg(ind) AS d3, avg(mu) AS d4, avg(fc) AS d5
+  FROM kept WHERE project_team = team GROUP BY team)
+SELECT t.team, o.organization AS Organization, {q.half_even('a', 3)} AS Avg_Score,
+       {q.half_even('above', 3)} AS Pct_Above_Threshold, {q.half_even('below', 3)} AS Pct_Below_Threshold,
+       rc AS Reviewer_Count,
+       {q.half_even('d1', 3)} AS Team_OverallSatisfaction, {q.half_even('d2', 3)} AS Team_TechnicalEquipped,
+       {q.half_even('d3', 3)} AS Team_Independence, {q.half_even('d4', 3)} AS Team_MeetingUse,
+       {q.half_even('d5', 3)} AS Team_FutureCollaboration,
+       CASE WHEN round(a, 6) = 10 THEN 'Bonus' WHEN round(a, 9) <= 5 THEN 'Attention' ELSE 'Normal' END AS Action
+FROM teams t LEFT JOIN orgs o USING (team) LEFT JOIN dims d USING (team)
+"""

@@ -7,6 +7,7 @@ from scorewright.functions.scores import half_even
 from scorewright.operators import client as client_ops
 from scorewright.operators import mentor
 from scorewright.operators.ordering import number_rows
+from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_cells, read_submissions, read_table
 
 
@@ -180,3 +181,54 @@ def mentor_unscored_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     teams = mentor.team_ratings(cells, subs).groupBy("submission_seq").agg(F.min("team").alias("team"))
     return members.join(teams, "submission_seq", "left").select("submission_seq", "subject", "team", "feedback")
+
+
+def _mentor_kept_sql() -> str:
+    cells = q.split_cols(q.tagged_cells("mentor"))
+    m = {"os": "OverallSatisfaction", "cc": "CommWithClient", "ac": "AlignWithClient", "ct": "CriticalThinking",
+         "ind": "Independence"}
+    picks = ",\n".join(f"max(CASE WHEN is_score AND field = '{f}' THEN {q.score('cell')} END) AS {a}" for a, f in m.items())
+    present = " + ".join(f"({a} IS NOT NULL)::INT" for a in m)
+    total = " + ".join(f"coalesce({a}, 0)" for a in m)
+    return f"""
+    cells AS ({cells}),
+    blocks AS (
+      SELECT submission_seq, subject AS team, {picks},
+             max(CASE WHEN NOT is_score AND field = 'MentorName' THEN {q.clean('cell')} END) AS named
+      FROM cells GROUP BY submission_seq, subject),
+    recs AS (SELECT submission_seq, response_id, {q.recorded('recorded_date')} AS recorded_at FROM mentor_submissions),
+    kept AS (
+      SELECT b.*, r.recorded_at, coalesce(b.named, 'Mentor_' || r.response_id) AS rater,
+             ({total}) / ({present}) AS value
+      FROM blocks b JOIN recs r USING (submission_seq) WHERE ({present}) > 0)"""
+
+
+# Reference SQL (DuckDB) of mentor_team_report.
+MENTOR_TEAM_REPORT_SQL = f"""
+WITH {_mentor_kept_sql()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team, rater
+                               ORDER BY recorded_at IS NULL DESC, recorded_at ASC, submission_seq DESC) AS k,
+         count(*) OVER (PARTITION BY team, rater) AS n, sum(value) OVER (PARTITION BY team, rater) AS total
+  FROM kept),
+per_rater AS (
+  SELECT team, rater, CASE WHEN n = 1 THEN value ELSE 0.7 * value + 0.3 * (total - value) / (n - 1) END AS w
+  FROM ranked WHERE k = 1),
+scores AS (SELECT team, avg(w) AS ws FROM per_rater GROUP BY team),
+dims AS (
+  SELECT team, avg(os) AS os, avg(cc) AS cc, avg(ac) AS ac, avg(ct) AS ct, avg(ind) AS ind,
+         string_agg(DISTINCT rater, ', ' ORDER BY rater) AS names, count(DISTINCT rater) AS rc
+  FROM kept GROUP BY team),
+map AS (
+  SELECT team, arg_max(mentor_name, sheet_row) AS mentor_name FROM (
+    SELECT sheet_row, nullif({q.strip('group_name')}, '') AS team, nullif({q.strip('mentor_name')}, '') AS mentor_name
+    FROM mentor_map) WHERE team IS NOT NULL GROUP BY team),
+j AS (SELECT s.team, s.ws, d.*, (cc + ac + ct + ind) / 4 AS davg FROM scores s JOIN dims d USING (team))
+SELECT j.team, names AS Mentor, coalesce(m.mentor_name, 'UNK') AS Mentor_Name_DB, ws AS Weighted_Score,
+       ws AS Avg_Score, CASE WHEN davg <> 0 THEN davg END AS Dimension_Weighted_Avg,
+       CASE WHEN round(ws, 9) >= 8 THEN 100 ELSE 0 END AS Pct_Above_Threshold,
+       CASE WHEN round(ws, 9) < 7 THEN 100 ELSE 0 END AS Pct_Below_Threshold,
+       rc AS Reviewer_Count, os AS OverallSatisfaction, cc AS CommWithClient, ac AS AlignWithClient,
+       ct AS CriticalThinking, ind AS Independence
+FROM j LEFT JOIN map m USING (team)
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.scores import cell_kind, parse_recorded
+from scorewright.plans import sqltext as q
 from scorewright.functions.text import clean_text
 from scorewright.operators.cells import score_cells, tag_cells
 from scorewright.sources.tables import SUBMISSION_TABLES, read_cells, read_submissions
@@ -160,3 +161,38 @@ def duplicate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.join(same, "response_id", "inner").select(
         "response_id", "submission_seq", "export_name", "copies", "identical"
     )
+
+
+def _field_sql(col: str) -> str:
+    after = f"CASE WHEN strpos({col}, '_') > 0 THEN substr({col}, strpos({col}, '_') + 1) ELSE '' END"
+    return rf"regexp_replace({after}, '_1\z', '')"
+
+
+# Reference SQL (DuckDB) of score_distribution.
+SCORE_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT DISTINCT submission_seq, column_name, export_name, cell FROM answer_cells),
+t AS (SELECT export_name, {q.collapse('column_name')} AS col, cell FROM c),
+s AS (SELECT export_name, {_field_sql('col')} AS field, {q.score('cell')} AS score, {q.kind('cell')} AS k
+      FROM t WHERE suffix(col, '_1'))
+SELECT export_name, field, score, count(*) AS cells FROM s WHERE k = 'numeric' GROUP BY export_name, field, score
+"""
+
+# Reference SQL (DuckDB) of submission_timestamps.
+SUBMISSION_TIMESTAMPS_SQL = f"""
+WITH r AS (
+  SELECT submission_seq, 'peer' AS export_name, recorded_date, arrived_at FROM peer_submissions
+  UNION ALL SELECT submission_seq, 'client', recorded_date, arrived_at FROM client_submissions
+  UNION ALL SELECT submission_seq, 'mentor', recorded_date, arrived_at FROM mentor_submissions),
+p AS (SELECT *, {q.recorded('recorded_date')} AS recorded_at FROM r)
+SELECT submission_seq, export_name, recorded_date, recorded_at, recorded_at IS NOT NULL AS valid,
+       date_diff('second', recorded_at, arrived_at) AS lag_seconds
+FROM p
+"""
+
+# Reference SQL (DuckDB) of submission_means.
+SUBMISSION_MEANS_SQL = f"""
+WITH c AS (SELECT DISTINCT submission_seq, column_name, cell FROM answer_cells),
+t AS (SELECT submission_seq, {q.collapse('column_name')} AS col, {q.score('cell')} AS score FROM c)
+SELECT submission_seq, split_part(col, '_', 1) AS subject, count(*) AS n, avg(score) AS mean_score
+FROM t WHERE suffix(col, '_1') AND score IS NOT NULL GROUP BY submission_seq, split_part(col, '_', 1)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators import catalog, roster
+from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_table
 
 
@@ -130,3 +131,34 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+_CLEAN_ROSTER_SQL = f"""
+SELECT canvas_user_id AS roster_seq, {q.strip('name')} AS name, {q.clean('group_name')} AS team
+FROM roster WHERE {q.clean('group_name')} IS NOT NULL"""
+
+# Reference SQL (DuckDB) of roster_clean.
+ROSTER_CLEAN_SQL = _CLEAN_ROSTER_SQL
+
+# Reference SQL (DuckDB) of team_choice_index.
+TEAM_CHOICE_INDEX_SQL = f"""
+SELECT team, CAST(row_number() OVER (ORDER BY team COLLATE "binary") AS INT) AS choice
+FROM (SELECT DISTINCT team FROM ({_CLEAN_ROSTER_SQL}))"""
+
+# Reference SQL (DuckDB) of unique_members.
+UNIQUE_MEMBERS_SQL = f"""
+SELECT name, max(team) AS team, arg_min(roster_seq, (team, roster_seq)) AS first_seq
+FROM ({_CLEAN_ROSTER_SQL}) GROUP BY name"""
+
+_MAP_SQL = f"""
+SELECT sheet_row, nullif({q.strip('group_name')}, '') AS team, nullif({q.strip('mentor_name')}, '') AS mentor_name
+FROM mentor_map"""
+
+# Reference SQL (DuckDB) of mentor_map_latest.
+MENTOR_MAP_LATEST_SQL = f"""
+SELECT team, arg_max(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL}) WHERE team IS NOT NULL GROUP BY team"""
+
+# Reference SQL (DuckDB) of first_mentor.
+FIRST_MENTOR_SQL = f"""
+SELECT team, arg_min(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL})
+WHERE team IS NOT NULL AND mentor_name IS NOT NULL GROUP BY team"""
