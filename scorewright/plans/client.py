@@ -241,14 +241,21 @@ def _client_kept_sql() -> str:
     total = " + ".join(f"coalesce({a}, 0)" for a in m)
     return f"""
     cells AS ({cells}),
-    blocks AS (SELECT submission_seq, subject AS team, {picks} FROM cells GROUP BY submission_seq, subject),
+    blocks AS (
+      SELECT submission_seq, subject AS team, {picks},
+             max(CASE WHEN NOT is_score AND field = 'AdditionalFeedback' THEN {q.clean('cell')} END) AS feedback
+      FROM cells GROUP BY submission_seq, subject),
+    overall AS (
+      SELECT submission_seq, subject, max({q.score('cell')}) AS score
+      FROM cells WHERE suffix(col, '_Overall_1') GROUP BY submission_seq, subject HAVING max({q.score('cell')}) IS NOT NULL),
     recs AS (
-      SELECT submission_seq, {q.recorded('recorded_date')} AS recorded_at,
+      SELECT submission_seq, response_id, {q.recorded('recorded_date')} AS recorded_at,
              coalesce({q.clean('client_name')}, 'Reviewer_' || response_id) AS rater,
              {q.clean('project_team')} AS project_team, {q.clean('organization')} AS organization
       FROM client_submissions),
     kept AS (
-      SELECT b.*, r.recorded_at, r.rater, r.project_team, r.organization, ({total}) / ({present}) AS value
+      SELECT b.*, r.response_id, r.recorded_at, r.rater, r.project_team, r.organization,
+             ({total}) / ({present}) AS value
       FROM blocks b JOIN recs r USING (submission_seq) WHERE ({present}) > 0)"""
 
 
@@ -278,3 +285,109 @@ SELECT t.team, o.organization AS Organization, {q.half_even('a', 3)} AS Avg_Scor
        CASE WHEN round(a, 6) = 10 THEN 'Bonus' WHEN round(a, 9) <= 5 THEN 'Attention' ELSE 'Normal' END AS Action
 FROM teams t LEFT JOIN orgs o USING (team) LEFT JOIN dims d USING (team)
 """
+
+
+def _client_ordered_sql() -> str:
+    return f"""
+    WITH {_client_kept_sql()},
+    per_rater AS (
+      SELECT team, rater, count(*) AS n, avg(value) AS mean_score,
+             arg_max(value, [(recorded_at IS NULL)::INT::DOUBLE, epoch_us(recorded_at)::DOUBLE, submission_seq::DOUBLE])
+               AS last_value, sum(value) AS total
+      FROM kept GROUP BY team, rater),
+    team_scores AS (SELECT team, avg(mean_score) AS t FROM per_rater GROUP BY team),
+    orgs AS (
+      SELECT team, organization FROM (
+        SELECT team, organization, row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, organization) AS rn
+        FROM kept WHERE organization IS NOT NULL GROUP BY team, organization) WHERE rn = 1),
+    members AS (
+      SELECT k.team, o.subject, k.rater, k.recorded_at, k.submission_seq, k.feedback, o.score
+      FROM overall o JOIN kept k USING (submission_seq))"""
+
+
+# Reference SQL (DuckDB) of client_team_ratings.
+CLIENT_TEAM_RATINGS_SQL = f"""
+WITH {_client_kept_sql()}
+SELECT submission_seq, response_id, recorded_at, rater, team, project_team, organization,
+       os AS overall_satisfaction, te AS technical_equipped, ind AS independence, mu AS meeting_use,
+       fc AS future_collab, feedback
+FROM kept"""
+
+# Reference SQL (DuckDB) of client_member_overall.
+CLIENT_MEMBER_OVERALL_SQL = f"""
+WITH {_client_kept_sql()}
+SELECT submission_seq, subject, score FROM overall"""
+
+# Reference SQL (DuckDB) of client_rater_blends: the normalized blend with
+# weights 0.7 and 0.3 (their sum is 1).
+CLIENT_RATER_BLENDS_SQL = f"""
+{_client_ordered_sql()}
+SELECT team, rater, n, mean_score,
+       CASE WHEN n = 1 THEN last_value ELSE (0.7 * last_value + 0.3 * (total - last_value) / (n - 1)) / (0.7 + 0.3) END
+         AS weighted_score
+FROM per_rater"""
+
+# Reference SQL (DuckDB) of team_organization.
+TEAM_ORGANIZATION_SQL = f"""
+{_client_ordered_sql()}
+SELECT t.team, o.organization FROM (SELECT DISTINCT team FROM kept) t LEFT JOIN orgs o USING (team)"""
+
+# Reference SQL (DuckDB) of client_dimension_scores.
+CLIENT_DIMENSION_SCORES_SQL = f"""
+WITH {_client_kept_sql()},
+long AS (
+  SELECT team, recorded_at, submission_seq, metric, score FROM (
+    SELECT team, recorded_at, submission_seq, 'OverallSatisfaction' AS metric, os AS score FROM kept WHERE project_team = team
+    UNION ALL SELECT team, recorded_at, submission_seq, 'TechnicalEquipped', te FROM kept WHERE project_team = team
+    UNION ALL SELECT team, recorded_at, submission_seq, 'Independence', ind FROM kept WHERE project_team = team
+    UNION ALL SELECT team, recorded_at, submission_seq, 'MeetingUse', mu FROM kept WHERE project_team = team
+    UNION ALL SELECT team, recorded_at, submission_seq, 'FutureCollab', fc FROM kept WHERE project_team = team)
+  WHERE score IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY team, metric ORDER BY recorded_at IS NULL, recorded_at, submission_seq) AS pos,
+         count(*) OVER (PARTITION BY team, metric) AS n, sum(score) OVER (PARTITION BY team, metric) AS total
+  FROM long)
+SELECT team, metric, n, total / n AS mean_score,
+       CASE WHEN n = 1 THEN score ELSE 0.7 * score + 0.3 * (total - score) / (n - 1) END AS weighted_score
+FROM ordered WHERE pos = n"""
+
+# Reference SQL (DuckDB) of team_block_mismatch.
+TEAM_BLOCK_MISMATCH_SQL = f"""
+WITH {_client_kept_sql()}
+SELECT submission_seq, team, project_team FROM kept WHERE project_team IS DISTINCT FROM team"""
+
+# Reference SQL (DuckDB) of client_member_report in its default (mean) mode.
+CLIENT_MEMBER_REPORT_SQL = f"""
+{_client_ordered_sql()},
+per_member AS (
+  SELECT team, subject, avg(m) AS m FROM (
+    SELECT team, subject, rater, avg(score) AS m FROM members GROUP BY team, subject, rater)
+  GROUP BY team, subject),
+graded AS (
+  SELECT p.team, p.subject, p.m, t.t,
+         CASE WHEN round(p.m, 6) = 10 THEN 'Bonus' WHEN round(p.m, 9) <= 5 THEN 'Attention' ELSE 'Normal' END AS action
+  FROM per_member p LEFT JOIN team_scores t USING (team))
+SELECT g.team, o.organization AS Organization, g.subject AS Student_Name,
+       {q.half_even("CASE action WHEN 'Normal' THEN 10 * t WHEN 'Attention' THEN t * m ELSE 10 * t * 1.05 END", 3)}
+         AS Student_Final_Score,
+       {q.half_even('m', 3)} AS Student_Overall_Avg, {q.half_even('t', 3)} AS Team_Avg_Score, action AS Action
+FROM graded g LEFT JOIN orgs o USING (team)"""
+
+# Reference SQL (DuckDB) of client_audit_trail.
+CLIENT_AUDIT_TRAIL_SQL = f"""
+{_client_ordered_sql()}
+SELECT k.team, k.rater,
+       row_number() OVER (PARTITION BY k.team, k.rater
+                          ORDER BY k.recorded_at IS NULL, k.recorded_at, k.submission_seq)::INT AS position,
+       strftime(k.recorded_at, '%Y-%m-%d %H:%M:%S') AS timestamp, {q.half_even('k.value', 3)} AS overall,
+       k.feedback, p.mean_score AS aggregated_overall
+FROM kept k JOIN per_rater p ON k.team = p.team AND k.rater = p.rater"""
+
+# Reference SQL (DuckDB) of client_member_feedback.
+CLIENT_MEMBER_FEEDBACK_SQL = f"""
+{_client_ordered_sql()}
+SELECT team, subject,
+       row_number() OVER (PARTITION BY team, subject
+                          ORDER BY rater, recorded_at IS NULL, recorded_at, submission_seq)::INT AS position,
+       rater, feedback
+FROM members WHERE feedback IS NOT NULL"""
