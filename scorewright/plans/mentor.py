@@ -194,13 +194,52 @@ def _mentor_kept_sql() -> str:
     cells AS ({cells}),
     blocks AS (
       SELECT submission_seq, subject AS team, {picks},
-             max(CASE WHEN NOT is_score AND field = 'MentorName' THEN {q.clean('cell')} END) AS named
+             max(CASE WHEN NOT is_score AND field = 'MentorName' THEN {q.clean('cell')} END) AS named,
+             max(CASE WHEN NOT is_score AND field = 'DirectorComment' THEN {q.clean('cell')} END) AS director_comment,
+             max(CASE WHEN is_score AND field = 'Communication' THEN {q.score('cell')} END) AS mc,
+             max(CASE WHEN is_score AND field = 'Technical' THEN {q.score('cell')} END) AS mt,
+             max(CASE WHEN is_score AND field = 'Reliability' THEN {q.score('cell')} END) AS mr,
+             max(CASE WHEN NOT is_score AND field = 'Feedback' THEN {q.clean('cell')} END) AS feedback
       FROM cells GROUP BY submission_seq, subject),
-    recs AS (SELECT submission_seq, response_id, {q.recorded('recorded_date')} AS recorded_at FROM mentor_submissions),
+    recs AS (
+      SELECT submission_seq, response_id, {q.recorded('recorded_date')} AS recorded_at,
+             {q.clean('project_team')} AS project_team
+      FROM mentor_submissions),
     kept AS (
-      SELECT b.*, r.recorded_at, coalesce(b.named, 'Mentor_' || r.response_id) AS rater,
+      SELECT b.*, r.response_id, r.recorded_at, r.project_team, coalesce(b.named, 'Mentor_' || r.response_id) AS rater,
              ({total}) / ({present}) AS value
-      FROM blocks b JOIN recs r USING (submission_seq) WHERE ({present}) > 0)"""
+      FROM blocks b JOIN recs r USING (submission_seq) WHERE ({present}) > 0),
+    members AS (
+      SELECT submission_seq, team AS subject, mc AS communication, mt AS technical, mr AS reliability, feedback
+      FROM blocks WHERE mc IS NOT NULL OR mt IS NOT NULL OR mr IS NOT NULL OR feedback IS NOT NULL),
+    joined AS (
+      SELECT k.team, m.*, k.rater, k.recorded_at FROM members m JOIN kept k USING (submission_seq)),
+    map AS (
+      SELECT team, mentor_name FROM (
+        SELECT team, mentor_name, row_number() OVER (PARTITION BY team ORDER BY sheet_row DESC) AS rn FROM (
+          SELECT sheet_row, nullif({q.strip('group_name')}, '') AS team, nullif({q.strip('mentor_name')}, '') AS mentor_name
+          FROM mentor_map) WHERE team IS NOT NULL) WHERE rn = 1),
+    names AS (
+      SELECT team, string_agg(DISTINCT rater, ', ' ORDER BY rater) AS rater_names, count(DISTINCT rater) AS rc
+      FROM kept GROUP BY team),
+    dims AS (
+      SELECT team, avg(os) AS os, avg(cc) AS cc, avg(ac) AS ac, avg(ct) AS ct, avg(ind) AS ind,
+             (avg(cc) + avg(ac) + avg(ct) + avg(ind)) / 4 AS davg
+      FROM kept GROUP BY team),
+    rubric AS (
+      SELECT team, subject, skill, n,
+             CASE WHEN n = 1 THEN score ELSE 0.7 * score + 0.3 * (total - score) / (n - 1) END AS blended
+      FROM (
+        SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY team, subject, skill) AS n,
+               sum(score) OVER (PARTITION BY team, subject, skill) AS total
+        FROM (
+          SELECT team, subject, rater, recorded_at, submission_seq, 'Communication' AS skill, communication AS score FROM joined
+          UNION ALL SELECT team, subject, rater, recorded_at, submission_seq, 'Technical', technical FROM joined
+          UNION ALL SELECT team, subject, rater, recorded_at, submission_seq, 'Reliability', reliability FROM joined)
+        WHERE score IS NOT NULL
+        WINDOW w AS (PARTITION BY team, subject, skill
+                     ORDER BY rater DESC, recorded_at IS NULL DESC, recorded_at DESC, submission_seq DESC))
+      WHERE pos = 1)"""
 
 
 # Reference SQL (DuckDB) of mentor_team_report.
@@ -214,21 +253,123 @@ ranked AS (
 per_rater AS (
   SELECT team, rater, CASE WHEN n = 1 THEN value ELSE 0.7 * value + 0.3 * (total - value) / (n - 1) END AS w
   FROM ranked WHERE k = 1),
-scores AS (SELECT team, avg(w) AS ws FROM per_rater GROUP BY team),
-dims AS (
-  SELECT team, avg(os) AS os, avg(cc) AS cc, avg(ac) AS ac, avg(ct) AS ct, avg(ind) AS ind,
-         string_agg(DISTINCT rater, ', ' ORDER BY rater) AS names, count(DISTINCT rater) AS rc
-  FROM kept GROUP BY team),
-map AS (
-  SELECT team, arg_max(mentor_name, sheet_row) AS mentor_name FROM (
-    SELECT sheet_row, nullif({q.strip('group_name')}, '') AS team, nullif({q.strip('mentor_name')}, '') AS mentor_name
-    FROM mentor_map) WHERE team IS NOT NULL GROUP BY team),
-j AS (SELECT s.team, s.ws, d.*, (cc + ac + ct + ind) / 4 AS davg FROM scores s JOIN dims d USING (team))
-SELECT j.team, names AS Mentor, coalesce(m.mentor_name, 'UNK') AS Mentor_Name_DB, ws AS Weighted_Score,
+scores AS (SELECT team, avg(w) AS ws FROM per_rater GROUP BY team)
+SELECT s.team, n.rater_names AS Mentor, coalesce(m.mentor_name, 'UNK') AS Mentor_Name_DB, ws AS Weighted_Score,
        ws AS Avg_Score, CASE WHEN davg <> 0 THEN davg END AS Dimension_Weighted_Avg,
        CASE WHEN round(ws, 9) >= 8 THEN 100 ELSE 0 END AS Pct_Above_Threshold,
        CASE WHEN round(ws, 9) < 7 THEN 100 ELSE 0 END AS Pct_Below_Threshold,
-       rc AS Reviewer_Count, os AS OverallSatisfaction, cc AS CommWithClient, ac AS AlignWithClient,
+       n.rc AS Reviewer_Count, os AS OverallSatisfaction, cc AS CommWithClient, ac AS AlignWithClient,
        ct AS CriticalThinking, ind AS Independence
-FROM j LEFT JOIN map m USING (team)
+FROM scores s JOIN dims d USING (team) JOIN names n USING (team) LEFT JOIN map m USING (team)
 """
+
+
+# Reference SQL (DuckDB) of mentor_team_ratings.
+MENTOR_TEAM_RATINGS_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT submission_seq, response_id, recorded_at, rater, team, project_team, os AS overall_satisfaction,
+       cc AS comm_with_client, ac AS align_with_client, ct AS critical_thinking, ind AS independence, director_comment
+FROM kept"""
+
+# Reference SQL (DuckDB) of mentor_member_ratings.
+MENTOR_MEMBER_RATINGS_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT submission_seq, subject, communication, technical, reliability, feedback FROM members"""
+
+# Reference SQL (DuckDB) of mentor_team_scores: the block weighted 0.7 is the
+# last one in (time descending, unparsable last, sequence ascending) order.
+MENTOR_TEAM_SCORES_SQL = f"""
+WITH {_mentor_kept_sql()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team, rater
+                               ORDER BY recorded_at IS NULL DESC, recorded_at ASC, submission_seq DESC) AS k,
+         count(*) OVER (PARTITION BY team, rater) AS n, sum(value) OVER (PARTITION BY team, rater) AS total
+  FROM kept),
+per_rater AS (
+  SELECT team, rater, n, CASE WHEN n = 1 THEN value ELSE 0.7 * value + 0.3 * (total - value) / (n - 1) END AS w
+  FROM ranked WHERE k = 1)
+SELECT team, rater, n, w AS rater_score, avg(w) OVER (PARTITION BY team) AS team_score FROM per_rater"""
+
+# Reference SQL (DuckDB) of mentor_dimension_average.
+MENTOR_DIMENSION_AVERAGE_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT team, os AS OverallSatisfaction, cc AS CommWithClient, ac AS AlignWithClient, ct AS CriticalThinking,
+       ind AS Independence, davg AS dimension_avg
+FROM dims"""
+
+# Reference SQL (DuckDB) of mentor_names_by_team.
+MENTOR_NAMES_BY_TEAM_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT n.team, n.rater_names, coalesce(m.mentor_name, 'UNK') AS mapped,
+       CASE WHEN contains(n.rater_names, 'Mentor_R_') THEN coalesce(m.mentor_name, 'UNK') ELSE n.rater_names END
+         AS display,
+       n.rc AS reviewer_count
+FROM names n LEFT JOIN map m USING (team)"""
+
+# Reference SQL (DuckDB) of mentor_member_rubric.
+MENTOR_MEMBER_RUBRIC_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT team, subject, skill, n, blended FROM rubric"""
+
+# Reference SQL (DuckDB) of mentor_member_report.
+MENTOR_MEMBER_REPORT_SQL = f"""
+WITH {_mentor_kept_sql()},
+wide AS (
+  SELECT j.team, j.subject,
+         max(CASE WHEN r.skill = 'Communication' THEN r.blended END) AS sc,
+         max(CASE WHEN r.skill = 'Technical' THEN r.blended END) AS st,
+         max(CASE WHEN r.skill = 'Reliability' THEN r.blended END) AS sr
+  FROM (SELECT DISTINCT team, subject FROM joined) j
+  LEFT JOIN rubric r ON j.team = r.team AND j.subject = r.subject
+  GROUP BY j.team, j.subject),
+scored AS (
+  SELECT w.*, d.davg AS t,
+         (coalesce(sc, 0) + coalesce(st, 0) + coalesce(sr, 0))
+           / nullif((sc IS NOT NULL)::INT + (st IS NOT NULL)::INT + (sr IS NOT NULL)::INT, 0) AS m,
+         CASE WHEN contains(nm.rater_names, 'Mentor_R_') THEN coalesce(mp.mentor_name, 'UNK') ELSE nm.rater_names END
+           AS mentor
+  FROM wide w LEFT JOIN dims d USING (team) LEFT JOIN names nm USING (team) LEFT JOIN map mp USING (team)),
+graded AS (
+  SELECT *, CASE WHEN m IS NULL THEN NULL WHEN round(m, 6) = 10 THEN 'Bonus'
+                 WHEN round(m, 9) <= 7 THEN 'Attention' ELSE 'Normal' END AS action
+  FROM scored)
+SELECT team AS Team, subject AS Student_Name, mentor AS Mentor, {q.half_even('t', 3)} AS Team_Avg_Score,
+       {q.half_even('m', 3)} AS Student_Weighted_Avg, action AS Action,
+       {q.half_even("CASE action WHEN 'Normal' THEN 10 * t WHEN 'Attention' THEN t * m WHEN 'Bonus' THEN 10 * t * 1.05 END", 3)}
+         AS Final_Individual_Score,
+       {q.half_even('sc', 3)} AS Student_Communication_Weighted, {q.half_even('st', 3)} AS Student_Technical_Weighted,
+       {q.half_even('sr', 3)} AS Student_Reliability_Weighted
+FROM graded"""
+
+# Reference SQL (DuckDB) of mentor_audit_trail.
+MENTOR_AUDIT_TRAIL_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT team, dense_rank() OVER (PARTITION BY team ORDER BY rater, recorded_at IS NULL, recorded_at, submission_seq)::INT
+         AS position,
+       rater, subject, communication, technical, reliability, feedback
+FROM joined"""
+
+# Reference SQL (DuckDB) of mentor_score_history.
+MENTOR_SCORE_HISTORY_SQL = f"""
+WITH {_mentor_kept_sql()},
+long AS (
+  SELECT * FROM (
+    SELECT team, rater, recorded_at, submission_seq, 'OverallSatisfaction' AS metric, os AS score FROM kept
+    UNION ALL SELECT team, rater, recorded_at, submission_seq, 'CommWithClient', cc FROM kept
+    UNION ALL SELECT team, rater, recorded_at, submission_seq, 'AlignWithClient', ac FROM kept
+    UNION ALL SELECT team, rater, recorded_at, submission_seq, 'CriticalThinking', ct FROM kept
+    UNION ALL SELECT team, rater, recorded_at, submission_seq, 'Independence', ind FROM kept)
+  WHERE score IS NOT NULL)
+SELECT team, metric,
+       row_number() OVER (PARTITION BY team, metric ORDER BY rater, recorded_at IS NULL, recorded_at, submission_seq)::INT
+         AS position,
+       {q.half_even('score', 3)} AS score
+FROM long"""
+
+# Reference SQL (DuckDB) of mentor_unscored_feedback.
+MENTOR_UNSCORED_FEEDBACK_SQL = f"""
+WITH {_mentor_kept_sql()}
+SELECT m.submission_seq, m.subject, t.team, m.feedback
+FROM members m LEFT JOIN (SELECT submission_seq, min(team) AS team FROM kept GROUP BY submission_seq) t
+  USING (submission_seq)
+WHERE communication IS NULL AND technical IS NULL AND reliability IS NULL"""
