@@ -196,3 +196,58 @@ t AS (SELECT submission_seq, {q.collapse('column_name')} AS col, {q.score('cell'
 SELECT submission_seq, split_part(col, '_', 1) AS subject, count(*) AS n, avg(score) AS mean_score
 FROM t WHERE suffix(col, '_1') AND score IS NOT NULL GROUP BY submission_seq, split_part(col, '_', 1)
 """
+
+_RECORDS_SQL = """
+  SELECT submission_seq, 'peer' AS export_name, response_id, recorded_date, arrived_at FROM peer_submissions
+  UNION ALL SELECT submission_seq, 'client', response_id, recorded_date, arrived_at FROM client_submissions
+  UNION ALL SELECT submission_seq, 'mentor', response_id, recorded_date, arrived_at FROM mentor_submissions"""
+
+# Reference SQL (DuckDB) of export_columns.
+EXPORT_COLUMNS_SQL = f"""
+WITH t AS (SELECT export_name, submission_seq, {q.collapse('column_name')} AS col FROM answer_cells)
+SELECT export_name, col AS column_name, split_part(col, '_', 1) AS subject, {_field_sql('col')} AS field,
+       suffix(col, '_1') AS is_score, count(DISTINCT submission_seq) AS cells
+FROM t GROUP BY export_name, col"""
+
+# Reference SQL (DuckDB) of late_submissions with the one-day limit.
+LATE_SUBMISSIONS_SQL = f"""
+WITH p AS (SELECT *, {q.recorded('recorded_date')} AS recorded_at FROM ({_RECORDS_SQL}))
+SELECT submission_seq, export_name, recorded_at, arrived_at,
+       CAST(trunc((epoch_us(arrived_at) - epoch_us(recorded_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM p WHERE recorded_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(recorded_at) > 86400000000"""
+
+# Reference SQL (DuckDB) of score_cell_quality.
+SCORE_CELL_QUALITY_SQL = f"""
+SELECT DISTINCT submission_seq, export_name, column_name, cell FROM answer_cells
+WHERE suffix({q.collapse('column_name')}, '_1') AND {q.kind('cell')} = 'junk'"""
+
+# Reference SQL (DuckDB) of submission_answer_counts.
+SUBMISSION_ANSWER_COUNTS_SQL = f"""
+WITH c AS (SELECT DISTINCT submission_seq, column_name, cell FROM answer_cells),
+k AS (
+  SELECT submission_seq,
+         CASE WHEN suffix({q.collapse('column_name')}, '_1') THEN {q.kind('cell')}
+              WHEN {q.clean('cell')} IS NOT NULL THEN 'text' END AS k
+  FROM c),
+counts AS (
+  SELECT submission_seq, count(*) AS cells, count(*) FILTER (WHERE k = 'numeric') AS numeric,
+         count(*) FILTER (WHERE k = 'missing') AS missing, count(*) FILTER (WHERE k = 'junk') AS junk,
+         count(*) FILTER (WHERE k = 'text') AS texts
+  FROM k GROUP BY submission_seq)
+SELECT r.submission_seq, r.export_name, coalesce(cells, 0) AS cells, coalesce(numeric, 0) AS numeric,
+       coalesce(missing, 0) AS missing, coalesce(junk, 0) AS junk, coalesce(texts, 0) AS texts
+FROM ({_RECORDS_SQL}) r LEFT JOIN counts USING (submission_seq)"""
+
+# Reference SQL (DuckDB) of duplicate_responses: answer sets compared as
+# sorted lists of distinct (column, cell) pairs.
+DUPLICATE_RESPONSES_SQL = f"""
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY response_id) AS copies FROM ({_RECORDS_SQL})),
+d AS (SELECT * FROM r WHERE copies > 1),
+pairs AS (
+  SELECT submission_seq, list(DISTINCT [column_name, cell] ORDER BY [column_name, cell]) AS answers
+  FROM answer_cells WHERE submission_seq IN (SELECT submission_seq FROM d) GROUP BY submission_seq),
+f AS (SELECT d.*, coalesce(p.answers, []) AS answers FROM d LEFT JOIN pairs p USING (submission_seq))
+SELECT response_id, submission_seq, export_name, copies,
+       count(DISTINCT [to_json(answers)::VARCHAR, coalesce(recorded_date, '<null>')]) OVER (PARTITION BY response_id) = 1
+         AS identical
+FROM f"""
