@@ -8,11 +8,26 @@ placeholder tokens that spreadsheet and dataframe tools write for "no value".
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.isspace() treats as white space, as a Java
-# regex character class: ASCII controls \t \n \v \f \r, the separators
-# \x1c-\x1f, space, NEL, NBSP, Ogham space, the U+2000..U+200A spaces, line and
-# paragraph separators, narrow NBSP, medium math space and ideographic space.
-WS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# Characters that Python's str.isspace() treats as white space: ASCII
+# controls \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, NBSP, Ogham
+# space, the U+2000..U+200A spaces, line and paragraph separators, narrow
+# NBSP, medium math space and ideographic space.
+WS_CODEPOINTS = (
+    *range(0x09, 0x0E),
+    *range(0x1C, 0x21),
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+)
+# The same set as a string (for btrim / translate) and as a Java regex class.
+WS_CHARS = "".join(map(chr, WS_CODEPOINTS))
+WS = "[" + "".join(f"\\x{{{cp:X}}}" for cp in WS_CODEPOINTS) + "]"
 
 # The default missing-value tokens of pandas.read_csv (pandas 2.x), matched
 # against the whole stripped cell, case-sensitive.
@@ -44,13 +59,35 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove Unicode white space at both ends (like Python's str.strip())."""
-    return F.regexp_replace(_col(c), rf"\A{WS}+|{WS}+\z", "")
+    """Remove Unicode white space at both ends (like Python's str.strip()).
+
+    A character-set trim, not a regex: it runs on every cell of the largest
+    table.
+    """
+    return F.btrim(_col(c), F.lit(WS_CHARS))
+
+
+def lstrip_ws(c) -> Column:
+    return F.ltrim(_col(c), F.lit(WS_CHARS))
+
+
+def rstrip_ws(c) -> Column:
+    return F.rtrim(_col(c), F.lit(WS_CHARS))
+
+
+def has_ws(c) -> Column:
+    """True when the text holds any white-space character."""
+    return F.translate(_col(c), WS_CHARS, "") != _col(c)
+
+
+def collapse_runs(c) -> Column:
+    """Replace every white-space run with one space (ends included)."""
+    return F.regexp_replace(_col(c), rf"{WS}+", " ")
 
 
 def collapse_ws(c) -> Column:
     """Strip both ends and collapse every inner white-space run to one space."""
-    return F.regexp_replace(strip_ws(c), rf"{WS}+", " ")
+    return collapse_runs(strip_ws(c))
 
 
 def is_blank_or_missing(stripped: Column) -> Column:
