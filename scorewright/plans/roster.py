@@ -162,3 +162,23 @@ SELECT team, arg_max(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL}) WH
 FIRST_MENTOR_SQL = f"""
 SELECT team, arg_min(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL})
 WHERE team IS NOT NULL AND mentor_name IS NOT NULL GROUP BY team"""
+
+# Reference SQL (DuckDB) of roster_with_mentors.
+ROSTER_WITH_MENTORS_SQL = f"""
+SELECT r.roster_seq, r.name, r.team, m.sheet_row, m.mentor_name
+FROM ({_CLEAN_ROSTER_SQL}) r
+JOIN (SELECT sheet_row, {q.strip('group_name')} AS team, {q.strip('mentor_name')} AS mentor_name FROM mentor_map) m
+  ON r.team = m.team"""
+
+# Reference SQL (DuckDB) of team_members.
+TEAM_MEMBERS_SQL = f"""
+SELECT team, row_number() OVER (PARTITION BY team ORDER BY roster_seq)::INT AS position, name
+FROM ({_CLEAN_ROSTER_SQL})"""
+
+# Reference SQL (DuckDB) of team_roster_export.
+TEAM_ROSTER_EXPORT_SQL = f"""
+SELECT r.team, list(r.name ORDER BY r.roster_seq) AS members, any_value(f.mentor_name) AS mentor
+FROM ({_CLEAN_ROSTER_SQL}) r
+LEFT JOIN (SELECT team, arg_min(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL})
+           WHERE team IS NOT NULL AND mentor_name IS NOT NULL GROUP BY team) f USING (team)
+GROUP BY r.team"""

@@ -32,6 +32,8 @@ def duck_rows(con, sql, cols):
                     v = None
             except (TypeError, ValueError):
                 pass
+            if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+                v = v.tolist()
             if hasattr(v, "to_pydatetime"):
                 v = v.to_pydatetime()
             if hasattr(v, "item") and not isinstance(v, str):
