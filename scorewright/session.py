@@ -9,16 +9,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder, setting one only when unset.
 
     On a cluster `spark.checkpoint.dir` must name a shared folder and is used
-    as is. Only when nothing is configured (a local run or a test) is a fresh
-    folder taken: `fallback`, or a new temporary folder.
+    as is; without it a cluster run stops here rather than checkpoint to a
+    folder that only one machine sees. Only a local session (a test or a
+    single-machine run) with nothing configured takes `fallback` or a new
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback or tempfile.mkdtemp(prefix="scorewright-ckpt-")
-    sc.setCheckpointDir(target)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if fallback is None and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(fallback or tempfile.mkdtemp(prefix="scorewright-ckpt-"))
     return sc.getCheckpointDir()
 
 
