@@ -50,12 +50,16 @@ def submission_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_submissions(spark: SparkSession, data_dir: str, max_lag_seconds: int = 86_400) -> DataFrame:
     """Records that reached the export more than a day after they were recorded."""
-    t = submission_timestamps(spark, data_dir).where(F.col("valid"))
-    r = all_records(spark, data_dir).select("submission_seq", "arrived_at")
-    j = t.join(r, "submission_seq", "inner")
+    r = all_records(spark, data_dir).select(
+        "submission_seq", "export_name", parse_recorded("recorded_date").alias("recorded_at"), "arrived_at"
+    )
     lag_us = F.timestamp_diff("MICROSECOND", F.col("recorded_at"), F.col("arrived_at"))
-    return j.where(lag_us > F.lit(max_lag_seconds * 1_000_000)).select(
-        "submission_seq", "export_name", "recorded_at", "arrived_at", "lag_seconds"
+    return r.where(F.col("recorded_at").isNotNull() & (lag_us > F.lit(max_lag_seconds * 1_000_000))).select(
+        "submission_seq",
+        "export_name",
+        "recorded_at",
+        "arrived_at",
+        F.timestamp_diff("SECOND", F.col("recorded_at"), F.col("arrived_at")).alias("lag_seconds"),
     )
 
 
