@@ -38,8 +38,9 @@ def column_tail(c="column_name") -> Column:
 
 
 def is_score_column(c="column_name") -> Column:
-    """The normalized name ends in `_1`."""
-    return F.coalesce(column_tail(c).endswith("_1"), F.lit(False))
+    """The normalized name ends in `_1` (the `_` may be the first one)."""
+    tail = column_tail(c)
+    return F.coalesce(tail.endswith("_1") | (tail == "1"), F.lit(False))
 
 
 def in_fields(scores=(), texts=(), c="column_name") -> Column:
