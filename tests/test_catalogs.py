@@ -109,3 +109,165 @@ def test_routing_counts(spark, folder):
         ids = sorted(int(f.split("_")[1]) for f in g.flow_id)
         assert ids == list(range(1, len(ids) + 1))
     assert (flows[flows.element == "branch"].choice.notna()).all()
+
+
+def _expand_full(templates, teams, members_by_team, survey):
+    """Catalog rows as dicts with scope, rule fields and filled tags."""
+    t = templates[templates.survey == survey].sort_values("position")
+    once = t[t.scope == "once"]
+    first_subject = t[t.scope != "once"].position.min()
+    first_member = t[t.scope == "member"].position.min()
+    rows = [(r, None, None) for r in once[once.position < first_subject].itertuples()]
+    for team in teams:
+        for r in t[t.scope != "once"].itertuples():
+            if r.scope == "team":
+                rows.append((r, team, None))
+            elif r.position == first_member:
+                for m in members_by_team[team]:
+                    for mr in t[t.scope == "member"].itertuples():
+                        rows.append((mr, team, m))
+    rows += [(r, None, None) for r in once[once.position > first_subject].itertuples()]
+    out = []
+    for qid, (r, team, member) in enumerate(rows, start=1):
+        tag = f"Q{qid}" if r.tag is None else r.tag.replace("{team}", team or "").replace("{member}", member or "")
+        out.append(dict(qid=qid, block=r.block, team=team, member=member, kind=r.kind, tag=tag, scope=r.scope,
+                        required=bool(r.required), validation=r.validation))
+    return out
+
+
+def _peer_rows(folder, tpl):
+    r = _roster_clean(folder)
+    uniq = {}
+    for row in r.itertuples():
+        cur = uniq.get(row.name)
+        last = max(cur[0], row.team) if cur else row.team
+        first = min(cur[1], (row.team, row.canvas_user_id)) if cur else (row.team, row.canvas_user_id)
+        uniq[row.name] = (last, first)
+    order = sorted(uniq.items(), key=lambda kv: (kv[1][0], kv[1][1][1]))
+    t = tpl[tpl.survey == "peer"].sort_values("position")
+    first_subject = t[t.scope != "once"].position.min()
+    rows = [(x, None, None) for x in t[(t.scope == "once") & (t.position < first_subject)].itertuples()]
+    for name, (team, _) in order:
+        rows += [(x, team, name) for x in t[t.scope == "member"].itertuples()]
+    rows += [(x, None, None) for x in t[(t.scope == "once") & (t.position > first_subject)].itertuples()]
+    out = []
+    for qid, (x, team, member) in enumerate(rows, start=1):
+        tag = f"Q{qid}" if x.tag is None else x.tag.replace("{member}", member or "")
+        out.append(dict(qid=qid, block=x.block, team=team, member=member, kind=x.kind, tag=tag, scope=x.scope,
+                        required=bool(x.required), validation=x.validation))
+    return out
+
+
+def _catalogs(folder):
+    r = _roster_clean(folder)
+    tpl = pd.read_parquet(os.path.join(folder, "question_templates.parquet"))
+    teams = sorted(r.team.unique())
+    members = {t: list(r[r.team == t].name) for t in teams}
+    mm = pd.read_parquet(os.path.join(folder, "mentor_map.parquet"))
+    mapped = set(mm.group_name.map(_strip).dropna()) - {""}
+    m_teams = [t for t in teams if t in mapped]
+    return {
+        "peer": _peer_rows(folder, tpl),
+        "client": _expand_full(tpl, teams, members, "client"),
+        "mentor": _expand_full(tpl, m_teams, members, "mentor"),
+    }, {t: i for i, t in enumerate(teams, start=1)}
+
+
+def _flow(rows, choices, survey):
+    """Root, leading once blocks, per subject a branch and its blocks, trailing once blocks."""
+    out = [("root", None, None, None, None)]
+    seen = set()
+    first_subject = next(i for i, q in enumerate(rows) if q["scope"] != "once")
+    for q in rows[:first_subject]:
+        if q["block"] not in seen:
+            seen.add(q["block"])
+            out.append(("block", q["block"], None, None, None))
+    subject = None
+    seen = set()
+    for q in rows[first_subject:]:
+        if q["scope"] == "once":
+            continue
+        key = (q["team"], q["member"]) if survey == "peer" else (q["team"],)
+        if key != subject:
+            subject, seen = key, set()
+            out.append(("branch", None, q["team"], q["member"] if survey == "peer" else None, choices[q["team"]]))
+        member = q["member"] if survey == "peer" or (survey == "mentor" and q["scope"] == "member") else None
+        bkey = (q["block"], member)
+        if bkey not in seen:
+            seen.add(bkey)
+            out.append(("block", q["block"], q["team"], member, None))
+    seen = set()
+    for q in rows[first_subject:]:
+        if q["scope"] == "once" and q["block"] not in seen:
+            seen.add(q["block"])
+            out.append(("block", q["block"], None, None, None))
+    return out
+
+
+def test_routing_matches_flow_rule(spark, folder):
+    cats, choices = _catalogs(folder)
+    flows = roster_plans.block_routing(spark, folder).toPandas()
+    for survey, rows in cats.items():
+        g = flows[flows.survey == survey].copy()
+        g["n"] = g.flow_id.str.slice(3).astype(int)
+        g = g.sort_values("n")
+        got = [
+            (r.element, r.block, r.team, r.member, None if pd.isna(r.choice) else int(r.choice))
+            for r in g.itertuples()
+        ]
+        got = [tuple(None if (not isinstance(v, str) and v is not None and pd.isna(v)) else v for v in x) for x in got]
+        assert got == _flow(rows, choices, survey), survey
+
+
+_TOKENS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+           "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+_FIELDS = {"Name": "rater_name", "StudentNo": "student_no", "Email": "email", "Team": "team",
+           "Organization": "organization", "ClientName": "client_name", "ProjectTeam": "project_team"}
+
+
+def _answer(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    s = v.strip()
+    return None if s in _TOKENS else s
+
+
+def test_validate_responses_brute_force(spark, folder):
+    cats, _ = _catalogs(folder)
+    cells = pd.read_parquet(os.path.join(folder, "answer_cells.parquet"))
+    cells["col"] = cells.column_name.map(lambda c: " ".join(c.split()))
+    answers = {}
+    for r in cells.itertuples():
+        a = _answer(r.cell)
+        key = (r.submission_seq, r.col)
+        if a is not None:
+            answers[key] = max(answers.get(key, a), a)
+    want = set()
+    for survey, team_col in (("peer", "team"), ("client", "project_team"), ("mentor", "project_team")):
+        subs = pd.read_parquet(os.path.join(folder, f"{survey}_submissions.parquet"))
+        for rec in subs.to_dict("records"):
+            team = rec.get(team_col)
+            team = team.strip() if isinstance(team, str) and team.strip() else None
+            for q in cats[survey]:
+                if q["team"] is not None and q["team"] != team:
+                    continue
+                if q["kind"] == "DISPLAY":
+                    continue
+                rule = q["validation"] or ("required" if q["required"] else None)
+                if rule is None:
+                    continue
+                if q["scope"] == "once" and q["tag"] in _FIELDS:
+                    a = _answer(rec.get(_FIELDS[q["tag"]]))
+                else:
+                    col = q["tag"] + "_1" if q["kind"] == "SLIDER" else q["tag"]
+                    a = answers.get((rec["submission_seq"], col))
+                bad = (
+                    (rule == "required" and a is None)
+                    or (rule == "email" and a is not None and "@" not in a)
+                    or (rule == "number" and a is not None
+                        and not (a.isascii() and a.isdigit() and len(a) <= 5 and 1 <= int(a) <= 10000))
+                )
+                if bad:
+                    want.add((rec["submission_seq"], survey, q["qid"], q["tag"], rule, a))
+    got = {tuple(r) for r in roster_plans.validate_responses(spark, folder).collect()}
+    assert got == want
