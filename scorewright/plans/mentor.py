@@ -147,8 +147,10 @@ def mentor_member_report(spark: SparkSession, data_dir: str, low: float = 7.0, b
 def mentor_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: each mentor submission's member scores and feedback, the
     submissions numbered in rater-then-time order."""
-    _, joined = _members_joined(spark, data_dir)
-    subs = joined.select("team", "submission_seq", "rater", "recorded_at").distinct()
+    teams, joined = _members_joined(spark, data_dir)
+    # Every kept team block holds a place in the team's list, also one whose
+    # submission rated no member (it then gives no rows).
+    subs = teams.select("team", "submission_seq", "rater", "recorded_at")
     numbered = number_rows(
         subs, ["team"], ["rater", F.col("recorded_at").asc_nulls_last(), "submission_seq"]
     )
@@ -344,10 +346,12 @@ FROM graded"""
 # Reference SQL (DuckDB) of mentor_audit_trail.
 MENTOR_AUDIT_TRAIL_SQL = f"""
 WITH {_mentor_kept_sql()}
-SELECT team, dense_rank() OVER (PARTITION BY team ORDER BY rater, recorded_at IS NULL, recorded_at, submission_seq)::INT
-         AS position,
-       rater, subject, communication, technical, reliability, feedback
-FROM joined"""
+SELECT j.team, p.position, j.rater, j.subject, j.communication, j.technical, j.reliability, j.feedback
+FROM joined j JOIN (
+  SELECT team, submission_seq,
+         row_number() OVER (PARTITION BY team ORDER BY rater, recorded_at IS NULL, recorded_at, submission_seq)::INT
+           AS position
+  FROM kept) p ON j.team = p.team AND j.submission_seq = p.submission_seq"""
 
 # Reference SQL (DuckDB) of mentor_score_history.
 MENTOR_SCORE_HISTORY_SQL = f"""

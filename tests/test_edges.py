@@ -163,3 +163,15 @@ def test_client_block_with_other_dropdown_counts_for_score_only(spark):
     assert r["team"] == "A" and r["Avg_Score"] == 6.0 and r["Team_OverallSatisfaction"] is None
     assert client_plans.client_dimension_scores(spark, folder).count() == 0
     assert [x["team"] for x in client_plans.team_block_mismatch(spark, folder).collect()] == ["A"]
+
+
+def test_mentor_audit_positions_count_team_blocks_without_members(spark):
+    s = Survey()
+    s.record("mentor", 1, recorded_date=time_of(1), project_team="A")
+    s.scores("mentor", 1, "A", MENTOR_METRICS, (8, 8, 8, 8, 8))
+    s.record("mentor", 2, recorded_date=time_of(2), project_team="A")
+    s.scores("mentor", 2, "A", MENTOR_METRICS, (6, 6, 6, 6, 6))
+    s.scores("mentor", 2, "x", SKILLS, (9, None, 7))
+    folder = s.write(spark)
+    rows = [(r["position"], r["subject"]) for r in mentor_plans.mentor_audit_trail(spark, folder).collect()]
+    assert rows == [(2, "x")]
