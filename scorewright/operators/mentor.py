@@ -103,6 +103,36 @@ def rater_team_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.
     )
 
 
+def team_summary(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+    """Per team in two aggregates over one pass of its blocks: the mean of the
+    raters' oldest-anchored blends (`team_score`), each dimension's mean over
+    all the team's scores, the average of the four averaged dimensions, the
+    sorted rater names and the rater count.
+
+    The per-rater aggregate carries each dimension's sum and count, so the
+    team roll-up needs no second pass over the blocks and no join.
+    """
+    per = blocks.groupBy("team", "rater").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("_total"),
+        F.max_by("value", oldest_anchored_key()).alias("_last"),
+        *[F.sum(c).alias(f"_s_{c}") for c in DIM_COLS],
+        *[F.count(c).alias(f"_n_{c}") for c in DIM_COLS],
+    )
+    per = per.withColumn("rater_score", blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev))
+    means = [
+        F.when(F.sum(f"_n_{c}") > 0, F.sum(f"_s_{c}") / F.sum(f"_n_{c}")).alias(c) for c in DIM_COLS
+    ]
+    g = per.groupBy("team").agg(
+        F.avg("rater_score").alias("team_score"),
+        *means,
+        F.array_join(F.array_sort(F.collect_list("rater")), ", ").alias("rater_names"),
+        F.count(F.lit(1)).alias("reviewer_count"),
+    )
+    four = sum((F.col(c) for c in AVERAGED[1:]), F.col(AVERAGED[0])) / F.lit(len(AVERAGED))
+    return g.withColumn("dimension_avg", four)
+
+
 def dimension_means(blocks: DataFrame) -> DataFrame:
     """Per team: mean of each dimension over all its scores, and the mean of
     the four averaged dimensions (null when any of them is null)."""
@@ -147,3 +177,24 @@ def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -
     return agg.select(
         "team", "subject", "skill", "n", blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev).alias("blended")
     )
+
+
+def member_blends(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+    """Per (team, subject), every member of the joined blocks (feedback-only
+    ones too): for each skill the blend of its non-null scores in
+    rater-then-time order, null when it has none. One aggregate, no join."""
+    key = rater_then_time_key()
+    aggs = []
+    for c in SKILL_COLS:
+        aggs += [
+            F.count(c).alias(f"_n_{c}"),
+            F.sum(c).alias(f"_s_{c}"),
+            F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_l_{c}"),
+        ]
+    g = joined.groupBy("team", "subject").agg(*aggs)
+    blends = [
+        F.when(F.col(f"_n_{c}") > 0, blend(F.col(f"_n_{c}"), F.col(f"_s_{c}"), F.col(f"_l_{c}"), w_last, w_prev))
+        .alias(c)
+        for c in SKILL_COLS
+    ]
+    return g.select("team", "subject", *blends)

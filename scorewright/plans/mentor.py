@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.scores import half_even
 from scorewright.operators import client as client_ops
 from scorewright.operators import mentor
+from scorewright.operators.cells import present_mean
 from scorewright.operators.ordering import number_rows
 from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_cells, read_submissions, read_table
@@ -71,13 +72,9 @@ def mentor_names_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def mentor_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, low: float = 7.0) -> DataFrame:
     """Per mentor-rated team: raters, mapped mentor, weighted score, dimension
     means and average, 0/100 flags and rater count; unrounded."""
-    blocks = _team_blocks(spark, data_dir)
-    per = mentor.rater_team_scores(blocks)
-    scores = per.groupBy("team").agg(F.avg("rater_score").alias("Weighted_Score"))
-    dims = mentor.dimension_means(blocks)
-    names = mentor.rater_names(blocks)
+    summary = mentor.team_summary(_team_blocks(spark, data_dir))
     mapped = _mapped_mentor(spark, data_dir)
-    r = scores.join(dims, "team", "inner").join(names, "team", "inner").join(mapped, "team", "left")
+    r = summary.withColumnRenamed("team_score", "Weighted_Score").join(mapped, "team", "left")
     davg = F.when(F.col("dimension_avg") != 0, F.col("dimension_avg"))
     w = F.round(F.col("Weighted_Score"), 9)
     return r.select(
@@ -111,22 +108,15 @@ def mentor_member_report(spark: SparkSession, data_dir: str, low: float = 7.0, b
     """Per team and member: rubric blends, their average, action and final
     score scaled by the team's dimension average; 3 places, halves to even."""
     teams, joined = _members_joined(spark, data_dir)
-    rubric = mentor.member_rubric(joined)
-    wide = rubric.groupBy("team", "subject").agg(
-        *[F.max(F.when(F.col("skill") == f, F.col("blended"))).alias(f"Student_{f}_Weighted")
-          for f in mentor.SKILLS.values()]
-    )
-    members = joined.select("team", "subject").distinct()
     skills = [f"Student_{f}_Weighted" for f in mentor.SKILLS.values()]
-    r = members.join(wide, ["team", "subject"], "left")
+    r = mentor.member_blends(joined).select(
+        "team", "subject", *[F.col(c).alias(n) for c, n in zip(mentor.SKILL_COLS, skills)]
+    )
     m = F.col("_m")
-    from scorewright.operators.cells import present_mean
-
     r = r.withColumn("_m", present_mean(skills))
-    dims = mentor.dimension_means(teams).select("team", F.col("dimension_avg").alias("_t"))
-    names = mentor.rater_names(teams)
+    summary = mentor.team_summary(teams).select("team", F.col("dimension_avg").alias("_t"), "rater_names")
     mapped = _mapped_mentor(spark, data_dir)
-    r = r.join(dims, "team", "left").join(names, "team", "left").join(mapped, "team", "left")
+    r = r.join(summary, "team", "left").join(mapped, "team", "left")
     t = F.col("_t")
     action = client_ops.action_by_score(m, low)
     final = client_ops.final_score(action, t, m, bonus_percent)
