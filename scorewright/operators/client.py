@@ -79,14 +79,25 @@ def recency_key():
 
 
 def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
-                 keys: tuple[str, ...] = ("team", "rater")) -> DataFrame:
+                 keys: tuple[str, ...] = ("team", "rater"), dimension_sums: bool = False) -> DataFrame:
     """Per key (default (team, rater)): count, plain mean and normalized
-    recency blend of `value` in recorded-time order."""
+    recency blend of `value` in recorded-time order.
+
+    With `dimension_sums`, also each metric's sum and count over the blocks
+    whose dropdown names the team (`_s_<metric>`, `_n_<metric>`), so a team
+    roll-up of this table gives the pooled dimensions without another pass.
+    """
     s = w_last + w_prev
+    sums = []
+    if dimension_sums:
+        own = F.col("project_team") == F.col("team")
+        sums = [F.sum(F.when(own, F.col(c))).alias(f"_s_{c}") for c in METRIC_COLS]
+        sums += [F.count(F.when(own, F.col(c))).alias(f"_n_{c}") for c in METRIC_COLS]
     agg = blocks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("_total"),
         F.max_by("value", recency_key()).alias("_last"),
+        *sums,
     )
     if s == 0:
         weighted = F.col("_total") / F.col("n")
@@ -97,6 +108,7 @@ def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
         "n",
         (F.col("_total") / F.col("n")).alias("mean_score"),
         weighted.alias("weighted_score"),
+        *[c for c in agg.columns if c.startswith(("_s_", "_n_"))],
     )
 
 

@@ -51,17 +51,24 @@ def team_block_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scores(blocks: DataFrame, high: float = 8.0, low: float = 5.0, mode: str = "mean",
                 w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
-    """Per team: unrounded Avg_Score over raters, shares, rater count, organization."""
+    """Per team: unrounded Avg_Score over raters, shares, rater count, the
+    pooled dimension means (Team_*) and the organization."""
     if mode not in ("mean", "weighted"):
         raise ValueError(f"unknown aggregation mode {mode!r}")
-    per_rater = client.rater_scores(blocks, w_last, w_prev)
+    per_rater = client.rater_scores(blocks, w_last, w_prev, dimension_sums=True)
     score = F.col("mean_score") if mode == "mean" else F.col("weighted_score")
     s9 = F.round(score, 9)
+    # Pooled dimension means: sums and counts of the raters' own-team blocks.
+    dims = [
+        F.when(F.sum(f"_n_{c}") > 0, F.sum(f"_s_{c}") / F.sum(f"_n_{c}")).alias(client.REPORT_NAMES[c])
+        for c in client.METRIC_COLS
+    ]
     teams = per_rater.groupBy("team").agg(
         F.avg(score).alias("Avg_Score"),
         (F.lit(100.0) * F.count_if(s9 >= high) / F.count(F.lit(1))).alias("Pct_Above_Threshold"),
         (F.lit(100.0) * F.count_if(s9 < low) / F.count(F.lit(1))).alias("Pct_Below_Threshold"),
         F.count(F.lit(1)).alias("Reviewer_Count"),
+        *dims,
     )
     orgs = client.team_organization(blocks).withColumnRenamed("organization", "Organization")
     return teams.join(orgs, "team", "left")
@@ -78,14 +85,14 @@ def client_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, lo
 def team_report(blocks: DataFrame, high: float = 8.0, low: float = 5.0, mode: str = "mean") -> DataFrame:
     teams = team_scores(blocks, high, low, mode)
     if mode == "mean":
-        dims = client.pooled_dimensions(blocks)
+        r = teams
     else:
         per_metric = client.dimension_scores(blocks)
         dims = per_metric.groupBy("team").agg(
             *[F.max(F.when(F.col("metric") == f, F.col("weighted_score"))).alias(client.REPORT_NAMES[c])
               for c, f in client.TEAM_METRICS.items()]
         )
-    r = teams.join(dims, "team", "left")
+        r = teams.drop(*client.REPORT_NAMES.values()).join(dims, "team", "left")
     r = r.withColumn("Action", client.action_by_score(F.col("Avg_Score"), low))
     dim_names = list(client.REPORT_NAMES.values())
     rounded = ["Avg_Score", "Pct_Above_Threshold", "Pct_Below_Threshold", *dim_names]
