@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.scores import cell_kind, parse_recorded
 from scorewright.plans import sqltext as q
 from scorewright.functions.text import clean_text
-from scorewright.operators.cells import score_cells, tag_cells
+from scorewright.operators.cells import is_score_column, score_cells, tag_cells
 from scorewright.sources.tables import SUBMISSION_TABLES, read_cells, read_submissions
 
 
@@ -26,12 +26,12 @@ def export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct normalized export columns per export, with subject, field,
     score flag and the number of submissions holding the column."""
     t = tag_cells(read_cells(spark, data_dir))
-    return t.groupBy("export_name", F.col("column").alias("column_name")).agg(
-        F.first("subject").alias("subject"),
-        F.first("field").alias("field"),
-        F.first("is_score").alias("is_score"),
-        F.count_distinct("submission_seq").alias("cells"),
-    )
+    # subject, field and the score flag are functions of the normalized name,
+    # so they group along with it (string grouping keys keep the aggregate
+    # hash-based; a string aggregate buffer would force a sort).
+    return t.groupBy(
+        "export_name", F.col("column").alias("column_name"), "subject", "field", "is_score"
+    ).agg(F.count_distinct("submission_seq").alias("cells"))
 
 
 def submission_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +66,14 @@ def late_submissions(spark: SparkSession, data_dir: str, max_lag_seconds: int =
 def score_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score cells holding text that is neither a number nor a missing value."""
     s = score_cells(read_cells(spark, data_dir)).where(F.col("kind") == "junk")
-    return s.select("submission_seq", "export_name", "column_name", "cell").dropDuplicates(
-        ["submission_seq", "column_name"]
-    )
+    # A repeated (submission, column) row is a copy, so a plain distinct keeps it once.
+    return s.select("submission_seq", "export_name", "column_name", "cell").distinct()
 
 
 def _numeric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric score cells, each (submission, raw column) once."""
     s = score_cells(read_cells(spark, data_dir)).where(F.col("kind") == "numeric")
-    return s.select("submission_seq", "column_name", "export_name", "subject", "field", "score").dropDuplicates(
-        ["submission_seq", "column_name"]
-    )
+    return s.select("submission_seq", "column_name", "export_name", "subject", "field", "score").distinct()
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +110,15 @@ def submission_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: distinct cells, numeric / missing / junk score cells and
     non-blank text cells; zero for records without cells."""
-    t = tag_cells(read_cells(spark, data_dir)).select("submission_seq", "column_name", "is_score", "cell")
-    t = t.repartition("submission_seq")
-    once = t.groupBy("submission_seq", "column_name").agg(F.first("is_score").alias("is_score"), F.first("cell").alias("cell"))
-    kind = F.when(F.col("is_score"), cell_kind("cell")).otherwise(
+    kind = F.when(is_score_column(), cell_kind("cell")).otherwise(
         F.when(clean_text("cell").isNotNull(), F.lit("text"))
     )
-    counts = once.withColumn("k", kind).groupBy("submission_seq").agg(
+    # Each cell is classified before the exchange, so only (submission,
+    # column, kind) is shuffled; one exchange on the submission serves both
+    # the de-duplication (copies share their cell and kind) and the counts.
+    t = read_cells(spark, data_dir).select("submission_seq", "column_name", kind.alias("k"))
+    once = t.repartition("submission_seq").distinct()
+    counts = once.groupBy("submission_seq").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("k") == "numeric").alias("numeric"),
         F.count_if(F.col("k") == "missing").alias("missing"),
@@ -146,9 +145,7 @@ def duplicate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = all_records(spark, data_dir)
     copies = recs.groupBy("response_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     dup = recs.join(copies, "response_id", "inner")
-    cells = read_cells(spark, data_dir).select("submission_seq", "column_name", "cell").dropDuplicates(
-        ["submission_seq", "column_name"]
-    )
+    cells = read_cells(spark, data_dir).select("submission_seq", "column_name", "cell").distinct()
     h1 = F.xxhash64("column_name", "cell").cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("second"), "cell", "column_name").cast("decimal(20,0)")
     prints = cells.join(dup.select("submission_seq"), "submission_seq", "left_semi").groupBy("submission_seq").agg(
