@@ -84,6 +84,17 @@ def oldest_anchored_key():
     return time_then_seq_key("recorded_at", "submission_seq", newest_first=True)
 
 
+def anchor_key(anchor: str = "oldest"):
+    """Key whose maximum is the block weighted 0.7: 'oldest' (the mentor
+    reports' rule) or 'latest' (recorded time ascending, unparsable last,
+    then arrival, as in the peer and client blends)."""
+    if anchor == "oldest":
+        return oldest_anchored_key()
+    if anchor == "latest":
+        return time_then_seq_key("recorded_at", "submission_seq")
+    raise ValueError(f"unknown anchor {anchor!r}")
+
+
 def rater_then_time_key():
     """Order by rater name, recorded time ascending (nulls last), then arrival."""
     return F.struct(
@@ -91,19 +102,21 @@ def rater_then_time_key():
     )
 
 
-def rater_team_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+def rater_team_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
+                      anchor: str = "oldest") -> DataFrame:
     """Per (team, rater): count and oldest-anchored blend of block values."""
     agg = blocks.groupBy("team", "rater").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("_total"),
-        F.max_by("value", oldest_anchored_key()).alias("_last"),
+        F.max_by("value", anchor_key(anchor)).alias("_last"),
     )
     return agg.select(
         "team", "rater", "n", blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev).alias("rater_score")
     )
 
 
-def team_summary(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+def team_summary(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
+                 anchor: str = "oldest") -> DataFrame:
     """Per team in two aggregates over one pass of its blocks: the mean of the
     raters' oldest-anchored blends (`team_score`), each dimension's mean over
     all the team's scores, the average of the four averaged dimensions, the
@@ -115,7 +128,7 @@ def team_summary(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) ->
     per = blocks.groupBy("team", "rater").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("_total"),
-        F.max_by("value", oldest_anchored_key()).alias("_last"),
+        F.max_by("value", anchor_key(anchor)).alias("_last"),
         *[F.sum(c).alias(f"_s_{c}") for c in DIM_COLS],
         *[F.count(c).alias(f"_n_{c}") for c in DIM_COLS],
     )

@@ -69,10 +69,14 @@ def mentor_names_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mentor_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, low: float = 7.0) -> DataFrame:
+def mentor_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, low: float = 7.0,
+                       anchor: str = "oldest") -> DataFrame:
     """Per mentor-rated team: raters, mapped mentor, weighted score, dimension
-    means and average, 0/100 flags and rater count; unrounded."""
-    summary = mentor.team_summary(_team_blocks(spark, data_dir))
+    means and average, 0/100 flags and rater count; unrounded.
+
+    Each rater's blocks are blended 0.7 / 0.3 with the oldest block weighted
+    0.7; `anchor='latest'` weights the newest instead."""
+    summary = mentor.team_summary(_team_blocks(spark, data_dir), anchor=anchor)
     mapped = _mapped_mentor(spark, data_dir)
     r = summary.withColumnRenamed("team_score", "Weighted_Score").join(mapped, "team", "left")
     davg = F.when(F.col("dimension_avg") != 0, F.col("dimension_avg"))

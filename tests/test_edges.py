@@ -22,6 +22,10 @@ def test_mentor_blend_weights_the_oldest_block(spark):
     folder = s.write(spark)
     r = mentor_plans.mentor_team_scores(spark, folder).collect()
     assert len(r) == 1 and abs(r[0]["rater_score"] - 5.8) < 1e-9
+    oldest = mentor_plans.mentor_team_report(spark, folder).collect()[0]
+    latest = mentor_plans.mentor_team_report(spark, folder, anchor="latest").collect()[0]
+    assert abs(oldest["Weighted_Score"] - 5.8) < 1e-9
+    assert abs(latest["Weighted_Score"] - 8.2) < 1e-9
 
 
 def test_unparsable_time_counts_as_latest(spark):
