@@ -95,6 +95,17 @@ def anchor_key(anchor: str = "oldest"):
     raise ValueError(f"unknown anchor {anchor!r}")
 
 
+def member_order_key(order: str = "rater"):
+    """Order of a member's scores for the blend: 'rater' (rater name, then
+    recorded time, then arrival; the mentor reports' rule) or 'time'
+    (recorded time ascending, unparsable last, then arrival)."""
+    if order == "rater":
+        return rater_then_time_key()
+    if order == "time":
+        return time_then_seq_key("recorded_at", "submission_seq")
+    raise ValueError(f"unknown order {order!r}")
+
+
 def rater_then_time_key():
     """Order by rater name, recorded time ascending (nulls last), then arrival."""
     return F.struct(
@@ -172,7 +183,7 @@ def latest_mentor(mentor_map: DataFrame) -> DataFrame:
     return m.groupBy("team").agg(F.max_by("mentor_name", "sheet_row").alias("mentor_name"))
 
 
-def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, order: str = "rater") -> DataFrame:
     """Per (team, subject, skill): count and blend of non-null scores in
     rater-then-time order."""
     stack = F.explode(
@@ -185,18 +196,18 @@ def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -
     agg = long.groupBy("team", "subject", "skill").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("score").alias("_total"),
-        F.max_by("score", rater_then_time_key()).alias("_last"),
+        F.max_by("score", member_order_key(order)).alias("_last"),
     )
     return agg.select(
         "team", "subject", "skill", "n", blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev).alias("blended")
     )
 
 
-def member_blends(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
+def member_blends(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, order: str = "rater") -> DataFrame:
     """Per (team, subject), every member of the joined blocks (feedback-only
     ones too): for each skill the blend of its non-null scores in
     rater-then-time order, null when it has none. One aggregate, no join."""
-    key = rater_then_time_key()
+    key = member_order_key(order)
     aggs = []
     for c in SKILL_COLS:
         aggs += [

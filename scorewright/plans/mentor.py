@@ -108,12 +108,16 @@ def mentor_member_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentor.member_rubric(joined)
 
 
-def mentor_member_report(spark: SparkSession, data_dir: str, low: float = 7.0, bonus_percent: float = 5.0) -> DataFrame:
+def mentor_member_report(spark: SparkSession, data_dir: str, low: float = 7.0, bonus_percent: float = 5.0,
+                         order: str = "rater") -> DataFrame:
     """Per team and member: rubric blends, their average, action and final
-    score scaled by the team's dimension average; 3 places, halves to even."""
+    score scaled by the team's dimension average; 3 places, halves to even.
+
+    A member's scores are blended in rater-name-then-time order;
+    `order='time'` blends them in recorded-time order instead."""
     teams, joined = _members_joined(spark, data_dir)
     skills = [f"Student_{f}_Weighted" for f in mentor.SKILLS.values()]
-    r = mentor.member_blends(joined).select(
+    r = mentor.member_blends(joined, order=order).select(
         "team", "subject", *[F.col(c).alias(n) for c, n in zip(mentor.SKILL_COLS, skills)]
     )
     m = F.col("_m")

@@ -179,3 +179,22 @@ def test_mentor_audit_positions_count_team_blocks_without_members(spark):
     folder = s.write(spark)
     rows = [(r["position"], r["subject"]) for r in mentor_plans.mentor_audit_trail(spark, folder).collect()]
     assert rows == [(2, "x")]
+
+
+def test_mentor_member_blend_order_option(spark):
+    s = Survey()
+    # rater "b" scored first, rater "a" later: by rater name the last score is
+    # b's 4; by time it is a's 10
+    s.record("mentor", 1, recorded_date=time_of(1), project_team="A")
+    s.cell("mentor", 1, "A_MentorName", "b")
+    s.scores("mentor", 1, "A", MENTOR_METRICS, (8, 8, 8, 8, 8))
+    s.scores("mentor", 1, "x", SKILLS, (4, 4, 4))
+    s.record("mentor", 2, recorded_date=time_of(2), project_team="A")
+    s.cell("mentor", 2, "A_MentorName", "a")
+    s.scores("mentor", 2, "A", MENTOR_METRICS, (8, 8, 8, 8, 8))
+    s.scores("mentor", 2, "x", SKILLS, (10, 10, 10))
+    folder = s.write(spark)
+    by_rater = mentor_plans.mentor_member_report(spark, folder).collect()[0]
+    by_time = mentor_plans.mentor_member_report(spark, folder, order="time").collect()[0]
+    assert by_rater["Student_Weighted_Avg"] == 5.8
+    assert by_time["Student_Weighted_Avg"] == 8.2
