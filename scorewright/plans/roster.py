@@ -182,3 +182,67 @@ FROM ({_CLEAN_ROSTER_SQL}) r
 LEFT JOIN (SELECT team, arg_min(mentor_name, sheet_row) AS mentor_name FROM ({_MAP_SQL})
            WHERE team IS NOT NULL AND mentor_name IS NOT NULL GROUP BY team) f USING (team)
 GROUP BY r.team"""
+
+
+def _catalog_sql(survey: str, expanded: str) -> str:
+    """Number `expanded` rows (template columns plus team, member and a sort
+    key k1..k4) in key order and fill the placeholders."""
+    fill = "replace(replace({x}, '{{team}}', coalesce(team, '')), '{{member}}', coalesce(member, ''))"
+    return f"""
+WITH t AS (SELECT * FROM question_templates WHERE survey = '{survey}'),
+bounds AS (
+  SELECT min(position) FILTER (WHERE scope <> 'once') AS first_subject,
+         min(position) FILTER (WHERE scope = 'member') AS first_member
+  FROM t),
+r AS ({_CLEAN_ROSTER_SQL}),
+rows AS ({expanded}),
+numbered AS (SELECT *, row_number() OVER (ORDER BY k0, k1, k2, k3, k4)::INT AS qid FROM rows)
+SELECT qid, block, team, member, kind,
+       coalesce({fill.format(x='tag')}, 'Q' || qid) AS export_tag,
+       {fill.format(x='prompt')} AS prompt, required
+FROM numbered"""
+
+
+def _team_catalog_rows(teams: str) -> str:
+    """Once rows before and after the subject rows; per team its team
+    templates in position order with the member templates repeated per
+    member (roster order) where the member block falls."""
+    return f"""
+  SELECT t.*, NULL AS team, NULL AS member,
+         CASE WHEN t.position < b.first_subject THEN 0 ELSE 2 END AS k0, '' AS k1, t.position AS k2, 0 AS k3, 0 AS k4
+  FROM t, bounds b WHERE t.scope = 'once'
+  UNION ALL
+  SELECT t.*, tm.team, NULL, 1, tm.team, t.position, 0, 0
+  FROM t JOIN ({teams}) tm ON t.scope = 'team'
+  UNION ALL
+  SELECT t.*, r.team, r.name, 1, r.team, b.first_member, r.roster_seq, t.position
+  FROM t JOIN bounds b ON t.scope = 'member' JOIN r ON true JOIN ({teams}) tm ON tm.team = r.team"""
+
+
+# Reference SQL (DuckDB) of client_question_catalog.
+CLIENT_QUESTION_CATALOG_SQL = _catalog_sql(
+    "client", _team_catalog_rows(f"SELECT DISTINCT team FROM ({_CLEAN_ROSTER_SQL})")
+)
+
+# Reference SQL (DuckDB) of mentor_question_catalog: teams of the roster that
+# have a mentor-map row.
+MENTOR_QUESTION_CATALOG_SQL = _catalog_sql(
+    "mentor",
+    _team_catalog_rows(
+        f"SELECT DISTINCT r.team FROM ({_CLEAN_ROSTER_SQL}) r "
+        f"JOIN (SELECT team FROM ({_MAP_SQL}) WHERE team IS NOT NULL) m ON r.team = m.team"
+    ),
+)
+
+# Reference SQL (DuckDB) of peer_question_catalog: one member per name, in
+# (last team, first roster position) order.
+PEER_QUESTION_CATALOG_SQL = _catalog_sql(
+    "peer",
+    f"""
+  SELECT t.*, NULL AS team, NULL AS member,
+         CASE WHEN t.position < b.first_subject THEN 0 ELSE 2 END AS k0, '' AS k1, t.position AS k2, 0 AS k3, 0 AS k4
+  FROM t, bounds b WHERE t.scope = 'once'
+  UNION ALL
+  SELECT t.*, u.team, u.name, 1, u.team, u.first_seq, t.position, 0
+  FROM t JOIN ({UNIQUE_MEMBERS_SQL}) u ON t.scope = 'member'""",
+)
