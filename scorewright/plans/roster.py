@@ -199,7 +199,7 @@ rows AS ({expanded}),
 numbered AS (SELECT *, row_number() OVER (ORDER BY k0, k1, k2, k3, k4)::INT AS qid FROM rows)
 SELECT qid, block, team, member, kind,
        coalesce({fill.format(x='tag')}, 'Q' || qid) AS export_tag,
-       {fill.format(x='prompt')} AS prompt, required
+       {fill.format(x='prompt')} AS prompt, required, scope, validation
 FROM numbered"""
 
 
@@ -246,3 +246,56 @@ PEER_QUESTION_CATALOG_SQL = _catalog_sql(
   SELECT t.*, u.team, u.name, 1, u.team, u.first_seq, t.position, 0
   FROM t JOIN ({UNIQUE_MEMBERS_SQL}) u ON t.scope = 'member'""",
 )
+
+
+# Record fields that answer once-asked questions, per survey (tag -> column).
+_ANSWER_FIELDS = {
+    "peer": {"Name": "rater_name", "StudentNo": "student_no", "Email": "email", "Team": "team"},
+    "client": {"Organization": "organization", "ClientName": "client_name", "ProjectTeam": "project_team"},
+    "mentor": {"ProjectTeam": "project_team"},
+}
+_ALL_FIELD_TAGS = ("Name", "StudentNo", "Email", "Team", "Organization", "ClientName", "ProjectTeam")
+
+
+def _violations_sql(survey: str, catalog_sql: str, team_col: str) -> str:
+    fields = _ANSWER_FIELDS[survey]
+    from_record = "CASE a.export_tag " + " ".join(
+        f"WHEN '{tag}' THEN {q.clean('a.' + col)}" for tag, col in fields.items()
+    ) + " END"
+    tags = ", ".join(f"'{t}'" for t in _ALL_FIELD_TAGS)
+    return f"""
+  SELECT * FROM (
+    WITH cat AS (
+      SELECT *, CASE WHEN kind = 'DISPLAY' THEN NULL WHEN validation IS NOT NULL THEN validation
+                     WHEN required THEN 'required' END AS rule
+      FROM ({catalog_sql})),
+    recs AS (SELECT *, nullif({q.strip(team_col)}, '') AS asked_team FROM {survey}_submissions),
+    asked AS (
+      SELECT r.*, c.qid, c.export_tag, c.kind, c.scope, c.rule
+      FROM recs r JOIN cat c ON c.rule IS NOT NULL AND (c.team IS NULL OR c.team = r.asked_team)),
+    answers AS (
+      SELECT submission_seq, {q.collapse('column_name')} AS col, max({q.clean('cell')}) AS answer
+      FROM answer_cells WHERE export_name = '{survey}' GROUP BY 1, 2),
+    j AS (
+      SELECT a.submission_seq, a.qid, a.export_tag, a.rule,
+             CASE WHEN a.scope = 'once' AND a.export_tag IN ({tags}) THEN {from_record} ELSE x.answer END AS answer
+      FROM asked a LEFT JOIN answers x
+        ON x.submission_seq = a.submission_seq
+       AND x.col = CASE WHEN a.kind = 'SLIDER' THEN a.export_tag || '_1' ELSE a.export_tag END)
+    SELECT submission_seq, '{survey}' AS export_name, qid, export_tag, rule, answer FROM j
+    WHERE (rule = 'required' AND answer IS NULL)
+       OR (rule = 'email' AND answer IS NOT NULL AND NOT contains(answer, '@'))
+       OR (rule = 'number' AND answer IS NOT NULL
+           AND NOT coalesce(regexp_full_match(answer, '[0-9]{{1,5}}')
+                            AND TRY_CAST(answer AS INTEGER) BETWEEN 1 AND 10000, false)))"""
+
+
+# Reference SQL (DuckDB) of validate_responses, over the reference SQL of the
+# three catalogs.
+VALIDATE_RESPONSES_SQL = " UNION ALL ".join(
+    [
+        _violations_sql("peer", PEER_QUESTION_CATALOG_SQL, "team"),
+        _violations_sql("client", CLIENT_QUESTION_CATALOG_SQL, "project_team"),
+        _violations_sql("mentor", MENTOR_QUESTION_CATALOG_SQL, "project_team"),
+    ]
+)
