@@ -299,3 +299,52 @@ VALIDATE_RESPONSES_SQL = " UNION ALL ".join(
         _violations_sql("mentor", MENTOR_QUESTION_CATALOG_SQL, "project_team"),
     ]
 )
+
+
+def _routing_sql(survey: str, catalog_sql: str) -> str:
+    """Flow elements of one survey in (segment, subject, position) order:
+    root; leading once blocks; per subject a branch and its blocks; trailing
+    once blocks. Subjects are members for peer, teams otherwise; a block of
+    member questions only counts per member except in the client survey."""
+    subject_member = "member" if survey == "peer" else "NULL"
+    per_member = "member_only" if survey != "client" else "false"
+    return f"""
+  SELECT * FROM (
+    WITH c AS ({catalog_sql}),
+    kinds AS (SELECT block, bool_and(scope = 'member') AS member_only FROM c GROUP BY block),
+    cq AS (SELECT c.*, k.member_only FROM c JOIN kinds k USING (block)),
+    first_subject AS (SELECT min(qid) AS q FROM cq WHERE scope <> 'once'),
+    subjects AS (
+      SELECT team, {subject_member} AS smember, min(qid) AS sq FROM cq WHERE team IS NOT NULL GROUP BY 1, 2),
+    elements AS (
+      SELECT 'root' AS element, NULL AS block, NULL AS team, NULL AS member, NULL::INT AS choice,
+             0 AS seg, 0 AS sk, 0 AS bk
+      UNION ALL
+      SELECT 'block', block, NULL, NULL, NULL, CASE WHEN min(qid) < (SELECT q FROM first_subject) THEN 1 ELSE 3 END,
+             0, min(qid)
+      FROM cq WHERE team IS NULL GROUP BY block
+      UNION ALL
+      SELECT 'branch', NULL, s.team, s.smember, ch.choice, 2, s.sq, 0
+      FROM subjects s LEFT JOIN ({TEAM_CHOICE_INDEX_SQL}) ch ON ch.team = s.team
+      UNION ALL
+      SELECT 'block', b.block, b.team, b.bmember, NULL, 2, s.sq, b.bq
+      FROM (SELECT block, team, {subject_member} AS smember,
+                   CASE WHEN {subject_member} IS NOT NULL THEN {subject_member}
+                        WHEN {per_member} THEN member END AS bmember,
+                   min(qid) AS bq
+            FROM cq WHERE team IS NOT NULL GROUP BY 1, 2, 3, 4) b
+      JOIN subjects s ON s.team = b.team AND s.smember IS NOT DISTINCT FROM b.smember)
+    SELECT '{survey}' AS survey,
+           'FL_' || row_number() OVER (ORDER BY seg, sk, element = 'block', bk) AS flow_id,
+           element, block, team, member, choice
+    FROM elements)"""
+
+
+# Reference SQL (DuckDB) of block_routing.
+BLOCK_ROUTING_SQL = " UNION ALL ".join(
+    [
+        _routing_sql("peer", PEER_QUESTION_CATALOG_SQL),
+        _routing_sql("client", CLIENT_QUESTION_CATALOG_SQL),
+        _routing_sql("mentor", MENTOR_QUESTION_CATALOG_SQL),
+    ]
+)
