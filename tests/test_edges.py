@@ -1,5 +1,7 @@
 """Edge cases the worked examples do not reach."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from scorewright.functions.scores import half_even
@@ -198,3 +200,31 @@ def test_mentor_member_blend_order_option(spark):
     by_time = mentor_plans.mentor_member_report(spark, folder, order="time").collect()[0]
     assert by_rater["Student_Weighted_Avg"] == 5.8
     assert by_time["Student_Weighted_Avg"] == 8.2
+
+
+def test_client_rater_columns_blocks_per_rater(spark):
+    from scorewright.plans import client as client_plans
+
+    metrics = ["OverallSatisfaction", "TechnicalEquipped", "Independence", "MeetingUse", "FutureCollab"]
+    s = Survey()
+    # two raters whose names give the same column (space vs underscore); the
+    # first in byte order ("Ann B" < "Ann_B") keeps the column
+    s.record("client", 1, recorded_date=time_of(2), client_name="Ann B", project_team="A")
+    s.scores("client", 1, "A", metrics, (8, 8, 8, 8, 8))
+    s.cell("client", 1, "A_AdditionalFeedback", " good ")
+    s.record("client", 2, recorded_date=time_of(1), client_name="Ann B", project_team="A")
+    s.scores("client", 2, "A", metrics, (6, 6, 6, 6, 6))
+    s.record("client", 3, recorded_date=time_of(1), client_name="Ann_B", project_team="A")
+    s.scores("client", 3, "A", metrics, (2, 2, 2, 2, 2))
+    folder = s.write(spark)
+    row = client_plans.client_rater_columns(spark, folder).collect()[0]
+    cols = row["rater_columns"]
+    assert list(cols) == ["Client_Ann_B"]
+    block = json.loads(cols["Client_Ann_B"])
+    assert block["aggregated_overall"] == 7.0
+    assert [e["overall"] for e in block["evaluations"]] == [6.0, 8.0]
+    assert [e["feedback"] for e in block["evaluations"]] == [None, "good"]
+    wide = client_plans.widen_rater_columns(
+        client_plans.client_rater_columns(spark, folder), ["Client_Ann_B", "Client_Nobody"]
+    ).collect()[0]
+    assert wide["Client_Nobody"] == "" and json.loads(wide["Client_Ann_B"]) == block
