@@ -5,7 +5,7 @@ Export columns: `{member}_Communication_1`, `{member}_Technical_1`,
 carries the rater's name and team.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.scores import blend, half_even, parse_recorded, time_then_seq_key
@@ -49,10 +49,17 @@ def member_ratings(cells: DataFrame, subs: DataFrame, feedback: bool = True) ->
     return out.select(*cols, *(["feedback"] if feedback else []))
 
 
+def has_usable_rater(rater="rater") -> Column:
+    """A cleaned rater name that is present and not 'nan' or 'none' in any
+    case (the same rule that quarantines anonymous submissions)."""
+    c = F.col(rater)
+    return c.isNotNull() & ~F.lower(c).isin("nan", "none")
+
+
 def scored_blocks(cells: DataFrame, subs: DataFrame, feedback: bool = False) -> DataFrame:
     """Peer blocks with a named rater and at least one score, with the block
     value (mean of its present scores). Self-ratings are still included."""
-    r = member_ratings(cells, subs, feedback=feedback).where(F.col("rater").isNotNull())
+    r = member_ratings(cells, subs, feedback=feedback).where(has_usable_rater())
     return r.withColumn("value", present_mean(SKILL_COLS))
 
 

@@ -82,6 +82,18 @@ def test_blank_and_token_raters_are_anonymous(spark):
     assert got == [1, 2, 3, 4, 5, 7]
 
 
+def test_quarantined_raters_are_not_scored(spark):
+    s = Survey()
+    for seq, name in enumerate(["NONE", "Nan", "Real Person"], start=1):
+        s.record("peer", seq, recorded_date=time_of(seq), rater_name=name, team="T")
+        s.scores("peer", seq, "m", SKILLS, (seq * 2, seq * 2, seq * 2))
+    folder = s.write(spark)
+    blends = peer_plans.peer_rater_blends(spark, folder).collect()
+    assert [(r["rater"], r["weighted"]) for r in blends] == [("Real Person", 6.0)]
+    ratings = {r["submission_seq"]: r["rater"] for r in peer_plans.peer_member_ratings(spark, folder).collect()}
+    assert ratings == {1: "NONE", 2: "Nan", 3: "Real Person"}
+
+
 def test_score_parsing_and_junk(spark):
     from scorewright.functions.scores import cell_kind, parse_score
 
