@@ -95,24 +95,6 @@ def anchor_key(anchor: str = "oldest"):
     raise ValueError(f"unknown anchor {anchor!r}")
 
 
-def member_order_key(order: str = "rater"):
-    """Order of a member's scores for the blend: 'rater' (rater name, then
-    recorded time, then arrival; the mentor reports' rule) or 'time'
-    (recorded time ascending, unparsable last, then arrival)."""
-    if order == "rater":
-        return rater_then_time_key()
-    if order == "time":
-        return time_then_seq_key("recorded_at", "submission_seq")
-    raise ValueError(f"unknown order {order!r}")
-
-
-def rater_then_time_key():
-    """Order by rater name, recorded time ascending (nulls last), then arrival."""
-    return F.struct(
-        F.col("rater"), F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("submission_seq")
-    )
-
-
 def rater_team_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
                       anchor: str = "oldest") -> DataFrame:
     """Per (team, rater): count and oldest-anchored blend of block values."""
@@ -185,7 +167,7 @@ def latest_mentor(mentor_map: DataFrame) -> DataFrame:
 
 def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, order: str = "rater") -> DataFrame:
     """Per (team, subject, skill): count and blend of non-null scores in
-    rater-then-time order."""
+    rater-then-time order (or time order with `order='time'`)."""
     stack = F.explode(
         F.array(*[F.struct(F.lit(f).alias("skill"), F.col(c).alias("score")) for c, f in SKILLS.items()])
     )
@@ -193,32 +175,58 @@ def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, o
         "team", "subject", "rater", "recorded_at", "submission_seq", "s.skill", "s.score"
     )
     long = long.where(F.col("score").isNotNull())
-    agg = long.groupBy("team", "subject", "skill").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("score").alias("_total"),
-        F.max_by("score", member_order_key(order)).alias("_last"),
-    )
+    agg = _ordered_blend_parts(long, ["team", "subject", "skill"], ["score"], order)
     return agg.select(
-        "team", "subject", "skill", "n", blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev).alias("blended")
+        "team", "subject", "skill", F.col("_n_score").alias("n"),
+        blend(F.col("_n_score"), F.col("_s_score"), F.col("_l_score"), w_last, w_prev).alias("blended"),
     )
 
 
 def member_blends(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, order: str = "rater") -> DataFrame:
     """Per (team, subject), every member of the joined blocks (feedback-only
     ones too): for each skill the blend of its non-null scores in
-    rater-then-time order, null when it has none. One aggregate, no join."""
-    key = member_order_key(order)
-    aggs = []
-    for c in SKILL_COLS:
-        aggs += [
-            F.count(c).alias(f"_n_{c}"),
-            F.sum(c).alias(f"_s_{c}"),
-            F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_l_{c}"),
-        ]
-    g = joined.groupBy("team", "subject").agg(*aggs)
+    rater-then-time order, null when it has none. No join."""
+    g = _ordered_blend_parts(joined, ["team", "subject"], SKILL_COLS, order)
     blends = [
         F.when(F.col(f"_n_{c}") > 0, blend(F.col(f"_n_{c}"), F.col(f"_s_{c}"), F.col(f"_l_{c}"), w_last, w_prev))
         .alias(c)
         for c in SKILL_COLS
     ]
     return g.select("team", "subject", *blends)
+
+
+def _ordered_blend_parts(df: DataFrame, keys: list[str], cols: list[str], order: str) -> DataFrame:
+    """Per `keys`, for each column c: `_n_c` (non-null count), `_s_c` (sum)
+    and `_l_c` (the last non-null value in the blend order).
+
+    In rater order the work is split in two aggregates: per rater, the count,
+    sum and latest value by a time key that keeps the aggregate hash-based;
+    then per key the sums and the value of the last rater by name. Only the
+    second, over one row per rater, needs a sort-based aggregate (its key is
+    a string).
+    """
+    tkey = time_then_seq_key("recorded_at", "submission_seq")
+
+    def parts(key):
+        out = []
+        for c in cols:
+            out += [
+                F.count(c).alias(f"_n_{c}"),
+                F.sum(c).alias(f"_s_{c}"),
+                F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_l_{c}"),
+            ]
+        return out
+
+    if order == "time":
+        return df.groupBy(*keys).agg(*parts(tkey))
+    if order != "rater":
+        raise ValueError(f"unknown order {order!r}")
+    per_rater = df.groupBy(*keys, "rater").agg(*parts(tkey))
+    rolled = []
+    for c in cols:
+        rolled += [
+            F.sum(f"_n_{c}").alias(f"_n_{c}"),
+            F.sum(f"_s_{c}").alias(f"_s_{c}"),
+            F.max_by(f"_l_{c}", F.when(F.col(f"_n_{c}") > 0, F.col("rater"))).alias(f"_l_{c}"),
+        ]
+    return per_rater.groupBy(*keys).agg(*rolled)
