@@ -7,6 +7,7 @@ read as all-null).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     LongType,
@@ -100,6 +101,10 @@ class MissingColumnsError(ValueError):
     """A source table lacks columns that the pipeline needs."""
 
 
+class SchemaMismatchError(ValueError):
+    """A source table holds a known column with another type."""
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -113,13 +118,28 @@ def check_columns(present, name: str, required=None) -> None:
 
 
 def read_table(spark: SparkSession, base: str, name: str, required=None) -> DataFrame:
-    """Read one table from `base` with its explicit schema.
+    """Read one table from `base` in its explicit schema.
 
-    The file schema (footer only) is checked for the required columns first.
+    The folder is listed once: the file schema (from the footers) is checked
+    for the required columns and for the expected type of every known column
+    before any scoring starts; known columns the files lack read as null, and
+    other columns are left out.
     """
     path = table_path(base, name)
-    check_columns(spark.read.parquet(path).columns, name, required)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = spark.read.parquet(path)
+    check_columns(df.columns, name, required)
+    present = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [
+        f"{f.name} is {present[f.name].simpleString()}, expected {f.dataType.simpleString()}"
+        for f in SCHEMAS[name].fields
+        if f.name in present and present[f.name] != f.dataType
+    ]
+    if wrong:
+        raise SchemaMismatchError(f"{name}: " + "; ".join(wrong))
+    return df.select(*[
+        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[name].fields
+    ])
 
 
 def read_cells(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:

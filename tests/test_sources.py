@@ -25,3 +25,24 @@ def test_mentor_report_needs_map_columns(spark, sf_tiny, scratch):
     )
     with pytest.raises(MissingColumnsError):
         mentor.mentor_team_report(spark, scratch)
+
+
+def test_known_column_of_another_type_fails(spark, scratch):
+    from scorewright.sources.tables import SchemaMismatchError
+
+    r = spark.createDataFrame([("A", "1", "T1")], "name string, canvas_user_id string, group_name string")
+    r.write.parquet(os.path.join(scratch, "roster.parquet"))
+    with pytest.raises(SchemaMismatchError):
+        roster.roster_clean(spark, scratch)
+
+
+def test_optional_columns_absent_from_files_read_as_null(spark, scratch):
+    r = spark.createDataFrame([("A", 1, " T1 ", "extra")], "name string, canvas_user_id long, group_name string, x string")
+    r.write.parquet(os.path.join(scratch, "roster.parquet"))
+    from scorewright.sources.tables import read_table
+
+    df = read_table(spark, scratch, "roster")
+    assert df.columns == ["name", "canvas_user_id", "user_id", "sections", "group_name", "canvas_group_id", "group_id"]
+    row = df.collect()[0]
+    assert row["user_id"] is None and row["group_name"] == " T1 "
+    assert [tuple(x) for x in roster.roster_clean(spark, scratch).collect()] == [(1, "A", "T1")]
