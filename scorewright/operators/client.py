@@ -143,12 +143,6 @@ def dimension_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3
     )
 
 
-def pooled_dimensions(blocks: DataFrame) -> DataFrame:
-    """Per team: plain mean of each metric over blocks whose dropdown names it."""
-    own = blocks.where(F.col("project_team") == F.col("team"))
-    return own.groupBy("team").agg(*[F.avg(c).alias(REPORT_NAMES[c]) for c in METRIC_COLS])
-
-
 def action_by_score(score, low: float):
     """Bonus at a perfect 10, Attention at or below `low`, else Normal."""
     s = F.round(score, 9)
