@@ -126,10 +126,10 @@ def shingles(words, firsts, size=5):
 
 def distinct_per_group(values, begins):
     """Distinct values of each group, sorted, with the new group boundaries."""
-    group = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    order = np.lexsort((values, group))
-    values, group = values[order], group[order]
+    values = values.copy()
+    for first, last in zip(begins[:-1].tolist(), begins[1:].tolist()):
+        values[first:last].sort()
     new = np.ones(len(values), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (group[1:] != group[:-1])
-    values, group = values[new], group[new]
-    return values, np.concatenate(([0], np.cumsum(np.bincount(group, minlength=len(begins) - 1))))
+    new[1:] = values[1:] != values[:-1]
+    new[begins[:-1][np.diff(begins) > 0]] = True
+    return values[new], np.concatenate(([0], np.cumsum(new)))[begins]
