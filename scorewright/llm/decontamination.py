@@ -230,7 +230,10 @@ def find_benchmark_items(
             continue
         words = [np.asarray(w.values, dtype=np.int64).view(np.uint64) for w in table["words"]]
         vocabulary = np.unique(np.concatenate(words))
-        counts = total(rows.select("text").mapInArrow(_document_counts(context.broadcast(vocabulary)), "counts binary"), "counts", np.int64)
+        counted = rows.select("text").mapInArrow(_document_counts(context.broadcast(vocabulary)), "counts binary")
+        counts = total(counted, "counts", np.int64)
+        if counts is None:
+            break
         weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
         weight[-1] = np.median(weight[:-1])
         space = latent_space(texts.select("text"), vocabulary, weight * (np.arange(len(weight)) < len(vocabulary)))

@@ -27,7 +27,6 @@ result. All columns of the input are returned.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,21 +67,29 @@ def _lines(column):
         yield first + text_of[long], place[long], classes[long], (words, firsts, long)
 
 
-def _tokens(classes, words, firsts, long):
-    """Distinct classes with their sorted tokens and boundaries."""
-    _, one = np.unique(classes, return_index=True)
-    rows = np.flatnonzero(long)[one]
+def _slot(tokens):
+    return (tokens >> np.uint64(40)).astype(np.int64) % SLOTS
+
+
+def _shingles(words, firsts, rows):
+    """Shingles of the chosen lines, with their boundaries."""
     counts = firsts[rows + 1] - firsts[rows]
     begins = np.concatenate(([0], np.cumsum(counts)))
     at = np.arange(begins[-1]) + np.repeat(firsts[rows] - begins[:-1], counts)
-    tokens, begins = distinct_per_group(*shingles(words[at], begins))
-    return classes[one], tokens, begins
+    return shingles(words[at], begins)
 
 
-def _by_rarity(tokens, begins, frequency):
-    """Tokens of every line, the rarest first; ties go by hash."""
-    band = np.log2(frequency[(tokens >> np.uint64(40)) % np.uint64(SLOTS)] + 1).astype(np.int64)
-    return tokens[np.lexsort((tokens, band, np.repeat(np.arange(len(begins) - 1), np.diff(begins))))]
+def _tokens(classes, frequency, words, firsts, long):
+    """Distinct classes with their tokens, the rarest first, and the tokens' boundaries.
+
+    The highest five bits of a token are the magnitude of its frequency, so its
+    number alone gives the order.
+    """
+    _, one = np.unique(classes, return_index=True)
+    tokens, begins = _shingles(words, firsts, np.flatnonzero(long)[one])
+    band = np.log2(frequency[_slot(tokens)] + 1).astype(np.uint64)
+    tokens = np.minimum(band, np.uint64(31)) << np.uint64(59) | tokens >> np.uint64(5)
+    return classes[one], *distinct_per_group(tokens, begins)
 
 
 def _prefix_length(size, percent):
@@ -96,9 +103,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = None
     for batch in batches:
         kind = batch.schema.field(0).type
-        for text, place, classes, parts in _lines(batch.column(1)):
-            _, tokens, _ = _tokens(classes, *parts)
-            frequency += np.bincount((tokens >> np.uint64(40)).astype(np.int64) % SLOTS, minlength=SLOTS)
+        for text, place, classes, (words, firsts, long) in _lines(batch.column(1)):
+            tokens, _ = _shingles(words, firsts, np.flatnonzero(long))
+            frequency += np.bincount(_slot(tokens), minlength=SLOTS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text)), pa.array(place), _signed(classes), pa.nulls(len(text), pa.binary())],
                 names,
@@ -115,18 +122,18 @@ def _send_prefixes(owners, percent, shared):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, classes, parts in _lines(batch.column(0)):
-                classes, tokens, begins = _tokens(classes, *parts)
+                classes, tokens, begins = _tokens(classes, shared.value, *parts)
                 size = np.diff(begins)
-                tokens = _by_rarity(tokens, begins, shared.value)
                 keep = np.arange(len(tokens)) - np.repeat(begins[:-1], size) < np.repeat(_prefix_length(size, percent), size)
                 tokens, classes = tokens[keep], np.repeat(classes, size)[keep]
+                tokens = mix(tokens)
                 owner = (tokens % np.uint64(owners)).astype(np.int64)
                 order = np.argsort(owner, kind="stable")
                 cut = np.searchsorted(owner[order], np.arange(owners + 1))
                 full = np.flatnonzero(np.diff(cut))
                 packed = [
                     pa.array([values[order[cut[k] : cut[k + 1]]].tobytes() for k in full], pa.binary())
-                    for values in (classes, tokens)
+                    for values in (classes, (tokens >> np.uint64(32)).astype(np.uint32))
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *packed], ["owner", "classes", "tokens"])
 
@@ -134,11 +141,15 @@ def _send_prefixes(owners, percent, shared):
 
 
 def _shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(leader, class) for the prefix tokens of two classes or more."""
+    """(leader, class) for the prefix tokens of two classes or more.
+
+    Half of each token's hash arrives here; two tokens that agree in it only add
+    a candidate.
+    """
     parts = ([], [])
     for batch in batches:
-        for part, name in zip(parts, ("classes", "tokens")):
-            part.extend(np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(name))
+        for part, name, kind in zip(parts, ("classes", "tokens"), (np.uint64, np.uint32)):
+            part.extend(np.frombuffer(v.as_buffer(), kind) for v in batch.column(name))
     if not parts[0]:
         return
     classes, tokens = (np.concatenate(p) for p in parts)
@@ -174,8 +185,7 @@ def _member_tokens(frequency, members):
             for _, _, classes, (words, firsts, long) in _lines(batch.column(0)):
                 may = marked[classes.view(np.int64) % MEMBER_SLOTS]
                 long[np.flatnonzero(long)[~may]] = False
-                classes, tokens, begins = _tokens(classes[may], words, firsts, long)
-                tokens = _by_rarity(tokens, begins, frequency.value)
+                classes, tokens, begins = _tokens(classes[may], frequency.value, words, firsts, long)
                 lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), _signed(tokens))
                 yield pa.RecordBatch.from_arrays([_signed(classes), lists], ["class", "tokens"])
 
@@ -183,44 +193,65 @@ def _member_tokens(frequency, members):
 
 
 def _later_matches(percent):
-    """Classes of a group, or of two blocks of it, that are similar to an earlier one."""
-
-    def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["missing", "id", "version", "place"])
-        size = group["tokens"].str.len().to_numpy()
-        begins = np.cumsum(size) - size
-        values, tokens = np.unique(np.concatenate(group["tokens"].to_numpy()), return_inverse=True)
-        prefix = _prefix_length(size, percent)
-        block = group["block"].to_numpy()
-        position = np.zeros(len(values), np.int64)
-        later = np.zeros(len(group), bool)
-        for i in range(len(group) - 1):
-            other = np.arange(i + 1, len(group))
-            fits = ~later[other] & (100 * size[other] >= percent * size[i]) & (100 * size[i] >= percent * size[other])
-            other = other[fits & ((key[1] == key[2]) | (block[other] != block[i]))]
-            if not len(other):
-                continue
-            own = tokens[begins[i] : begins[i] + size[i]]
-            position[own] = np.arange(1, len(own) + 1)
-            at, cuts = _ranges(begins[other], prefix[other])
-            seen = position[tokens[at]]
-            place = at - np.repeat(begins[other], prefix[other])
-            first = np.minimum.reduceat(np.where((seen > 0) & (seen <= prefix[i]), place, len(tokens)), cuts)
-            met = first < len(tokens)
-            other, first = other[met], first[met]
-            here = position[tokens[begins[other] + first]] - 1
-            most = np.minimum(size[i] - here, size[other] - first)
-            other = other[100 * most >= percent * (size[i] + size[other] - most)]
-            if len(other):
-                at, cuts = _ranges(begins[other], size[other])
-                common = np.add.reduceat((position[tokens[at]] > 0).astype(np.int64), cuts)
-                later[other[100 * common >= percent * (size[i] + size[other] - common)]] = True
-            position[own] = 0
-        return pd.DataFrame({"class": group["class"].to_numpy()[later]}, dtype="int64")
+    """Classes of a group, or of two blocks of it, that are similar to an earlier one.
+
+    A partition arrives sorted by group and, within it, by first occurrence.
+    """
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        if not len(rows):
+            return
+        leader, left, right, block, classes = (
+            rows[c].to_numpy() for c in ("leader", "left", "right", "block", "class")
+        )
+        lists = rows["tokens"].combine_chunks()
+        tokens, begins = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        new = (np.diff(leader) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(rows)]
+        later = np.zeros(len(rows), bool)
+        for first, last in zip(cuts, cuts[1:]):
+            part = slice(first, last)
+            blocks = block[part] if left[first] != right[first] else None
+            later[part] = _later(tokens[begins[first] : begins[last]], np.diff(begins[first : last + 1]), blocks, percent)
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(classes[later]))], ["class"])
 
     return match
 
 
+def _later(tokens, size, block, percent):
+    """Which lines of a group, in order of occurrence, are similar to one before them."""
+    later = np.zeros(len(size), bool)
+    begins = np.cumsum(size) - size
+    values, tokens = np.unique(tokens, return_inverse=True)
+    prefix = _prefix_length(size, percent)
+    position = np.zeros(len(values), np.int64)
+    for i in range(len(size) - 1):
+        fits = ~later[i + 1 :] & (100 * size[i + 1 :] >= percent * size[i]) & (100 * size[i] >= percent * size[i + 1 :])
+        if block is not None:
+            fits &= block[i + 1 :] != block[i]
+        other = i + 1 + np.flatnonzero(fits)
+        if not len(other):
+            continue
+        own = tokens[begins[i] : begins[i] + size[i]]
+        position[own] = np.arange(1, len(own) + 1)
+        at, cuts = _ranges(begins[other], prefix[other])
+        seen = position[tokens[at]]
+        place = at - np.repeat(begins[other], prefix[other])
+        first = np.minimum.reduceat(np.where((seen > 0) & (seen <= prefix[i]), place, len(tokens)), cuts)
+        met = first < len(tokens)
+        other, first = other[met], first[met]
+        here = position[tokens[begins[other] + first]] - 1
+        most = np.minimum(size[i] - here, size[other] - first)
+        other = other[100 * most >= percent * (size[i] + size[other] - most)]
+        if len(other):
+            at, cuts = _ranges(begins[other], size[other])
+            common = np.add.reduceat((position[tokens[at]] > 0).astype(np.int64), cuts)
+            later[other[100 * common >= percent * (size[i] + size[other] - common)]] = True
+        position[own] = 0
+    return later
+
+
 def _ranges(begins, lengths):
     """Indices of all ranges one after the other, and where each begins; no range is empty."""
     cuts = np.cumsum(lengths) - lengths
@@ -266,8 +297,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     paired = dealt.withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "leader", "class", "block", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
     )
-    groups = paired.join(sets, "class").groupBy("leader", "left", "right")
-    similar = groups.applyInPandas(_later_matches(percent), "class long").distinct().withColumn("similar", F.lit(True))
+    group = ("leader", "left", "right")
+    groups = paired.join(sets, "class").repartition(*group).sortWithinPartitions(*group, "missing", "id", "version", "place")
+    matches = groups.select(*group, "block", "class", "tokens").mapInArrow(_later_matches(percent), "class long")
+    similar = matches.distinct().withColumn("similar", F.lit(True))
 
     verdicts = firsts.join(similar, "class", "left")
     later = lines.join(verdicts, "class").where(
