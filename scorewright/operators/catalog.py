@@ -19,8 +19,9 @@ from scorewright.operators.ordering import number_rows
 
 CATALOG_COLS = ["qid", "block", "team", "member", "kind", "export_tag", "prompt", "required"]
 
-# Upper bound on the template table; it is broadcast to every task.
-MAX_TEMPLATES = 10_000
+# Up to this many rows the template table is broadcast; a larger one is joined
+# as Spark sees fit.
+BROADCAST_TEMPLATES = 10_000
 
 
 def _templates(templates: DataFrame, survey: str) -> DataFrame:
@@ -29,8 +30,7 @@ def _templates(templates: DataFrame, survey: str) -> DataFrame:
     after it), 'before' / 'after' (team rows before / after the member rows)
     and 'member'."""
     t = templates.where(F.col("survey") == survey)
-    if t.count() > MAX_TEMPLATES:
-        raise ValueError("question template table is larger than expected")
+    small = t.count() <= BROADCAST_TEMPLATES
     w_all = Window.partitionBy("survey")
     first_subject = F.min(F.when(F.col("scope") != "once", F.col("position"))).over(w_all)
     first_member = F.min(F.when(F.col("scope") == "member", F.col("position"))).over(w_all)
@@ -43,7 +43,7 @@ def _templates(templates: DataFrame, survey: str) -> DataFrame:
     )
     t = t.withColumn("part", part)
     t = t.withColumn("rank", F.row_number().over(Window.partitionBy("survey", "part").orderBy("position")))
-    return F.broadcast(t)
+    return F.broadcast(t) if small else t
 
 
 def _fill(c, team, member):
@@ -223,9 +223,9 @@ def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFra
     once = questions.where(F.col("team").isNull())
     per_team = questions.where(F.col("team").isNotNull())
     # Every submission is asked every 'once' question: an equi-join on the
-    # survey with the few once-rows of the catalog, broadcast.
+    # survey with the few once-rows of the catalog.
     asked = recs.withColumn("_survey", F.lit(survey)).join(
-        F.broadcast(once.withColumn("_survey", F.lit(survey))), "_survey"
+        once.withColumn("_survey", F.lit(survey)), "_survey"
     ).drop("_survey")
     asked_team = recs.join(per_team, recs["_team"] == per_team["team"], "inner").drop("team")
     asked = asked.drop("team").unionByName(asked_team)
@@ -238,7 +238,7 @@ def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFra
     is_field = F.col("export_tag").isin(*RECORD_FIELDS) & (F.col("scope") == "once")
     answer = F.when(is_field, from_record).otherwise(F.col("answer"))
     j = j.withColumn("answer", answer)
-    whole = F.col("answer").rlike(r"\A[0-9]{1,5}\z")
+    whole = F.col("answer").rlike(r"\A0*[0-9]{1,5}\z")
     as_int = F.when(whole, F.col("answer").cast("int"))
     bad = (
         ((F.col("rule") == "required") & F.col("answer").isNull())

@@ -9,9 +9,9 @@ the organization, the client and the team picked in a dropdown.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, parse_recorded, time_then_seq_key
+from scorewright.functions.scores import blend, parse_recorded, parse_score, time_then_seq_key
 from scorewright.functions.text import clean_text
-from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
+from scorewright.operators.cells import any_not_null, column_subject, column_tail, pivot_blocks, present_mean
 
 TEAM_METRICS = {
     "overall_satisfaction": "OverallSatisfaction",
@@ -65,11 +65,17 @@ def team_ratings(cells: DataFrame, subs: DataFrame, feedback: bool = True) -> Da
 
 
 def member_overall(cells: DataFrame) -> DataFrame:
-    """One numeric client score per submission and member (`{member}_Overall_1`)."""
+    """One numeric client score per submission and member.
+
+    The column ends in `_Overall_1`; the member is the text before its first
+    `_`, also when the name holds a second one.
+    """
+    tail = column_tail()
     return (
-        pivot_blocks(cells, {"score": "Overall"})
+        cells.where((tail == "Overall_1") | tail.endswith("_Overall_1"))
+        .groupBy("submission_seq", column_subject().alias("subject"))
+        .agg(F.max(parse_score("cell")).alias("score"))
         .where(F.col("score").isNotNull())
-        .select("submission_seq", "subject", "score")
     )
 
 

@@ -45,8 +45,10 @@ def first_mentor(mentor_map: DataFrame) -> DataFrame:
 
 def roster_with_mentors(roster: DataFrame, mentor_map: DataFrame) -> DataFrame:
     """Inner join of members and mentor rows on team; a team mapped twice
-    repeats its members."""
-    m = stripped_mentor_map(mentor_map).where(F.col("team").isNotNull())
+    repeats its members. A blank mentor name stays an empty text."""
+    m = mentor_map.select(
+        "sheet_row", _blank_to_null("group_name").alias("team"), strip_ws("mentor_name").alias("mentor_name")
+    ).where(F.col("team").isNotNull())
     return clean_roster(roster).join(m, "team", "inner").select(
         "roster_seq", "name", "team", "sheet_row", "mentor_name"
     )

@@ -7,7 +7,6 @@ read as all-null).
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     LongType,
@@ -120,10 +119,11 @@ def check_columns(present, name: str, required=None) -> None:
 def read_table(spark: SparkSession, base: str, name: str, required=None) -> DataFrame:
     """Read one table from `base` in its explicit schema.
 
-    The folder is listed once: the file schema (from the footers) is checked
-    for the required columns and for the expected type of every known column
-    before any scoring starts; known columns the files lack read as null, and
-    other columns are left out.
+    A file's own schema is checked for the required columns and for the
+    expected type of every known column before any scoring starts. All files
+    are then read in the table's schema, so a column that only some of them
+    have keeps its values; where a file lacks it, it is null. Other columns are
+    left out.
     """
     path = table_path(base, name)
     df = spark.read.parquet(path)
@@ -136,10 +136,7 @@ def read_table(spark: SparkSession, base: str, name: str, required=None) -> Data
     ]
     if wrong:
         raise SchemaMismatchError(f"{name}: " + "; ".join(wrong))
-    return df.select(*[
-        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in SCHEMAS[name].fields
-    ])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_cells(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:

@@ -46,3 +46,40 @@ def test_optional_columns_absent_from_files_read_as_null(spark, scratch):
     row = df.collect()[0]
     assert row["user_id"] is None and row["group_name"] == " T1 "
     assert [tuple(x) for x in roster.roster_clean(spark, scratch).collect()] == [(1, "A", "T1")]
+
+
+def test_column_that_only_some_files_have_keeps_its_values(spark, scratch):
+    from scorewright.sources.tables import read_table
+
+    path = os.path.join(scratch, "roster.parquet")
+    base = "name string, canvas_user_id long, group_name string"
+    spark.createDataFrame([("A", 1, "T1")], base).coalesce(1).write.parquet(path)
+    spark.createDataFrame([("B", 2, "T1", "S1")], base + ", sections string").coalesce(1).write.mode("append").parquet(path)
+    rows = read_table(spark, scratch, "roster").select("name", "sections").collect()
+    assert sorted(map(tuple, rows)) == [("A", None), ("B", "S1")]
+
+
+def test_overall_column_with_a_second_underscore(spark):
+    from scorewright.operators.client import member_overall
+
+    cells = spark.createDataFrame(
+        [(1, "client", "Ann_Overall_1", "7"), (1, "client", "Bo_x_Overall_1", "9"), (1, "client", "T1_OverallSatisfaction_1", "3")],
+        "submission_seq long, export_name string, column_name string, cell string",
+    )
+    assert sorted(map(tuple, member_overall(cells).collect())) == [(1, "Ann", 7.0), (1, "Bo", 9.0)]
+
+
+def test_blank_mentor_name_stays_blank(spark):
+    from scorewright.operators.roster import roster_with_mentors
+
+    members = spark.createDataFrame([("A", 1, "T1")], "name string, canvas_user_id long, group_name string")
+    mentors = spark.createDataFrame([(1, "T1", "  "), (2, "T1", None)], "sheet_row long, group_name string, mentor_name string")
+    rows = roster_with_mentors(members, mentors).select("sheet_row", "mentor_name").collect()
+    assert sorted(map(tuple, rows)) == [(1, ""), (2, None)]
+
+
+def test_report_keeps_the_audit_of_records_without_a_team(spark, sf_tiny):
+    from scorewright.plans.reports import peer_report
+
+    rows = peer_report(spark, sf_tiny).where("team IS NULL").select("Raw_Evaluations").collect()
+    assert rows and all(r["Raw_Evaluations"] for r in rows)
