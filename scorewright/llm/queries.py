@@ -1,7 +1,9 @@
 """The corpus operators applied to whole tables; each query takes (spark, data_dir)."""
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,15 +115,19 @@ def byte_vocabulary(folder: str | None = None) -> dict[bytes, int]:
         return parse_ranks(lines.read())
 
 
+@F.arrow_udf("string")
+def ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+    values, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(cuts, cuts[1:])], pa.string())
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     encoded = encode_texts(_read(spark, data_dir, "documents"), byte_vocabulary())
-    little_endian = F.transform(
-        "ids", lambda i: F.concat(*[F.lpad(F.hex(F.shiftright(i, 8 * k).bitwiseAND(255)), 2, "0") for k in range(4)])
-    )
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.unhex(F.array_join(little_endian, "")), 256).alias("ids_sha256"),
+        ids_digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
