@@ -45,7 +45,7 @@ from scorewright.llm.words import (
 
 WORDS = 5
 SLOTS = 1 << 18
-MEMBER_SLOTS = 1 << 21
+MEMBER_SLOTS = 1 << 24
 BLOCK_LINES = 2_000
 
 
@@ -92,6 +92,18 @@ def _tokens(classes, frequency, words, firsts, long):
     return classes[one], *distinct_per_group(tokens, begins)
 
 
+class _Once:
+    """Passes every class once; a task uses it to skip lines that it has sent."""
+
+    def __init__(self):
+        self.seen: set[int] = set()
+
+    def __call__(self, classes):
+        new = np.fromiter((c not in self.seen for c in classes.tolist()), bool, len(classes))
+        self.seen.update(classes[new].tolist())
+        return new
+
+
 def _prefix_length(size, percent):
     return size - -(-size * percent // 100) + 1
 
@@ -120,9 +132,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _send_prefixes(owners, percent, shared):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once = _Once()
         for batch in batches:
-            for _, _, classes, parts in _lines(batch.column(0)):
-                classes, tokens, begins = _tokens(classes, shared.value, *parts)
+            for _, _, classes, (words, firsts, long) in _lines(batch.column(0)):
+                new = once(classes)
+                long[np.flatnonzero(long)[~new]] = False
+                classes, tokens, begins = _tokens(classes[new], shared.value, words, firsts, long)
                 size = np.diff(begins)
                 keep = np.arange(len(tokens)) - np.repeat(begins[:-1], size) < np.repeat(_prefix_length(size, percent), size)
                 tokens, classes = tokens[keep], np.repeat(classes, size)[keep]
@@ -180,10 +195,11 @@ def _member_tokens(frequency, members):
     """Tokens, in order of rarity, of the lines that may be members of a group."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(members.value).astype(bool)
+        marked, once = np.unpackbits(members.value).astype(bool), _Once()
         for batch in batches:
             for _, _, classes, (words, firsts, long) in _lines(batch.column(0)):
                 may = marked[classes.view(np.int64) % MEMBER_SLOTS]
+                may[may] = once(classes[may])
                 long[np.flatnonzero(long)[~may]] = False
                 classes, tokens, begins = _tokens(classes[may], frequency.value, words, firsts, long)
                 lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), _signed(tokens))
