@@ -2,7 +2,8 @@
 
 Benchmark items and documents are compared as passages of `PASSAGE` words:
 
-1. Word weights are inverse document frequencies over the whole corpus.
+1. Word weights are inverse document frequencies over the whole corpus. Common
+   words, those below `COMMON` of the largest weight, carry none.
 2. A randomised singular value decomposition of the weighted benchmark passages
    gives a latent space of at most `RANK` dimensions. Its products with the
    passage matrix are computed by tasks and added up.
@@ -34,13 +35,14 @@ from pyspark.sql import functions as F
 from scorewright.llm.totals import total
 from scorewright.llm.words import distinct_per_group, hash_spans, text_chunks, word_spans
 
-PASSAGE = 32
-STRIDE = 16
+PASSAGE = 16
+STRIDE = 8
 RANK = 256
 BLOCK_ITEMS = 2_000
 LEAST_WORDS = 8
 ANSWER = 5
-_PASSAGES_AT_ONCE = 4096
+COMMON = 0.4
+_PASSAGES_AT_ONCE = 1024
 
 _PLAIN = np.full(256, 32, dtype=np.uint8)
 _PLAIN[48:58] = np.arange(48, 58)
@@ -158,14 +160,20 @@ class _Items:
     def candidates(self, words, firsts, cosine):
         """(text, item, first word of the document's passage, place in the item) of similar passages."""
         terms = _known(words, self.vocabulary)
-        other = np.concatenate(([0], np.cumsum(terms == len(self.vocabulary))))
+        known = (terms < len(self.vocabulary)) & (self.weight[terms] > 0)
+        before = np.concatenate(([0], np.cumsum(known)))
+        square = self.weight[terms] ** 2
+        all_squares, known_squares = (np.concatenate(([0], np.cumsum(s))) for s in (square, square * known))
+        terms = terms[known]
         begin, end, text_of = _cut(firsts)
+        length = np.sqrt(all_squares[end] - all_squares[begin])
+        # A cosine cannot exceed the share of a passage's length that lies in the benchmark's words.
+        able = (before[end] > before[begin]) & (known_squares[end] - known_squares[begin] >= (cosine * length) ** 2)
+        begin, end, text_of, length = begin[able], end[able], text_of[able], length[able]
         for at in range(0, len(begin), _PASSAGES_AT_ONCE):
             part = slice(at, at + _PASSAGES_AT_ONCE)
-            vectors = _project(terms, begin[part], end[part], self.space)
-            unknown = (other[end[part]] - other[begin[part]]) * self.weight[-1] ** 2
-            length = np.sqrt((vectors * vectors).sum(axis=1) + unknown)
-            found, passage = np.nonzero(vectors @ self.vectors.T >= cosine * np.maximum(length, 1e-9)[:, None])
+            vectors = _project(terms, before[begin[part]], before[end[part]], self.space)
+            found, passage = np.nonzero(vectors @ self.vectors.T >= cosine * length[part, None])
             yield from zip(text_of[part][found], self.item[passage], begin[part][found], self.place[passage])
 
 
@@ -210,7 +218,7 @@ def find_benchmark_items(
     id_col: str = "doc_id",
     item_col: str = "item_id",
     text_col: str = "text",
-    cosine: float = 0.4,
+    cosine: float = 0.5,
     verbatim: float = 0.75,
     paraphrase: float = 0.5,
 ) -> DataFrame:
@@ -235,7 +243,8 @@ def find_benchmark_items(
         if counts is None:
             break
         weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
-        weight[-1] = np.median(weight[:-1])
+        weight[weight < COMMON * weight[:-1].max()] = 0
+        weight[-1] = np.median(weight[:-1][weight[:-1] > 0])
         space = latent_space(texts.select("text"), vocabulary, weight * (np.arange(len(weight)) < len(vocabulary)))
         shared = context.broadcast(_Items(list(zip(table["item"], words)), vocabulary, weight, space))
         numbers = table["item"].combine_chunks()

@@ -115,8 +115,7 @@ def byte_vocabulary(folder: str | None = None) -> dict[bytes, int]:
         return parse_ranks(lines.read())
 
 
-@F.arrow_udf("string")
-def ids_digest(ids: pa.Array) -> pa.Array:
+def _ids_digest(ids: pa.Array) -> pa.Array:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
     values, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
     return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(cuts, cuts[1:])], pa.string())
@@ -128,6 +127,6 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
+        F.arrow_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
