@@ -37,7 +37,7 @@ from scorewright.llm.words import distinct_per_group, hash_spans, text_chunks, w
 
 PASSAGE = 16
 STRIDE = 8
-RANK = 256
+RANK = 768
 BLOCK_ITEMS = 2_000
 LEAST_WORDS = 8
 ANSWER = 5
@@ -166,14 +166,15 @@ class _Items:
         all_squares, known_squares = (np.concatenate(([0], np.cumsum(s))) for s in (square, square * known))
         terms = terms[known]
         begin, end, text_of = _cut(firsts)
-        length = np.sqrt(all_squares[end] - all_squares[begin])
+        whole, inside = (s[end] - s[begin] for s in (all_squares, known_squares))
         # A cosine cannot exceed the share of a passage's length that lies in the benchmark's words.
-        able = (before[end] > before[begin]) & (known_squares[end] - known_squares[begin] >= (cosine * length) ** 2)
-        begin, end, text_of, length = begin[able], end[able], text_of[able], length[able]
+        able = (before[end] > before[begin]) & (inside >= cosine**2 * whole)
+        begin, end, text_of, outside = begin[able], end[able], text_of[able], (whole - inside)[able]
         for at in range(0, len(begin), _PASSAGES_AT_ONCE):
             part = slice(at, at + _PASSAGES_AT_ONCE)
             vectors = _project(terms, before[begin[part]], before[end[part]], self.space)
-            found, passage = np.nonzero(vectors @ self.vectors.T >= cosine * length[part, None])
+            length = np.sqrt((vectors * vectors).sum(axis=1) + outside[part])
+            found, passage = np.nonzero(vectors @ self.vectors.T >= cosine * np.maximum(length, 1e-9)[:, None])
             yield from zip(text_of[part][found], self.item[passage], begin[part][found], self.place[passage])
 
 
@@ -218,7 +219,7 @@ def find_benchmark_items(
     id_col: str = "doc_id",
     item_col: str = "item_id",
     text_col: str = "text",
-    cosine: float = 0.5,
+    cosine: float = 0.4,
     verbatim: float = 0.75,
     paraphrase: float = 0.5,
 ) -> DataFrame:
