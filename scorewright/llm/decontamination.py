@@ -122,10 +122,11 @@ def _passage_products(vocabulary, weight, basis):
 def latent_space(passages: DataFrame, vocabulary, weight, rank: int = RANK, rounds: int = 3, seed: int = 5) -> np.ndarray:
     """Orthonormal basis (words, rank) of the leading right singular vectors of the texts' passages."""
     rank = min(rank, len(vocabulary))
-    basis = np.random.default_rng(seed).normal(size=(len(vocabulary) + 1, rank))
+    basis = np.random.default_rng(seed).normal(size=(len(vocabulary) + 1, rank)).astype(np.float32)
+    weight = weight.astype(np.float32)
     for _ in range(rounds):
         basis, _ = np.linalg.qr(basis)
-        basis = total(passages.mapInArrow(_passage_products(vocabulary, weight, basis), "product binary"), "product", float)
+        basis = total(passages.mapInArrow(_passage_products(vocabulary, weight, basis), "product binary"), "product", np.float32)
         basis = basis.reshape(-1, rank)
     left, size, _ = np.linalg.svd(basis, full_matrices=False)
     return left[:, size > size[0] * 1e-9]
