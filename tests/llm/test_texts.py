@@ -1,6 +1,7 @@
 """Byte pairs, benchmark search, URL rules, shards and the whole pipeline."""
 
 import os
+import random
 
 import pytest
 import tiktoken
@@ -17,6 +18,8 @@ def test_token_ids_and_round_trip(make_docs, documents):
     ranks = byte_vocabulary()
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [(1, None), (2, ""), (3, " \n\t x  "), (4, "a" * 3000 + " " + "the" * 700), (5, "<|endoftext|>"), (6, "né 漢字 🙂 !")]
+    mixed = random.Random(5)  # white space, apostrophes and numerals in any order
+    rows += [(10 + n, "".join(mixed.choices(" \n\t\x1c\x85  ab'st1½.é_", k=60))) for n in range(90)]
     rows += [(100 + r["doc_id"], r["text"]) for r in documents.collect()]
     found = {r["doc_id"]: r for r in encode_texts(make_docs(rows), ranks).collect()}
     for i, text in rows:
