@@ -9,7 +9,7 @@ the organization, the client and the team picked in a dropdown.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, parse_recorded, parse_score, time_then_seq_key
+from scorewright.functions.scores import blend, normalized_blend, parse_recorded, parse_score, time_then_seq_key
 from scorewright.functions.text import clean_text
 from scorewright.operators.cells import any_not_null, column_subject, column_tail, pivot_blocks, present_mean
 
@@ -93,7 +93,6 @@ def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
     whose dropdown names the team (`_s_<metric>`, `_n_<metric>`), so a team
     roll-up of this table gives the pooled dimensions without another pass.
     """
-    s = w_last + w_prev
     sums = []
     if dimension_sums:
         own = F.col("project_team") == F.col("team")
@@ -105,10 +104,7 @@ def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
         F.max_by("value", recency_key()).alias("_last"),
         *sums,
     )
-    if s == 0:
-        weighted = F.col("_total") / F.col("n")
-    else:
-        weighted = blend(F.col("n"), F.col("_total"), F.col("_last"), w_last / s, w_prev / s)
+    weighted = normalized_blend(F.col("n"), F.col("_total"), F.col("_last"), w_last, w_prev)
     return agg.select(
         *keys,
         "n",
@@ -121,7 +117,9 @@ def rater_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3,
 def team_organization(blocks: DataFrame) -> DataFrame:
     """Per team with a kept block: the most frequent organization (ties to the
     smallest), null when no block names one."""
-    return blocks.groupBy("team").agg(F.mode("organization", True).alias("organization"))
+    counts = blocks.groupBy("team", "organization").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct(F.col("organization").isNull(), -F.col("n"), F.col("organization"))
+    return counts.groupBy("team").agg(F.min_by("organization", rank).alias("organization"))
 
 
 def dimension_scores(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:

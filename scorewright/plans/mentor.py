@@ -8,6 +8,7 @@ from scorewright.operators import client as client_ops
 from scorewright.operators import mentor
 from scorewright.operators.cells import present_mean
 from scorewright.operators.ordering import number_rows
+from scorewright.operators.roster import latest_mentor
 from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_cells, read_submissions, read_table
 
@@ -51,7 +52,7 @@ def mentor_dimension_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mapped_mentor(spark: SparkSession, data_dir: str) -> DataFrame:
     mm = read_table(spark, data_dir, "mentor_map")
-    return mentor.latest_mentor(mm)
+    return latest_mentor(mm)
 
 
 def mentor_names_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
