@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_SPACE = re.compile(r" (?=\S)").split
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 KNOWN_WORDS = 250_000
 LONG_WORD = 48
 
