@@ -47,6 +47,7 @@ WORDS = 5
 SLOTS = 1 << 18
 MEMBER_SLOTS = 1 << 24
 BLOCK_LINES = 2_000
+VERSION_SLOTS = 1 << 20
 
 
 def _signed(hashes):
@@ -306,7 +307,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = spark.sparkContext.broadcast(np.zeros(MEMBER_SLOTS // 8, np.uint8) if marks is None else marks)
     sets = texts.mapInArrow(_member_tokens(frequency, marked), "class long, tokens array<long>")
     sets = sets.join(members.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
-    sets = sets.join(firsts, "class").select("class", "tokens", "first.*").checkpoint()
+    sets = sets.join(firsts, "class").select("class", "tokens", "first.*")
 
     blocks = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
     dealt = members.join(blocks, "leader").withColumn("block", F.expr("int(pmod(xxhash64(class), blocks))"))
@@ -332,9 +333,13 @@ def remove_repeated_lines(
 
     `removed_col` names an extra column for the number of lines removed.
     """
-    repeats = repeated_lines(docs, id_col, text_col, percent)
+    repeats = repeated_lines(docs, id_col, text_col, percent).checkpoint()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _row_key(docs, id_col, text_col).alias("key"))
-    joined = rows.join(
+    # At most VERSION_SLOTS numbers tell which texts may hold repeated lines; only those are shuffled.
+    slots = F.broadcast(repeats.select(F.pmod("version", F.lit(VERSION_SLOTS)).alias("slot")).distinct())
+    may_repeat = F.pmod("key.version", F.lit(VERSION_SLOTS)) == slots["slot"]
+    untouched = rows.join(slots, may_repeat, "left_anti")
+    joined = rows.join(slots, may_repeat, "left_semi").join(
         repeats,
         (F.col("key.version") == repeats["version"]) & F.col("key.id").eqNullSafe(repeats["id"]),
         "left",
@@ -347,4 +352,5 @@ def remove_repeated_lines(
     columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     if removed_col:
         columns.append(F.coalesce(F.size("lines"), F.lit(0)).alias(removed_col))
-    return joined.select(*columns)
+    same = [F.col("row")[c].alias(c) for c in docs.columns] + ([F.lit(0).alias(removed_col)] if removed_col else [])
+    return joined.select(*columns).union(untouched.select(*same))
