@@ -2,13 +2,12 @@
 
 Benchmark items and documents are compared as passages of `PASSAGE` words:
 
-1. Word weights are inverse document frequencies over the whole corpus. Common
-   words, those below `COMMON` of the largest weight, carry none.
-2. A randomised singular value decomposition of the weighted benchmark passages
-   gives a latent space of at most `RANK` dimensions. Its products with the
-   passage matrix are computed by tasks and added up.
-3. Every document is cut into overlapping passages, and those whose latent vector
-   has a cosine of `cosine` or more with a benchmark passage are candidates.
+1. Word weights are inverse document frequencies over the whole corpus.
+2. Every document is cut into overlapping passages, and those whose weighted words
+   have a cosine of `cosine` or more with a benchmark passage are candidates.
+3. No pair of passages that reaches the cosine is missed: a benchmark passage is
+   looked up by its heavier words, and what its lightest ones, `LIGHT` of the cosine
+   at most, could add is allowed for before the cosine is worked out.
 4. A candidate is verified in the document's words around the passage. The item is
    found if the longest common subsequence covers `verbatim` of its words, or
    `paraphrase` of them when its answer, the last `ANSWER` words, is covered as well.
@@ -17,7 +16,7 @@ Benchmark items are searched in blocks of `BLOCK_ITEMS`, which bounds what is
 broadcast; every block is held against all documents.
 
 Defined results for odd input: null texts and texts without words match nothing.
-Words are runs of letters, digits and non-ASCII characters in lower case (A-Z), so
+Words are runs of letters, digits and non-ASCII characters in lower case, so
 punctuation does not matter. Items of fewer than `LEAST_WORDS` words are too short
 to tell from chance and are left out. Repeated rows on either side give repeated
 results. An empty table on either side gives an empty result. Only the id and text
@@ -29,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +37,11 @@ from scorewright.llm.words import distinct_per_group, hash_spans, text_chunks, w
 
 PASSAGE = 16
 STRIDE = 8
-RANK = 768
 BLOCK_ITEMS = 2_000
 LEAST_WORDS = 8
 ANSWER = 5
-COMMON = 0.4
-_PASSAGES_AT_ONCE = 1024
+LIGHT = 0.5
+_PASSAGES_AT_ONCE = 4096
 
 _PLAIN = np.full(256, 32, dtype=np.uint8)
 _PLAIN[48:58] = np.arange(48, 58)
@@ -53,6 +52,8 @@ _PLAIN[128:] = np.arange(128, 256)
 
 def _words(column):
     """Per chunk: first row, word hashes and the index of every text's first word."""
+    if not pa.types.is_null(column.type):
+        column = pc.utf8_lower(column)
     for first, data, offsets in text_chunks(column):
         data = _PLAIN[data]
         starts, ends, firsts = word_spans(data, offsets)
@@ -92,44 +93,19 @@ def _document_counts(vocabulary):
     return count
 
 
-def _project(terms, begin, end, space):
-    """Sums of the latent word vectors over ranges of `terms`."""
-    length = end - begin
-    cuts = np.cumsum(length) - length
-    at = np.arange(length.sum()) + np.repeat(begin - cuts, length)
-    return np.add.reduceat(space[terms[at]], cuts, axis=0)
+def _ranges(begins, lengths):
+    """Indices of all ranges one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
 
 
-def _passage_products(vocabulary, weight, basis):
-    """Per partition: A'(A B) for its weighted passages A and the basis B."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
-        for batch in batches:
-            for _, words, firsts in _words(batch.column(0)):
-                begin, end, _ = _cut(firsts)
-                if len(begin):
-                    terms = _known(words, vocabulary)
-                    rows = _project(terms, begin, end, weight[:, None] * basis)
-                    length = end - begin
-                    at = np.arange(length.sum()) + np.repeat(begin - (np.cumsum(length) - length), length)
-                    np.add.at(product, terms[at], weight[terms[at], None] * np.repeat(rows, length, axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
-
-    return multiply
-
-
-def latent_space(passages: DataFrame, vocabulary, weight, rank: int = RANK, rounds: int = 3, seed: int = 5) -> np.ndarray:
-    """Orthonormal basis (words, rank) of the leading right singular vectors of the texts' passages."""
-    rank = min(rank, len(vocabulary))
-    basis = np.random.default_rng(seed).normal(size=(len(vocabulary) + 1, rank)).astype(np.float32)
-    weight = weight.astype(np.float32)
-    for _ in range(rounds):
-        basis, _ = np.linalg.qr(basis)
-        basis = total(passages.mapInArrow(_passage_products(vocabulary, weight, basis), "product binary"), "product", np.float32)
-        basis = basis.reshape(-1, rank)
-    left, size, _ = np.linalg.svd(basis, full_matrices=False)
-    return left[:, size > size[0] * 1e-9]
+def _lengths(words, square, begin, end):
+    """Lengths of the passages' weighted word vectors; a repeated word counts with its square."""
+    total = np.zeros(len(begin))
+    for apart in range(min(PASSAGE, len(words))):
+        same = square[apart:] * (words[apart:] == words[: len(words) - apart])
+        sums = np.concatenate(([0], np.cumsum(same)))
+        total += (2 if apart else 1) * (sums[np.maximum(end - apart, begin).clip(max=len(same))] - sums[begin.clip(max=len(same))])
+    return np.sqrt(np.maximum(total, 1e-18))
 
 
 def common_subsequence(a, b) -> int:
@@ -146,46 +122,74 @@ def common_subsequence(a, b) -> int:
 
 
 class _Items:
-    """Benchmark items with the latent vectors of their passages."""
+    """Benchmark items with the weighted words of their passages."""
 
-    def __init__(self, items, vocabulary, weight, space):
-        self.vocabulary, self.weight = vocabulary, weight
-        self.space = (weight[:, None] * space).astype(np.float32)
+    def __init__(self, items, vocabulary, weight, cosine):
+        self.vocabulary, self.square, self.cosine = vocabulary, weight**2, cosine
         self.words = [list(map(int, w)) for _, w in items]
         firsts = np.concatenate(([0], np.cumsum([len(w) for _, w in items])))
         begin, end, self.item = _cut(firsts)
         self.place = begin - firsts[self.item]
-        vectors = _project(_known(np.concatenate([w for _, w in items]), vocabulary), begin, end, self.space)
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-    def candidates(self, words, firsts, cosine):
+        terms = _known(np.concatenate([w for _, w in items]), vocabulary)[_ranges(begin, end - begin)]
+        # A word's share is what one occurrence in a document adds to the product with the passage of length 1.
+        self.pairs, times = np.unique(np.repeat(np.arange(len(begin)), end - begin) * len(weight) + terms, return_counts=True)
+        passage, terms = np.divmod(self.pairs, len(weight))
+        length = np.sqrt(np.bincount(passage, times**2 * self.square[terms]))
+        self.share = times * self.square[terms] / length[passage]
+        part = times**2 * self.square[terms] / length[passage] ** 2
+        order = np.lexsort((part, passage))
+        sums = np.cumsum(part[order])
+        sums -= np.concatenate(([0], sums))[np.searchsorted(passage, passage)]
+        light = sums <= (LIGHT * cosine) ** 2
+        self.rest = np.sqrt(np.bincount(passage[order], part[order] * light, minlength=len(begin)))
+        heavy = order[~light]
+        heavy = heavy[np.argsort(terms[heavy], kind="stable")]
+        self.lists = np.searchsorted(terms[heavy], np.arange(len(weight) + 1))
+        self.listed, self.listed_share = passage[heavy], self.share[heavy]
+
+    def candidates(self, words, firsts):
         """(text, item, first word of the document's passage, place in the item) of similar passages."""
         terms = _known(words, self.vocabulary)
-        known = (terms < len(self.vocabulary)) & (self.weight[terms] > 0)
-        before = np.concatenate(([0], np.cumsum(known)))
-        square = self.weight[terms] ** 2
-        all_squares, known_squares = (np.concatenate(([0], np.cumsum(s))) for s in (square, square * known))
-        terms = terms[known]
         begin, end, text_of = _cut(firsts)
-        whole, inside = (s[end] - s[begin] for s in (all_squares, known_squares))
-        # A cosine cannot exceed the share of a passage's length that lies in the benchmark's words.
-        able = (before[end] > before[begin]) & (inside >= cosine**2 * whole)
-        begin, end, text_of, outside = begin[able], end[able], text_of[able], (whole - inside)[able]
+        length = _lengths(words, self.square[terms], begin, end)
+        listed = np.flatnonzero(self.lists[terms + 1] > self.lists[terms])
+        first, last = np.searchsorted(listed, begin), np.searchsorted(listed, end)
         for at in range(0, len(begin), _PASSAGES_AT_ONCE):
             part = slice(at, at + _PASSAGES_AT_ONCE)
-            vectors = _project(terms, before[begin[part]], before[end[part]], self.space)
-            length = np.sqrt((vectors * vectors).sum(axis=1) + outside[part])
-            found, passage = np.nonzero(vectors @ self.vectors.T >= cosine * np.maximum(length, 1e-9)[:, None])
-            yield from zip(text_of[part][found], self.item[passage], begin[part][found], self.place[passage])
-
-
-def _search(items, cosine, verbatim, paraphrase, numbers):
+            size = last[part] - first[part]
+            met = terms[listed[_ranges(first[part], size)]]
+            lists = self.lists[met + 1] - self.lists[met]
+            entry = _ranges(self.lists[met], lists)
+            own = np.repeat(np.repeat(np.arange(at, at + len(size)), size), lists)
+            pair = own * len(self.item) + self.listed[entry]
+            order = np.argsort(pair)
+            pair = pair[order]
+            starts = np.flatnonzero(np.diff(pair, prepend=-1))
+            if not len(starts):
+                continue
+            product = np.add.reduceat(self.listed_share[entry[order]], starts)
+            own, passage = np.divmod(pair[starts], len(self.item))
+            able = product >= (self.cosine - self.rest[passage]) * length[own] * (1 - 1e-9)
+            own, passage = own[able], passage[able]
+            found = self._products(terms, begin[own], end[own], passage) >= self.cosine * length[own]
+            own, passage = own[found], passage[found]
+            yield from zip(text_of[own], self.item[passage], begin[own], self.place[passage])
+
+    def _products(self, terms, begin, end, passage):
+        """Products of ranges of `terms` with one benchmark passage each."""
+        row = np.repeat(np.arange(len(begin)), end - begin)
+        pair = passage[row] * len(self.square) + terms[_ranges(begin, end - begin)]
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.bincount(row, self.share[at] * (self.pairs[at] == pair), minlength=len(begin))
+
+
+def _search(items, verbatim, paraphrase, numbers):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items.value
         for batch in batches:
             for first, words, firsts in _words(batch.column(1)):
                 best = {}
-                for text, item, begin, place in known.candidates(words, firsts, cosine):
+                for text, item, begin, place in known.candidates(words, firsts):
                     own = known.words[item]
                     start = max(firsts[text], begin - place - STRIDE)
                     near = words[start : min(firsts[text + 1], begin - place + len(own) + PASSAGE)].tolist()
@@ -245,12 +249,10 @@ def find_benchmark_items(
         if counts is None:
             break
         weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
-        weight[weight < COMMON * weight[:-1].max()] = 0
-        weight[-1] = np.median(weight[:-1][weight[:-1] > 0])
-        space = latent_space(texts.select("text"), vocabulary, weight * (np.arange(len(weight)) < len(vocabulary)))
-        shared = context.broadcast(_Items(list(zip(table["item"], words)), vocabulary, weight, space))
+        weight[-1] = np.median(weight[:-1])
+        shared = context.broadcast(_Items(list(zip(table["item"], words)), vocabulary, weight, cosine))
         numbers = table["item"].combine_chunks()
-        found.append(rows.mapInArrow(_search(shared, cosine, verbatim, paraphrase, numbers), schema))
+        found.append(rows.mapInArrow(_search(shared, verbatim, paraphrase, numbers), schema))
     return reduce(DataFrame.union, found).withColumnsRenamed({"id": id_col, "item": item_col})
 
 

@@ -46,6 +46,26 @@ def test_benchmark_items_are_found(spark, make_docs, documents):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_items_of_common_words_are_found(spark, make_docs):
+    """Made-up texts: the first item's words stand in many documents, the second's in none."""
+    rng = random.Random(4)
+    words = [f"w{n}" for n in range(100)]
+    item = " ".join(rng.sample(words, 24))
+    rows = [(n, " ".join(rng.sample(words, 60))) for n in range(600)] + [(1000, " ".join(rng.sample(words, 13)) + " " + item)]
+    absent = " ".join(f"absent{n}" for n in range(20))
+    items = spark.createDataFrame([(1, item), (2, absent)], "item_id int, text string")
+    found = find_benchmark_items(make_docs(rows), items).where("overlap = 1").collect()
+    assert (1000, 1) in {(r["doc_id"], r["item_id"]) for r in found}
+
+
+def test_items_in_capitals_are_found(spark, make_docs):
+    """The item is made up."""
+    item = "où était né l'élève âgé préféré à l'école d'été près du théâtre fermé"
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    found = find_benchmark_items(make_docs([(1, item.upper()), (2, "autre texte")]), items).collect()
+    assert [(r["doc_id"], r["overlap"]) for r in found] == [(1, 1.0)]
+
+
 def test_common_subsequence():
     assert common_subsequence("abcbdab", "bdcaba") == 4
     assert common_subsequence("abc", "") == 0
