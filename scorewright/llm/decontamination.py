@@ -17,8 +17,8 @@ broadcast; every block is held against all documents.
 
 Defined results for odd input: null texts and texts without words match nothing.
 Words are runs of letters, digits and non-ASCII characters in lower case, so
-punctuation does not matter. Items of fewer than `LEAST_WORDS` words are too short
-to tell from chance and are left out. Repeated rows on either side give repeated
+punctuation does not matter. Items of fewer than `LEAST_WORDS` words are found only
+where all their words stand in the document as one unbroken sequence. Repeated rows on either side give repeated
 results. An empty table on either side gives an empty result. Only the id and text
 columns are read.
 """
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.totals import total
-from scorewright.llm.words import distinct_per_group, hash_spans, text_chunks, word_spans
+from scorewright.llm.words import distinct_per_group, hash_spans, shingles, text_chunks, word_spans
 
 PASSAGE = 16
 STRIDE = 8
@@ -128,7 +128,7 @@ class _Items:
         self.vocabulary, self.square, self.cosine = vocabulary, weight**2, cosine
         self.words = [list(map(int, w)) for _, w in items]
         firsts = np.concatenate(([0], np.cumsum([len(w) for _, w in items])))
-        begin, end, self.item = _cut(firsts)
+        begin, end, self.item = (part[np.diff(firsts)[_cut(firsts)[2]] >= LEAST_WORDS] for part in _cut(firsts))
         self.place = begin - firsts[self.item]
         terms = _known(np.concatenate([w for _, w in items]), vocabulary)[_ranges(begin, end - begin)]
         # A word's share is what one occurrence in a document adds to the product with the passage of length 1.
@@ -147,6 +147,20 @@ class _Items:
         self.lists = np.searchsorted(terms[heavy], np.arange(len(weight) + 1))
         self.listed, self.listed_share = passage[heavy], self.share[heavy]
 
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for number, (_, own) in enumerate(items):
+            if len(own) < LEAST_WORDS:
+                (sequence,), _ = shingles(own, np.array([0, len(own)]), len(own))
+                self.short.setdefault(len(own), {}).setdefault(int(sequence), []).append(number)
+
+    def short_items(self, words, firsts):
+        """(text, item) for the short items that stand in a text as one sequence."""
+        for size, items in self.short.items():
+            sequences, begins = shingles(words, firsts, size)
+            at = np.flatnonzero(np.isin(sequences, np.array(list(items), np.uint64)))
+            for text, sequence in zip(np.searchsorted(begins, at, side="right") - 1, sequences[at].tolist()):
+                yield from ((text, item) for item in items[sequence])
+
     def candidates(self, words, firsts):
         """(text, item, first word of the document's passage, place in the item) of similar passages."""
         terms = _known(words, self.vocabulary)
@@ -188,7 +202,7 @@ def _search(items, verbatim, paraphrase, numbers):
         known = items.value
         for batch in batches:
             for first, words, firsts in _words(batch.column(1)):
-                best = {}
+                best = {found: (1.0, 1.0) for found in known.short_items(words, firsts)}
                 for text, item, begin, place in known.candidates(words, firsts):
                     own = known.words[item]
                     start = max(firsts[text], begin - place - STRIDE)
@@ -239,7 +253,7 @@ def find_benchmark_items(
     for block in range(blocks):
         texts = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         table = texts.mapInArrow(_item_words, f"item {item_kind}, words array<long>")
-        table = table.where(F.size("words") >= LEAST_WORDS).toArrow()
+        table = table.where(F.size("words") > 0).toArrow()
         if not len(table):
             continue
         words = [np.asarray(w.values, dtype=np.int64).view(np.uint64) for w in table["words"]]

@@ -66,6 +66,14 @@ def test_items_in_capitals_are_found(spark, make_docs):
     assert [(r["doc_id"], r["overlap"]) for r in found] == [(1, 1.0)]
 
 
+def test_short_items_are_found_as_one_sequence(spark, make_docs):
+    """The items are made up."""
+    items = spark.createDataFrame([(1, "Who built Ambria?"), (2, "Tesk"), (3, "")], "item_id int, text string")
+    rows = [(1, "they ask: who built Ambria"), (2, "who has built Ambria"), (3, "who built"), (4, None), (5, "the Tesk")]
+    found = find_benchmark_items(make_docs(rows), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (5, 2)]
+
+
 def test_common_subsequence():
     assert common_subsequence("abcbdab", "bdcaba") == 4
     assert common_subsequence("abc", "") == 0
