@@ -14,7 +14,9 @@ union of both sets. This is an exact set-similarity join:
    most pairs; the rest is verified by counting common tokens. Large groups are
    cut into blocks, and each pair of blocks is a task of its own.
 
-Lines of fewer than five words have no shingle and always stay. Words and tokens
+A line of fewer than five words has its whole word sequence as its one token, so only
+exact repeats of it are removed; these are known by their class and need no join.
+Lines without words always stay. Words and tokens
 are compared in lower case (A-Z) by 64-bit hashes.
 
 Defined results for odd input: a null text stays null and has no lines. Rows
@@ -54,8 +56,8 @@ def _signed(hashes):
     return pa.array(hashes.view(np.int64))
 
 
-def _lines(column):
-    """Per chunk: text, position and class of every line of five words or more, and its tokens."""
+def _lines(column, least=WORDS):
+    """Per chunk: text, position and class of every line of `least` words or more, and its tokens."""
     for first, data, offsets in text_chunks(column):
         edges = np.unique(np.concatenate((offsets, np.flatnonzero(data == 10) + 1)))
         text_of = np.searchsorted(offsets, edges[:-1], side="right") - 1
@@ -64,7 +66,7 @@ def _lines(column):
         starts, ends, firsts = word_spans(data, edges)
         words = hash_spans(data, starts, ends)
         classes = sequence_hashes(words, firsts)
-        long = np.diff(firsts) >= WORDS
+        long = np.diff(firsts) >= least
         yield first + text_of[long], place[long], classes[long], (words, firsts, long)
 
 
@@ -116,7 +118,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = None
     for batch in batches:
         kind = batch.schema.field(0).type
-        for text, place, classes, (words, firsts, long) in _lines(batch.column(1)):
+        for text, place, classes, (words, firsts, long) in _lines(batch.column(1), least=1):
             tokens, _ = _shingles(words, firsts, np.flatnonzero(long))
             frequency += np.bincount(_slot(tokens), minlength=SLOTS)
             yield pa.RecordBatch.from_arrays(

@@ -91,7 +91,7 @@ def test_one_document_of_each_group_stays(make_docs):
 def test_repeated_lines(make_docs):
     rows = [(i, t) for i, t in some_texts(2) if i is not None]
     lines = sorted(
-        {(i, t or "", n, line) for i, t in rows for n, line in enumerate((t or "").split("\n")) if len(line.split()) >= 5},
+        {(i, t or "", n, line) for i, t in rows for n, line in enumerate((t or "").split("\n")) if line.split()},
         key=lambda x: x[0],
     )
     distinct = dict.fromkeys(i for i, *_ in lines)
@@ -105,7 +105,7 @@ def test_repeated_lines(make_docs):
         kept = []
         for n, line in enumerate(text.split("\n")):
             earlier = [l for j, _, m, l in lines if (j, m) < (i, n)]
-            if len(line.split()) < 5 or not any(similar(sets[line], sets[e]) for e in earlier):
+            if not line.split() or not any(similar(sets[line], sets[e]) for e in earlier):
                 kept.append(line)
         assert (i, "\n".join(kept)) in got
     assert (900, None) in got and (901, "") in got
