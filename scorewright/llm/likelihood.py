@@ -6,9 +6,9 @@ pseudo-likelihood). Word classes are the most frequent words of the corpus and
 hashed groups of all others.
 
 The network is fitted on the whole corpus in `rounds` passes. In each pass every
-partition starts from the same weights, masks one word in `MASKED`, other ones in
+partition starts from the same weights, masks one word in `rounds`, other ones in
 each pass, learns to predict them, and returns its weights; their mean, weighted
-by words, is the next start. Weights have a fixed size, and tasks combine them before the
+by words, is the next start. So the passes together predict every word once. Weights have a fixed size, and tasks combine them before the
 driver sees them.
 
 Defined results for odd input: a text that is null or has no words has 0 words and
@@ -32,7 +32,6 @@ FREQUENT = 192
 CLASSES = 256
 EDGE = CLASSES
 HIDDEN = 32
-MASKED = 8
 _AROUND = (-2, -1, 1, 2)
 _BATCH = 4096
 _SHAPES = ((len(_AROUND), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
@@ -121,25 +120,25 @@ class WindowNetwork:
         error[rows, classes] -= 1
         error /= len(classes)
         back = (error @ self.out.T) * (1 - hidden * hidden)
-        slopes = [np.empty_like(self.around), hidden.T @ error, error.sum(axis=0)]
+        slopes = [np.zeros_like(self.around), hidden.T @ error, error.sum(axis=0)]
         for k in range(len(_AROUND)):
-            chosen = np.zeros((CLASSES + 1, len(rows)), np.float32)
-            chosen[contexts[:, k], rows] = 1
-            slopes[0][k] = chosen @ back
+            order = np.argsort(contexts[:, k])
+            chosen, begins = np.unique(contexts[order, k], return_index=True)
+            slopes[0][k, chosen] = np.add.reduceat(back[order], begins)
         for value, seen, slope, most in zip((self.around, self.out, self.bias), self.seen, slopes, (2, 2, 10)):
             seen += slope * slope
             value -= rate * slope / np.sqrt(seen)
             np.clip(value, -most, most, out=value)
 
 
-def _learn_partition(frequent, start, turn):
+def _learn_partition(frequent, start, turn, rounds):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n = WindowNetwork(start.value), 0
         for batch in batches:
             for _, words, firsts in _words(batch.column(0)):
                 classes = _classes(words, frequent)
                 contexts = _contexts(classes, firsts)
-                masked = np.random.default_rng(turn).permutation(np.arange(turn % MASKED, len(classes), MASKED))
+                masked = np.random.default_rng(turn).permutation(np.arange(turn, len(classes), rounds))
                 for at in range(0, len(masked), _BATCH // 8):
                     part = masked[at : at + _BATCH // 8]
                     network.learn(contexts[part], classes[part])
@@ -156,7 +155,7 @@ def fit_network(texts: DataFrame, frequent: np.ndarray, rounds: int = 2) -> Wind
     network = WindowNetwork()
     for turn in range(rounds):
         start = texts.sparkSession.sparkContext.broadcast(network.weights())
-        learned = total(texts.mapInArrow(_learn_partition(frequent, start, turn), "weights binary"), "weights", np.float64)
+        learned = total(texts.mapInArrow(_learn_partition(frequent, start, turn, rounds), "weights binary"), "weights", np.float64)
         if learned is None:
             break
         network = WindowNetwork(learned[:-1] / learned[-1])

@@ -1,14 +1,16 @@
 """Learned operators: held-out accuracy, gradients and odd rows."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm.boosting import fit_trees
 from scorewright.llm.language import ByteTagger, fit_tagger, predict_language
-from scorewright.llm.likelihood import score_likelihood
+from scorewright.llm.likelihood import WindowNetwork, _learn_partition, score_likelihood
 from scorewright.llm.quality import keep_good_texts, score_quality
 from scorewright.llm.queries import document_languages, document_quality
 
@@ -88,3 +90,13 @@ def test_likelihood_prefers_the_usual_word_order(make_docs):
     assert (found[102]["n_words"], found[102]["log_likelihood"]) == (0, 0.0)
     assert found[103]["n_words"] == 1 and found[103]["log_likelihood"] < 0
     assert score_likelihood(make_docs([])).count() == 0
+
+
+def test_every_word_is_learned_once(monkeypatch):
+    words = np.arange(1, 1001, dtype=np.uint64)
+    text = pa.RecordBatch.from_arrays([pa.array([" ".join(map(str, words))])], ["text"])
+    learned = []
+    monkeypatch.setattr(WindowNetwork, "learn", lambda self, contexts, classes: learned.extend(classes))
+    for turn in range(3):
+        list(_learn_partition(np.zeros(0, np.uint64), SimpleNamespace(value=None), turn, 3)(iter([text])))
+    assert len(learned) == len(words)
