@@ -2,8 +2,11 @@
 
 Every word is predicted from the two words on either side of it, and a document's
 score is the sum of those conditional log-probabilities (its masked
-pseudo-likelihood). Word classes are the most frequent words of the corpus and
-hashed groups of all others.
+pseudo-likelihood). The network predicts a word's class: one of the most frequent
+words of the corpus, or a hashed group of all others. A word of a group also counts
+with its probability within the group, its share of the group's occurrences in the
+whole corpus. The counts of all words stay a distributed table, which is joined to the
+words of the documents.
 
 The network is fitted on the whole corpus in `rounds` passes. In each pass every
 partition starts from the same weights, masks one word in `rounds`, other ones in
@@ -52,13 +55,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of a text column, most frequent first."""
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) for every word of a text column, as a hash and its number of occurrences."""
+    return texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, most frequent first."""
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     return np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
 
 
+def _class_totals(frequent):
+    """Per partition of word counts: the occurrences of every class."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(CLASSES)
+        for batch in batches:
+            words, n = (batch.column(c).to_numpy() for c in ("word", "n"))
+            totals += np.bincount(_classes(words.view(np.uint64), frequent), n, minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()], pa.binary())], ["totals"])
+
+    return add
+
+
 def _classes(words, frequent):
     """Class of every word: its rank if frequent, else a group by hash."""
     other = FREQUENT + (words % np.uint64(CLASSES - FREQUENT)).astype(np.int64)
@@ -78,6 +98,17 @@ def _contexts(classes, firsts):
     return np.stack([padded[at + k] for k in _AROUND], axis=1)
 
 
+def _distinct_words(words, begins):
+    """Text, hash and number of occurrences of every distinct word of each text."""
+    text_of = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    order = np.lexsort((words, text_of))
+    words = words[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (text_of[1:] != text_of[:-1])
+    at = np.flatnonzero(new)
+    return text_of[at], words[at], np.diff(np.append(at, len(words)))
+
+
 class WindowNetwork:
     """Probabilities of a word's class from the classes around it."""
 
@@ -166,23 +197,58 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """(id, n_words, log_likelihood, log_likelihood_per_word) for every row of `docs`."""
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     texts = rows.select("text")
-    frequent = frequent_words(texts)
+    counts = word_counts(texts).checkpoint()
+    frequent = frequent_words(counts)
+    totals = total(counts.mapInArrow(_class_totals(frequent), "totals binary"), "totals", np.float64)
+    totals = np.zeros(CLASSES) if totals is None else totals
     weights = fit_network(texts, frequent, rounds).weights()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for every text, and one for each of its words that belongs to a group."""
         network = WindowNetwork(weights)
+        in_group = np.log(np.maximum(totals, 1))
+        in_group[: len(frequent)] = 0
         for batch in batches:
-            for first, words, firsts in _words(batch.column(1)):
+            numbers = batch.column(0).to_numpy()
+            for first, words, firsts in _words(batch.column(2)):
                 classes = _classes(words, frequent)
-                each = network.log_probabilities(_contexts(classes, firsts), classes)
+                each = network.log_probabilities(_contexts(classes, firsts), classes) - in_group[classes]
                 sums = np.concatenate(([0], np.cumsum(each)))
                 n = np.diff(firsts)
                 value = np.where(n > 0, sums[firsts[1:]] - sums[firsts[:-1]], 0.0)
+                number = numbers[first : first + len(n)]
+                # A text's own row has no occurrences; its number in place of a word spreads these rows over the join.
+                none = pa.array(np.zeros(len(n), np.int32))
+                docs = batch.column(1).slice(first, len(n))
+                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(number), none, docs, pa.array(n), pa.array(value)], names)
+                grouped = classes >= FREQUENT
+                begins = np.concatenate(([0], np.cumsum(grouped)))[firsts]
+                text_of, own, times = _distinct_words(words[grouped], begins)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(n)), pa.array(n), pa.array(value), pa.array(value / np.maximum(n, 1))],
-                    ["id", "n_words", "log_likelihood", "log_likelihood_per_word"],
+                    [
+                        pa.array(number[text_of]),
+                        pa.array(own.view(np.int64)),
+                        pa.array(times.astype(np.int32)),
+                        pa.nulls(len(own), batch.schema.field(1).type),
+                        pa.nulls(len(own), pa.int64()),
+                        pa.nulls(len(own), pa.float64()),
+                    ],
+                    names,
                 )
 
+    names = ["text", "word", "times", "doc", "n_words", "value"]
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double, log_likelihood_per_word double")
-    return scored.withColumnRenamed("id", id_col)
+    numbered = rows.select(F.monotonically_increasing_id().alias("number"), F.struct("id").alias("doc"), "text")
+    parts = numbered.mapInArrow(score, f"text long, word long, times int, doc struct<id:{kind}>, n_words long, value double")
+    # Words that occur once add log 1 = 0.
+    parts = parts.join(counts.where("n > 1"), "word", "left")
+    added = F.coalesce("value", F.col("times") * F.log("n"), F.lit(0.0))
+    scored = parts.groupBy("text").agg(
+        F.sum(added).alias("log_likelihood"), F.max("n_words").alias("n_words"), F.first("doc", ignorenulls=True).alias("doc")
+    )
+    return scored.select(
+        F.col("doc.id").alias(id_col),
+        "n_words",
+        "log_likelihood",
+        (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("log_likelihood_per_word"),
+    )

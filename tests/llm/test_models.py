@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.boosting import fit_trees
 from scorewright.llm.language import ByteTagger, fit_tagger, predict_language
-from scorewright.llm.likelihood import WindowNetwork, _learn_partition, score_likelihood
+from scorewright.llm.likelihood import CLASSES, FREQUENT, WindowNetwork, _learn_partition, score_likelihood
 from scorewright.llm.quality import keep_good_texts, score_quality
 from scorewright.llm.queries import document_languages, document_quality
+from scorewright.llm.words import hash_spans
 
 ODD = [(1, None), (2, ""), (3, "123 --- !!"), (4, "word " * 50_000), (4, "word " * 50_000), (None, "text")]
 
@@ -92,6 +93,22 @@ def test_likelihood_prefers_the_usual_word_order(make_docs):
     assert score_likelihood(make_docs([])).count() == 0
 
 
+def test_rare_words_score_by_their_own_frequency(make_docs):
+    """Two words of one group, in the same place of made-up texts, differ by the logarithm of their counts."""
+    rows = [(k, " ".join(f"w{n}" for n in range(200) for _ in range(2))) for k in range(30)]
+    names = [f"rare{n}" for n in range(400)]
+    groups = {}
+    for name in names:
+        data = np.frombuffer(name.encode(), np.uint8)
+        (word,) = hash_spans(data, np.array([0]), np.array([len(data)]))
+        groups.setdefault(int(word) % (CLASSES - FREQUENT), []).append(name)
+    often, seldom = max(groups.values(), key=len)[:2]
+    rows += [(100, often), (101, seldom), (102, " ".join([often] * 7)), (103, seldom)]
+    found = {r["doc_id"]: r["log_likelihood"] for r in score_likelihood(make_docs(rows)).collect()}
+    assert found[101] == pytest.approx(found[103])
+    assert found[100] - found[101] == pytest.approx(np.log(8 / 2))
+
+
 def test_every_word_is_learned_once(monkeypatch):
     words = np.arange(1, 1001, dtype=np.uint64)
     text = pa.RecordBatch.from_arrays([pa.array([" ".join(map(str, words))])], ["text"])
