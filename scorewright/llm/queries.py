@@ -7,14 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.llm.alignment import TokenizerPair, align_tokens
 from scorewright.llm.byte_pairs import encode_texts, parse_ranks
 from scorewright.llm.decontamination import find_benchmark_items
 from scorewright.llm.exact_dedup import exact_duplicates
 from scorewright.llm.language import fit_tagger, predict_language
 from scorewright.llm.likelihood import score_likelihood
 from scorewright.llm.line_dedup import remove_repeated_lines
+from scorewright.llm.main_text import extract_main_text
 from scorewright.llm.near_dup import near_duplicates
 from scorewright.llm.quality import score_quality
+from scorewright.llm.resampling import resample
 from scorewright.llm.sharding import assign_shards
 from scorewright.llm.url_filter import judge_urls
 from scorewright.session import ensure_checkpoint_dir
@@ -130,3 +133,29 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.arrow_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """byte_bpe_50k.json and piece_bpe_32k.model in `folder`, by default the one that TOKENIZER_DIR names."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as content:
+            files.append(content.read())
+    return TokenizerPair(*files)
+
+
+def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    aligned = align_tokens(_read(spark, data_dir, "documents"), tokenizer_pair(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its number of characters."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -68,9 +68,12 @@ def text_chunks(column, limit=CHUNK_BYTES):
         first = last
 
 
-def word_spans(data, offsets):
-    """Start and end of every word, and per text the index of its first word (length n+1)."""
-    blank = _SPACE[data]
+def word_spans(data, offsets, separators=_SPACE):
+    """Start and end of every word, and per text the index of its first word (length n+1).
+
+    `separators` tells for each byte whether it parts words; white space by default.
+    """
+    blank = separators[data]
     edge = np.empty(len(data) + 1, dtype=bool)
     edge[0] = edge[-1] = True
     edge[1:-1] = blank[1:] | blank[:-1]
