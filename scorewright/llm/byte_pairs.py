@@ -265,18 +265,6 @@ class BytePairCoder:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2]])
 
 
-_CODERS: dict[int, BytePairCoder] = {}
-
-
-def _worker_coder(ranks: dict[bytes, int]) -> BytePairCoder:
-    """The coder that this Python worker keeps for a vocabulary."""
-    key = hash(frozenset(ranks.items()))
-    if key not in _CODERS:
-        _CODERS.clear()
-        _CODERS[key] = BytePairCoder(ranks)
-    return _CODERS[key]
-
-
 def _batches(column):
     """Slices (first, length) of about BATCH_BYTES of text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
@@ -295,7 +283,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _worker_coder(shared.value)
+        coder = BytePairCoder(shared.value)  # one for each task: a reused worker keeps nothing of it
         for batch in batches:
             for first, n in _batches(batch.column(1)):
                 texts = [t or "" for t in batch.column(1).slice(first, n).to_pylist()]
