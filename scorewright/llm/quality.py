@@ -4,8 +4,8 @@ Every whole text is reduced to a row of statistics (shares of character kinds,
 word lengths, repetition of words and lines). Boosted trees learn the label from
 those of the labelled documents and score all documents.
 
-At most `max_rows` labelled documents are used for fitting, those with the
-lowest hash of their id; statistics and scores cover every document.
+At most `max_rows` labels are used for fitting, those with the lowest hash of their
+id; scores cover every document.
 
 Defined results for odd input: a null text has the statistics of an empty one
 and gets a score like any other. Labels that are null or whose document is
@@ -107,39 +107,46 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.mapInArrow(_with_statistics, f"id {kind}, statistics array<float>")
 
 
+def _sample_labels(labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> DataFrame:
+    """(id, label) of all labels, or of about `max_rows` and never more, picked by the hash of the id."""
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna()
+    share = 0.95 * max_rows / max(known.count(), 1)
+    if share < 0.95:
+        known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    return known.limit(max_rows)
+
+
 def learn_quality(
-    statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", max_rows: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    max_rows: int = 20_000,
 ) -> TreeEnsemble:
-    """Trees fitted on rows (id, statistics) and the ids and 0/1 labels of `labels`."""
-    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna()
-    sample = (
-        statistics.join(known, "id")
-        .orderBy(F.xxhash64("id"), "id", "label", "statistics")
-        .limit(max_rows)
-        .toPandas()
-    )
+    """Trees fitted on the texts that `labels` marks with 0 or 1; only these texts get statistics here."""
+    picked = F.broadcast(_sample_labels(labels, id_col, label_col, max_rows))
+    marked = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(picked, "id")
+    marked = marked.select(F.struct("id", "label").alias("key"), "text").limit(max_rows)
+    sample = document_statistics(marked, "key", "text").orderBy("id.id", "id.label", "statistics").toPandas()
     x = np.stack(sample["statistics"]) if len(sample) else np.zeros((0, len(STATISTICS)), np.float32)
-    return fit_trees(x, sample["label"].to_numpy() > 0)
+    return fit_trees(x, np.array([key["label"] > 0 for key in sample["id"]], bool))
 
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
-) -> DataFrame:
-    """(id, score) for every document, learned from `labels`.
+def _scorer(model: TreeEnsemble):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.predict(text_statistics(texts)))
 
-    The statistics are written to the session's checkpoint folder once and
-    serve both fitting and scoring.
-    """
-    statistics = document_statistics(docs, id_col, text_col).checkpoint()
-    model = learn_quality(statistics, labels, id_col, label_col)
+    return score
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.predict(rows))], ["id", "score"])
 
-    kind = statistics.schema["id"].dataType.simpleString()
-    return statistics.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+def score_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> DataFrame:
+    """(id, score) for every document, learned from `labels`."""
+    score = _scorer(learn_quality(docs, labels, id_col, text_col, label_col))
+    return docs.select(docs[id_col].alias(id_col), score(docs[text_col]).alias("score"))
 
 
 def keep_good_texts(
@@ -151,10 +158,5 @@ def keep_good_texts(
     label_col: str = "quality",
 ) -> DataFrame:
     """The rows of `docs` whose text scores `threshold` or more, with all their columns."""
-    model = learn_quality(document_statistics(docs, id_col, text_col), labels, id_col, label_col)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.predict(text_statistics(texts)))
-
+    score = _scorer(learn_quality(docs, labels, id_col, text_col, label_col))
     return docs.where(score(docs[text_col]) >= threshold)
