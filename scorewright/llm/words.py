@@ -6,6 +6,8 @@ few megabytes, so memory does not depend on how many rows a batch holds; only
 a single text longer than a chunk makes a larger one.
 """
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,8 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15 | 1
+_PLACES = 64
+_PLACE_FACTORS = np.random.default_rng(20240503).integers(1, 2**63, _PLACES, dtype=np.uint64) | np.uint64(1)
 _GRAM_FACTORS = np.random.default_rng(20240502).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -30,23 +33,8 @@ def mix(x):
     return x ^ (x >> np.uint64(33))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n):
-        if len(self.up) < n:
-            n = max(n, CHUNK_BYTES + 1)
-            for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(n, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
-        return self.up, self.down
-
-
-_POWERS = _Powers()
+def _digest(part) -> int:
+    return int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little")
 
 
 def text_chunks(column, limit=CHUNK_BYTES):
@@ -86,20 +74,28 @@ def word_spans(data, offsets, separators=_SPACE):
 
 
 def hash_spans(data, starts, ends):
-    """64-bit hashes of the byte ranges [start, end)."""
-    up, down = _POWERS.upto(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """64-bit hashes of the byte ranges [start, end), which follow each other without overlap.
+
+    Every place in a range has a random factor of its own, so no family of strings
+    collides by its structure; ranges beyond the last factor get a cryptographic digest.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(data) - starts[0])
+    place -= np.repeat(starts - starts[0], np.diff(np.append(starts, len(data))))
+    total = np.zeros(len(place) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data[starts[0] :]] * _PLACE_FACTORS[place % _PLACES], out=total[1:])
+    length = ends - starts
+    hashes = mix(total[ends - starts[0]] - total[starts - starts[0]] + length.astype(np.uint64))
+    for n in np.flatnonzero(length > _PLACES).tolist():
+        hashes[n] = _digest(data[starts[n] : ends[n]])
+    return hashes
 
 
 def sequence_hashes(words, firsts):
     """One 64-bit hash per text over its word hashes in order."""
-    up, down = _POWERS.upto(len(words) + 1)
-    total = np.zeros(len(words) + 1, dtype=np.uint64)
-    np.cumsum(words * up[: len(words)], out=total[1:])
-    counts = np.diff(firsts).astype(np.uint64)
-    return mix((total[firsts[1:]] - total[firsts[:-1]]) * down[firsts[:-1]] + counts)
+    ends = firsts.tolist()
+    return np.fromiter((_digest(words[a:b]) for a, b in zip(ends, ends[1:])), np.uint64, len(ends) - 1)
 
 
 def lower_ascii(data):
