@@ -6,8 +6,9 @@ labels from the right (com, example, www), then the path's segments, so one walk
 finds every fitting rule; the longest one decides (host and path together, and
 at equal length the one with the longer host, then block).
 
-The rules are broadcast once per job; `MAX_RULES` bounds them, since each Python
-worker holds the trie.
+Up to `MAX_RULES` rules are broadcast as one trie, since each Python worker holds it.
+More rules than that stay in a table: every distinct URL is joined with the rules of
+its host and of the domains above it, and the same order picks the longest.
 
 Defined results for odd input: a null URL or one without `://` has an empty host
 and path and fits no rule. URLs that no rule fits get the default verdict.
@@ -83,12 +84,37 @@ def url_parts(url):
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def _judge_by_join(urls: DataFrame, rules: Sequence[tuple[str, str, str]], default: str) -> DataFrame:
+    """(host, path, judged) for distinct (host, path) rows, with the rules as a table."""
+    known = urls.sparkSession.createDataFrame(rules, "verdict string, rule_host string, rule_path string")
+    known = known.withColumn("rule_host", F.lower("rule_host"))
+    labels = F.split("host", "[.]", -1)
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    near = urls.select("host", "path", F.explode(domains).alias("rule_host")).join(known, "rule_host")
+    rank = F.struct(
+        (F.length("rule_host") + F.length("rule_path")).alias("length"),
+        F.length("rule_host").alias("host_length"),
+        (F.col("verdict") == "block").alias("blocks"),
+        F.concat("rule_host", "rule_path").alias("rule"),
+        "verdict",
+    )
+    best = near.where(F.startswith("path", "rule_path")).groupBy("host", "path").agg(F.max(rank).alias("best"))
+    none = F.struct(F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    found = F.when(F.col("best").isNotNull(), F.struct("best.rule", "best.verdict")).otherwise(none)
+    return urls.join(best, ["host", "path"], "left").select("host", "path", found.alias("judged"))
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
     """`pages` with host, path, rule and verdict; `rules` are (verdict, host, path)."""
+    host, path = url_parts(F.col("url"))
+    others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    parts = pages.select(F.struct(*[pages[c] for c in others]).alias("row"), pages[url_col].alias("url"))
+    parts = parts.select("row", host.alias("host"), path.alias("path"))
     if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules do not fit a worker")
+        judged = _judge_by_join(parts.select("host", "path").distinct(), rules, default)
+        return parts.join(judged, ["host", "path"]).select("row.*", "host", "path", "judged.rule", "judged.verdict")
     shared = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
 
     @F.pandas_udf("rule string, verdict string")
@@ -97,8 +123,5 @@ def judge_urls(
         found = [trie.match(h, p) or (None, default) for h, p in zip(hosts, paths)]
         return pd.DataFrame(found, columns=["rule", "verdict"], dtype=object)
 
-    host, path = url_parts(F.col("url"))
-    others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    parts = pages.select(F.struct(*[pages[c] for c in others]).alias("row"), pages[url_col].alias("url"))
-    judged = parts.select("row", host.alias("host"), path.alias("path")).withColumn("judged", judge("host", "path"))
+    judged = parts.withColumn("judged", judge("host", "path"))
     return judged.select("row.*", "host", "path", "judged.rule", "judged.verdict")
