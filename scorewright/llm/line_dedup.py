@@ -333,8 +333,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """`docs` with the repeated lines taken out of their texts.
 
-    `removed_col` names an extra column for the number of lines removed.
+    `removed_col` names an extra column for the number of lines removed; it replaces
+    a column of that name.
     """
+    kept_columns = [c for c in docs.columns if c != removed_col]
     repeats = repeated_lines(docs, id_col, text_col, percent).checkpoint()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _row_key(docs, id_col, text_col).alias("key"))
     # At most VERSION_SLOTS numbers tell which texts may hold repeated lines; only those are shuffled.
@@ -351,8 +353,8 @@ def remove_repeated_lines(
     )
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept)
     joined = joined.withColumn("text", F.col("row")[text_col])
-    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept_columns]
     if removed_col:
         columns.append(F.coalesce(F.size("lines"), F.lit(0)).alias(removed_col))
-    same = [F.col("row")[c].alias(c) for c in docs.columns] + ([F.lit(0).alias(removed_col)] if removed_col else [])
+    same = [F.col("row")[c].alias(c) for c in kept_columns] + ([F.lit(0).alias(removed_col)] if removed_col else [])
     return joined.select(*columns).union(untouched.select(*same))

@@ -121,3 +121,29 @@ def test_empty_tables(make_docs):
     none = make_docs([])
     for operator in (exact_duplicates, near_duplicates, keep_one_per_group, remove_repeated_lines):
         assert operator(none).count() == 0
+
+
+def test_texts_that_share_nothing(make_docs):
+    """Made-up texts without a common shingle."""
+    rows = [(1, "one two three four five"), (2, "six seven eight nine ten"), (3, "eleven twelve thirteen fourteen fifteen")]
+    assert sorted((r["doc_id"], r["component_id"]) for r in near_duplicates(make_docs(rows)).collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(r["doc_id"] for r in keep_one_per_group(make_docs(rows)).collect()) == [1, 2, 3]
+
+
+def test_words_built_to_collide_stay_apart(make_docs):
+    """Two made-up sequences whose difference vanishes under any polynomial hash modulo a power of two."""
+    signs = [bin(n).count("1") % 2 for n in range(2048)]
+    word, other = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    text, swapped = (" ".join(("left", "right")[s ^ flip] for s in signs) for flip in (0, 1))
+    rows = [(1, f"{word} b c d e"), (2, f"{other} b c d e"), (3, text), (4, swapped)]
+    found = near_duplicates(make_docs(rows)).collect()
+    assert len({r["text_class"] for r in found}) == 4
+    assert {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] < 3} == {1: 1, 2: 2}
+    kept = {r["doc_id"]: r["text"] for r in remove_repeated_lines(make_docs(rows)).collect()}
+    assert (kept[1], kept[2]) == (rows[0][1], rows[1][1])
+
+
+def test_the_removal_count_replaces_a_column_of_its_name(make_docs):
+    found = remove_repeated_lines(make_docs([(1, "a b\na b"), (2, "c")]), removed_col="size")
+    assert found.columns.count("size") == 1
+    assert sorted((r["doc_id"], r["size"]) for r in found.collect()) == [(1, 1), (2, 0)]

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
+from scorewright.llm import url_filter
 from scorewright.llm.byte_pairs import SPLIT_PATTERN, encode_texts
 from scorewright.llm.decontamination import common_subsequence, drop_contaminated, find_benchmark_items
 from scorewright.llm.queries import URL_RULES, byte_vocabulary
@@ -79,7 +80,10 @@ def test_common_subsequence():
     assert common_subsequence("abc", "") == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most_rules", [url_filter.MAX_RULES, 2])
+def test_url_rules(spark, monkeypatch, most_rules):
+    """With few and with more rules than a worker holds."""
+    monkeypatch.setattr(url_filter, "MAX_RULES", most_rules)
     urls = {
         "http://a.com/x": ("com/", "allow"),
         "http://a.com": (None, "allow"),
@@ -93,7 +97,7 @@ def test_url_rules(spark):
     }
     pages = spark.createDataFrame([(u, "h", "r") for u in urls], "url string, host string, row string")
     found = judge_urls(pages, URL_RULES).collect()
-    assert {r["url"]: (r["rule"], r["verdict"]) for r in found} == urls
+    assert {r["url"]: (r["rule"], r["verdict"]) for r in found} == urls and len(found) == len(urls)
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
