@@ -99,3 +99,11 @@ def clean_text(c) -> Column:
     """Stripped text, or null when it is empty or a missing-value token."""
     s = strip_ws(c)
     return F.when(~is_blank_or_missing(s), s)
+
+
+def person_key(c) -> Column:
+    """A name for matching people: lower case, white space collapsed, "Last, First" read as "First Last"."""
+    name = F.lower(collapse_ws(c))
+    comma = F.instr(name, ",")
+    first, last = F.substr(name, comma + F.lit(1)), F.substring_index(name, ",", 1)
+    return F.when(comma > 0, strip_ws(F.concat_ws(" ", strip_ws(first), strip_ws(last)))).otherwise(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.scores import blend, half_even, parse_recorded, time_then_seq_key
 from scorewright.functions.text import clean_text, strip_ws
 from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
+from scorewright.operators.running import add_earlier
 
 SKILLS = {"communication": "Communication", "technical": "Technical", "reliability": "Reliability"}
 SKILL_COLS = list(SKILLS)
@@ -98,6 +99,11 @@ def rater_blends(blocks: DataFrame, w_last: float = 0.7, w_prev: float = 0.3) ->
     )
 
 
+def share_action(above: Column, below: Column) -> Column:
+    """Bonus when all raters are above, Attention when half of them or more are below; both in per cent."""
+    return F.when(above == 100, F.lit("Bonus")).when(below >= 50, F.lit("Attention")).otherwise(F.lit("Normal"))
+
+
 def grade_members(blends: DataFrame, high: float = 8.0, low: float = 5.0, places: int = 2) -> DataFrame:
     """Per (team, member): mean of rater blends, threshold shares and action.
 
@@ -110,18 +116,50 @@ def grade_members(blends: DataFrame, high: float = 8.0, low: float = 5.0, places
         (F.lit(100.0) * F.count_if(w9 >= high) / F.count(F.lit(1))).alias("above"),
         (F.lit(100.0) * F.count_if(w9 < low) / F.count(F.lit(1))).alias("below"),
     )
-    action = (
-        F.when(F.col("above") == 100, F.lit("Bonus"))
-        .when(F.col("below") >= 50, F.lit("Attention"))
-        .otherwise(F.lit("Normal"))
-    )
     return g.select(
         "team",
         F.col("subject").alias("student"),
         half_even("avg", places).alias("Avg_Score"),
         half_even("above", places).alias("Pct_Above_Threshold"),
         half_even("below", places).alias("Pct_Below_Threshold"),
-        action.alias("Action"),
+        share_action(F.col("above"), F.col("below")).alias("Action"),
+    )
+
+
+def grade_history(blocks: DataFrame, high: float = 8.0, low: float = 5.0) -> DataFrame:
+    """For every kept block, the member's grade and action once its submission had arrived.
+
+    A block changes one rater's blend; the grade is the mean of the raters' blends so far.
+    Earlier blends follow from running counts, sums and the latest value in time order, so
+    a late submission takes its place among the earlier ones.
+    """
+    rows = blocks.select("submission_seq", "team", "subject", "rater", "value", F.struct(recency_key().alias("key"), "value").alias("timed"))
+    rows = add_earlier(rows, ["team", "subject", "rater"], {"n": F.lit(1), "total": F.col("value")}, {"last": F.col("timed")})
+    last = F.greatest("last", "timed")["value"]
+    rows = rows.withColumns({
+        "before": F.when(F.col("n") > 0, blend(F.col("n"), F.col("total"), F.col("last.value"))),
+        "after": blend(F.col("n") + 1, F.col("total") + F.col("value"), last),
+    })
+    flag = lambda test: F.coalesce(test.cast("int"), F.lit(0))
+    changes = {
+        "total": F.col("after") - F.coalesce("before", F.lit(0.0)),
+        "raters": F.col("before").isNull().cast("int"),
+        "above": flag(F.round("after", 9) >= high) - flag(F.round("before", 9) >= high),
+        "below": flag(F.round("after", 9) < low) - flag(F.round("before", 9) < low),
+    }
+    rows = rows.select("submission_seq", "team", "subject", "rater", *[c.alias(f"new_{name}") for name, c in changes.items()])
+    rows = add_earlier(rows, ["team", "subject"], {name: F.col(f"new_{name}") for name in changes})
+    now = {name: F.col(name) + F.col(f"new_{name}") for name in changes}
+    action = lambda raters, above, below: share_action(100.0 * above / raters, 100.0 * below / raters)
+    earlier = action(F.col("raters"), F.col("above"), F.col("below"))
+    return rows.select(
+        "team",
+        F.col("subject").alias("student"),
+        "submission_seq",
+        "rater",
+        (now["total"] / now["raters"]).alias("Avg_Score"),
+        action(now["raters"], now["above"], now["below"]).alias("Action"),
+        F.when(F.col("raters") > 0, earlier).alias("previous_action"),
     )
 
 
