@@ -127,8 +127,8 @@ def learn_quality(
     """Trees fitted on the texts that `labels` marks with 0 or 1; only these texts get statistics here."""
     picked = F.broadcast(_sample_labels(labels, id_col, label_col, max_rows))
     marked = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(picked, "id")
-    marked = marked.select(F.struct("id", "label").alias("key"), "text").limit(max_rows)
-    sample = document_statistics(marked, "key", "text").orderBy("id.id", "id.label", "statistics").toPandas()
+    marked = marked.select(F.struct("id", "label").alias("key"), "text")
+    sample = document_statistics(marked, "key").limit(max_rows).orderBy("id.id", "id.label", "statistics").toPandas()
     x = np.stack(sample["statistics"]) if len(sample) else np.zeros((0, len(STATISTICS)), np.float32)
     return fit_trees(x, np.array([key["label"] > 0 for key in sample["id"]], bool))
 
