@@ -67,6 +67,12 @@ def _finish(rows: DataFrame) -> DataFrame:
     )
 
 
+def _each(rows: DataFrame, t: DataFrame, part: str, size: int) -> DataFrame:
+    """Every row with each of the part's `size` templates, joined by the template's rank."""
+    ranks = F.array(*map(F.lit, range(1, size + 1))).cast("array<int>")
+    return rows.withColumn("rank", F.explode(ranks)).join(t.where(F.col("part") == part).drop("part"), "rank")
+
+
 def _part_sizes(t: DataFrame) -> dict:
     """Number of templates per part (a handful of small integers)."""
     return {r["part"]: r["n"] for r in t.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -81,7 +87,7 @@ def peer_catalog(members: DataFrame, templates: DataFrame) -> DataFrame:
     lead, k = sizes.get("lead", 0), sizes.get("member", 0)
     numbered = number_rows(members.select("name", "team", "first_seq"), [], ["team", "first_seq", "name"], "i")
     n_members = numbered.count()
-    member_rows = numbered.withColumn("part", F.lit("member")).join(t, "part").select(
+    member_rows = _each(numbered, t, "member", k).select(
         (F.lit(lead) + (F.col("i") - 1) * k + F.col("rank")).alias("qid"),
         "block", "team", F.col("name").alias("member"), "kind", "tag", "prompt", "required", "scope", "validation",
     )
@@ -116,13 +122,15 @@ def team_catalog(survey: str, teams: DataFrame, members: DataFrame, templates: D
         F.coalesce(F.col("m"), F.lit(0)).alias("m"),
     )
     cols = ["block", "kind", "tag", "prompt", "required", "scope", "validation"]
-    both = F.explode(F.array(F.lit("before"), F.lit("after")))
-    team_rows = team_base.withColumn("part", both).join(t, "part").select(
-        F.when(F.col("part") == "before", F.col("base") + F.col("rank"))
-        .otherwise(F.col("base") + before + F.col("m") * k + F.col("rank")).alias("qid"),
-        "team", F.lit(None).cast("string").alias("member"), *cols,
+    start = {"before": F.col("base"), "after": F.col("base") + before + F.col("m") * k}
+    first_rows, last_rows = (
+        _each(team_base, t, part, sizes.get(part, 0)).select(
+            (start[part] + F.col("rank")).alias("qid"), "team", F.lit(None).cast("string").alias("member"), *cols
+        )
+        for part in start
     )
-    member_rows = mg.join(ti, "team", "inner").withColumn("part", F.lit("member")).join(t, "part").select(
+    team_rows = first_rows.unionByName(last_rows)
+    member_rows = _each(mg.join(ti, "team", "inner"), t, "member", k).select(
         (F.lit(lead) + (F.col("i") - 1) * per_team + before + (F.col("g") - 1) * k + F.col("rank")).alias("qid"),
         "team", F.col("name").alias("member"), *cols,
     )
@@ -222,13 +230,13 @@ def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFra
     )
     once = questions.where(F.col("team").isNull())
     per_team = questions.where(F.col("team").isNotNull())
-    # Every submission is asked every 'once' question: an equi-join on the
-    # survey with the few once-rows of the catalog.
-    asked = recs.withColumn("_survey", F.lit(survey)).join(
-        once.withColumn("_survey", F.lit(survey)), "_survey"
-    ).drop("_survey")
+    # The survey's definition has a few 'once' questions, asked of every submission: an array, not a join.
+    kinds = once.drop("team").schema
+    rows = [F.struct(*[F.lit(q[f.name]).cast(f.dataType).alias(f.name) for f in kinds.fields]) for q in once.collect()]
+    every = F.array(*rows) if rows else F.array().cast(f"array<{kinds.simpleString()}>")
+    asked = recs.withColumn("_question", F.explode(every)).select(*recs.columns, "_question.*")
     asked_team = recs.join(per_team, recs["_team"] == per_team["team"], "inner").drop("team")
-    asked = asked.drop("team").unionByName(asked_team)
+    asked = asked.unionByName(asked_team)
 
     answers = cells.select(
         "submission_seq", normalized_column().alias("column"), clean_text("cell").alias("answer")

@@ -271,3 +271,13 @@ def test_validate_responses_brute_force(spark, folder):
                     want.add((rec["submission_seq"], survey, q["qid"], q["tag"], rule, a))
     got = {tuple(r) for r in roster_plans.validate_responses(spark, folder).collect()}
     assert got == want
+
+
+def test_validation_compares_no_rows_without_a_common_key(spark, sf_tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = roster_plans.validate_responses(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
