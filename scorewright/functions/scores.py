@@ -67,6 +67,11 @@ def normalized_blend(n: Column, total: Column, last: Column, w_last: float = 0.7
     return blend(n, total, last, w_last / s, w_prev / s)
 
 
+def blend_or_mean(n: Column, total: Column, last: Column, w_last=0.7, w_prev=0.3) -> Column:
+    """Recency blend from (count, sum, last value); equal weights give the plain mean. Weights may be columns."""
+    return F.when(F.lit(w_last) == F.lit(w_prev), total / n).otherwise(blend(n, total, last, w_last, w_prev))
+
+
 # Order-preserving keys for "latest" picks. max_by over a decimal key runs as
 # a hash aggregate (a struct key forces a sort-based aggregate). Times are
 # microseconds since 1970 shifted by 3e17 (covers years 0001-9999); a missing

@@ -11,7 +11,7 @@ rubric `{member}_Communication_1`, `_Technical_1`, `_Reliability_1` and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.scores import blend, parse_recorded, time_then_seq_key
+from scorewright.functions.scores import blend, blend_or_mean, parse_recorded, time_then_seq_key
 from scorewright.functions.text import clean_text
 from scorewright.operators.cells import any_not_null, pivot_blocks, present_mean
 
@@ -168,7 +168,7 @@ def member_rubric(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, o
     agg = _ordered_blend_parts(long, ["team", "subject", "skill"], ["score"], order)
     return agg.select(
         "team", "subject", "skill", F.col("_n_score").alias("n"),
-        blend(F.col("_n_score"), F.col("_s_score"), F.col("_l_score"), w_last, w_prev).alias("blended"),
+        blend_or_mean(F.col("_n_score"), F.col("_s_score"), F.col("_l_score"), w_last, w_prev).alias("blended"),
     )
 
 
@@ -176,15 +176,21 @@ def member_blends(joined: DataFrame, w_last: float = 0.7, w_prev: float = 0.3, o
     """Per (team, subject), every member of the joined blocks (feedback-only
     ones too): for each skill the blend of its non-null scores in
     rater-then-time order, null when it has none. No join."""
-    g = _ordered_blend_parts(joined, ["team", "subject"], SKILL_COLS, order)
+    g = skill_parts(joined, order)
     blends = [
-        F.when(F.col(f"_n_{c}") > 0, blend(F.col(f"_n_{c}"), F.col(f"_s_{c}"), F.col(f"_l_{c}"), w_last, w_prev))
+        F.when(F.col(f"_n_{c}") > 0, blend_or_mean(F.col(f"_n_{c}"), F.col(f"_s_{c}"), F.col(f"_l_{c}"), w_last, w_prev))
         .alias(c)
         for c in SKILL_COLS
     ]
     return g.select("team", "subject", *blends)
 
 
+def skill_parts(joined: DataFrame, order: str = "rater") -> DataFrame:
+    """Per (team, subject), what the blends of each skill follow from: `_n_`, `_s_` and `_l_` columns
+    with the number, the sum and the last of its scores."""
+    return _ordered_blend_parts(joined, ["team", "subject"], SKILL_COLS, order)
+
+
 def _ordered_blend_parts(df: DataFrame, keys: list[str], cols: list[str], order: str) -> DataFrame:
     """Per `keys`, for each column c: `_n_c` (non-null count), `_s_c` (sum)
     and `_l_c` (the last non-null value in the blend order).

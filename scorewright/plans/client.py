@@ -105,14 +105,22 @@ def team_report(blocks: DataFrame, high: float = 8.0, low: float = 5.0, mode: st
     )
 
 
+def client_team_report_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client team report with rater scores and dimensions blended towards the latest evaluation."""
+    return client_team_report(spark, data_dir, mode="weighted")
+
+
+def scores_by_rater(blocks: DataFrame, overall: DataFrame) -> DataFrame:
+    """Member client scores joined to every kept team block of the submission."""
+    return overall.join(blocks.select("submission_seq", "team", "rater", "recorded_at"), "submission_seq", "inner")
+
+
 def member_scores(blocks: DataFrame, overall: DataFrame, mode: str = "mean",
                   w_last: float = 0.7, w_prev: float = 0.3) -> DataFrame:
     """Member client scores joined to every kept team block of the submission,
     then per (team, member, rater) the mean (or, in 'weighted' mode, the
     normalized recency blend) and the mean over raters."""
-    joined = overall.join(
-        blocks.select("submission_seq", "team", "rater", "recorded_at"), "submission_seq", "inner"
-    )
+    joined = scores_by_rater(blocks, overall)
     if mode == "mean":
         per_rater = joined.groupBy("team", "subject", "rater").agg(F.avg("score").alias("m"))
     else:

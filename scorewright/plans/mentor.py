@@ -96,6 +96,15 @@ def mentor_team_report(spark: SparkSession, data_dir: str, high: float = 8.0, lo
     )
 
 
+def mentor_team_report_latest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentor team report with each rater's newest block weighted 0.7, beside the score that weights the oldest so."""
+    report = mentor_team_report(spark, data_dir, anchor="latest")
+    oldest = mentor.team_summary(_team_blocks(spark, data_dir)).select("team", F.col("team_score").alias("Oldest_Weighted_Score"))
+    columns = report.columns
+    columns.insert(columns.index("Avg_Score") + 1, "Oldest_Weighted_Score")
+    return report.join(oldest, "team", "left").select(*columns)
+
+
 def _members_joined(spark: SparkSession, data_dir: str):
     cells, subs = _inputs(spark, data_dir)
     teams = mentor.team_ratings(cells, subs)
