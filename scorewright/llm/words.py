@@ -18,9 +18,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACES = 64
-_PLACE_FACTORS = np.random.default_rng(20240503).integers(1, 2**63, _PLACES, dtype=np.uint64) | np.uint64(1)
+# A random number for every byte at every place.
+_BYTE_AT_PLACE = np.random.default_rng(20240501).integers(0, 2**64, _PLACES << 8, dtype=np.uint64)
 _GRAM_FACTORS = np.random.default_rng(20240502).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -76,15 +76,17 @@ def word_spans(data, offsets, separators=_SPACE):
 def hash_spans(data, starts, ends):
     """64-bit hashes of the byte ranges [start, end), which follow each other without overlap.
 
-    Every place in a range has a random factor of its own, so no family of strings
-    collides by its structure; ranges beyond the last factor get a cryptographic digest.
+    Every byte counts with a random number of its place, so no family of strings
+    collides by its structure; ranges beyond the last place get a cryptographic digest.
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    place = np.arange(len(data) - starts[0])
-    place -= np.repeat(starts - starts[0], np.diff(np.append(starts, len(data))))
+    # Places are only needed modulo _PLACES, so they are counted in single bytes.
+    place = np.resize(np.arange(256, dtype=np.uint8), len(data) - starts[0])
+    place -= np.repeat((starts - starts[0]).astype(np.uint8), np.diff(np.append(starts, len(data))))
+    place &= np.uint8(_PLACES - 1)
     total = np.zeros(len(place) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data[starts[0] :]] * _PLACE_FACTORS[place % _PLACES], out=total[1:])
+    np.cumsum(_BYTE_AT_PLACE[place.astype(np.uint16) << 8 | data[starts[0] :]], out=total[1:])
     length = ends - starts
     hashes = mix(total[ends - starts[0]] - total[starts - starts[0]] + length.astype(np.uint64))
     for n in np.flatnonzero(length > _PLACES).tolist():
