@@ -131,11 +131,11 @@ def member_scores(blocks: DataFrame, overall: DataFrame, mode: str = "mean",
 
 
 def client_member_report(spark: SparkSession, data_dir: str, high: float = 8.0, low: float = 5.0,
-                         bonus_percent: float = 5.0, mode: str = "mean") -> DataFrame:
+                         bonus_percent: float = 5.0, mode: str = "mean", arrived_before: str | None = None) -> DataFrame:
     """Per team and member: client average, action and final score scaled by
     the team's unrounded client score; doubles rounded to 3 places."""
     cells = read_cells(spark, data_dir, "client")
-    subs = read_submissions(spark, data_dir, "client")
+    subs = read_submissions(spark, data_dir, "client", arrived_before)
     blocks = client.team_ratings(cells, subs, feedback=False)
     return member_report(blocks, client.member_overall(cells), high, low, bonus_percent, mode)
 

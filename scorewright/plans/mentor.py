@@ -13,8 +13,8 @@ from scorewright.plans import sqltext as q
 from scorewright.sources.tables import read_cells, read_submissions, read_table
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    return read_cells(spark, data_dir, "mentor"), read_submissions(spark, data_dir, "mentor")
+def _inputs(spark: SparkSession, data_dir: str, arrived_before: str | None = None):
+    return read_cells(spark, data_dir, "mentor"), read_submissions(spark, data_dir, "mentor", arrived_before)
 
 
 def _team_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def mentor_team_report_latest_anchor(spark: SparkSession, data_dir: str) -> Data
     return report.join(oldest, "team", "left").select(*columns)
 
 
-def _members_joined(spark: SparkSession, data_dir: str):
-    cells, subs = _inputs(spark, data_dir)
+def _members_joined(spark: SparkSession, data_dir: str, arrived_before: str | None = None):
+    cells, subs = _inputs(spark, data_dir, arrived_before)
     teams = mentor.team_ratings(cells, subs)
     members = mentor.member_ratings(cells)
     return teams, mentor.members_in_teams(members, teams)
@@ -119,13 +119,13 @@ def mentor_member_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mentor_member_report(spark: SparkSession, data_dir: str, low: float = 7.0, bonus_percent: float = 5.0,
-                         order: str = "rater") -> DataFrame:
+                         order: str = "rater", arrived_before: str | None = None) -> DataFrame:
     """Per team and member: rubric blends, their average, action and final
     score scaled by the team's dimension average; 3 places, halves to even.
 
     A member's scores are blended in rater-name-then-time order;
     `order='time'` blends them in recorded-time order instead."""
-    teams, joined = _members_joined(spark, data_dir)
+    teams, joined = _members_joined(spark, data_dir, arrived_before)
     skills = [f"Student_{f}_Weighted" for f in mentor.SKILLS.values()]
     r = mentor.member_blends(joined, order=order).select(
         "team", "subject", *[F.col(c).alias(n) for c, n in zip(mentor.SKILL_COLS, skills)]

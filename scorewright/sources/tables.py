@@ -7,6 +7,7 @@ read as all-null).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     LongType,
@@ -147,5 +148,7 @@ def read_cells(spark: SparkSession, base: str, export: str | None = None) -> Dat
     return cells
 
 
-def read_submissions(spark: SparkSession, base: str, export: str) -> DataFrame:
-    return read_table(spark, base, SUBMISSION_TABLES[export])
+def read_submissions(spark: SparkSession, base: str, export: str, arrived_before: str | None = None) -> DataFrame:
+    """The records of one survey, optionally only those that had arrived before a time."""
+    subs = read_table(spark, base, SUBMISSION_TABLES[export])
+    return subs if arrived_before is None else subs.where(subs.arrived_at < F.lit(arrived_before).cast("timestamp_ntz"))
