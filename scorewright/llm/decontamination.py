@@ -3,17 +3,21 @@
 Benchmark items and documents are compared as passages of `PASSAGE` words:
 
 1. Word weights are inverse document frequencies over the whole corpus.
-2. Every document is cut into overlapping passages, and those whose weighted words
-   have a cosine of `cosine` or more with a benchmark passage are candidates.
-3. No pair of passages that reaches the cosine is missed: a benchmark passage is
-   looked up by its heavier words, and what its lightest ones, `LIGHT` of the cosine
-   at most, could add is allowed for before the cosine is worked out.
+2. A randomised singular value decomposition of the weighted benchmark passages gives
+   a latent space. Tasks multiply their passages with the basis, and the products are
+   added up. The rank follows the number of passages (`RANK` of it), so that a larger
+   benchmark is told apart as well as a small one.
+3. Every document is cut into overlapping passages, and those whose latent vector has a
+   cosine of `cosine` or more with a benchmark passage are candidates. A word adds the
+   same to a cosine wherever it stands, so these amounts are worked out once per word
+   and benchmark passage, and a document's passage only adds up those of its words.
 4. A candidate is verified in the document's words around the passage. The item is
    found if the longest common subsequence covers `verbatim` of its words, or
    `paraphrase` of them when its answer, the last `ANSWER` words, is covered as well.
 
-Benchmark items are searched in blocks of `BLOCK_ITEMS`, which bounds what is
-broadcast; every block is held against all documents.
+Benchmark items are searched in blocks of `BLOCK_ITEMS`, and their passages have a latent
+space for every `SPACE_PASSAGES` of them, which bounds what is broadcast; every block is
+held against all documents.
 
 Defined results for odd input: null texts and texts without words match nothing.
 Words are runs of letters, digits and non-ASCII characters in lower case, so
@@ -40,8 +44,9 @@ STRIDE = 8
 BLOCK_ITEMS = 2_000
 LEAST_WORDS = 8
 ANSWER = 5
-LIGHT = 0.5
-_PASSAGES_AT_ONCE = 4096
+SPACE_PASSAGES = 1_024
+RANK = 0.75
+_PASSAGES_AT_ONCE = 128
 
 _PLAIN = np.full(256, 32, dtype=np.uint8)
 _PLAIN[48:58] = np.arange(48, 58)
@@ -121,31 +126,90 @@ def common_subsequence(a, b) -> int:
     return len(a) - row.bit_count()
 
 
+def _weighted(passages, weight):
+    """Matrix of passages (lists of word numbers) and words, with rows of length 1."""
+    row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
+    terms = np.concatenate(passages)
+    matrix = np.zeros((len(passages), len(weight)), np.float32)
+    np.add.at(matrix, (row, terms), weight[terms])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _passage_products(weight, basis):
+    """Per partition: A'(A B) for its weighted passages A and the basis B."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(basis)
+        for batch in batches:
+            for first in range(0, len(batch), _PASSAGES_AT_ONCE):
+                matrix = _weighted(batch.column(0).slice(first, _PASSAGES_AT_ONCE).to_pylist(), weight)
+                product += matrix.T @ (matrix @ basis)
+        yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["product"])
+
+    return multiply
+
+
+def latent_space(passages: DataFrame, weight, rank: int, rounds: int = 3, seed: int = 5) -> np.ndarray:
+    """Orthonormal basis (words, rank) of the leading right singular vectors of the weighted passages.
+
+    `passages` has one column, the list of a passage's word numbers.
+    """
+    basis = np.random.default_rng(seed).normal(size=(len(weight), min(rank, len(weight)))).astype(np.float32)
+    for _ in range(rounds):
+        basis, _ = np.linalg.qr(basis)
+        products = passages.mapInArrow(_passage_products(weight, basis), "product binary")
+        basis = total(products, "product", np.float32).reshape(basis.shape)
+    left, size, _ = np.linalg.svd(basis, full_matrices=False)
+    return left[:, size > size[0] * 1e-6]
+
+
+class _Space:
+    """What each word adds to the latent cosine with each of some benchmark passages."""
+
+    def __init__(self, session, first, passages, weight):
+        self.first = first
+        terms, local = np.unique(np.concatenate(passages), return_inverse=True)
+        local = np.split(local, np.cumsum([len(p) for p in passages])[:-1])
+        own = weight[terms].astype(np.float32)
+        table = pa.table({"terms": pa.array(local, pa.list_(pa.int64()))})
+        space = latent_space(session.createDataFrame(table), own, int(np.ceil(RANK * len(passages))))
+        vectors = _weighted(local, own) @ space
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+        # Row 0 stands for all words that these passages lack.
+        self.row = np.zeros(len(weight), np.int32)
+        self.row[terms] = np.arange(1, len(terms) + 1)
+        self.added = np.concatenate((np.zeros((1, len(passages)), np.float32), own[:, None] * (space @ vectors.T)))
+        self.most = self.added.max(axis=1).clip(min=0).astype(np.float64)
+
+    def similar(self, terms, begin, end, least):
+        """(document passage, benchmark passage) of all pairs whose latent product reaches `least`."""
+        rows = self.row[terms]
+        most = np.concatenate(([0], np.cumsum(self.most[rows])))
+        able = np.flatnonzero(most[end] - most[begin] >= least * (1 - 1e-6))
+        known = np.flatnonzero(rows)
+        first, last = np.searchsorted(known, begin[able]), np.searchsorted(known, end[able])
+        rows = rows[known]
+        for at in range(0, len(able), _PASSAGES_AT_ONCE):
+            part = slice(at, at + _PASSAGES_AT_ONCE)
+            size = last[part] - first[part]
+            sums = np.add.reduceat(self.added[rows[_ranges(first[part], size)]], np.cumsum(size) - size, axis=0)
+            found, passage = np.nonzero(sums >= least[able[part], None])
+            yield able[part][found], self.first + passage
+
+
 class _Items:
-    """Benchmark items with the weighted words of their passages."""
+    """Benchmark items with the latent spaces of their passages."""
 
-    def __init__(self, items, vocabulary, weight, cosine):
+    def __init__(self, session, items, vocabulary, weight, cosine):
         self.vocabulary, self.square, self.cosine = vocabulary, weight**2, cosine
         self.words = [list(map(int, w)) for _, w in items]
         firsts = np.concatenate(([0], np.cumsum([len(w) for _, w in items])))
         begin, end, self.item = (part[np.diff(firsts)[_cut(firsts)[2]] >= LEAST_WORDS] for part in _cut(firsts))
         self.place = begin - firsts[self.item]
-        terms = _known(np.concatenate([w for _, w in items]), vocabulary)[_ranges(begin, end - begin)]
-        # A word's share is what one occurrence in a document adds to the product with the passage of length 1.
-        self.pairs, times = np.unique(np.repeat(np.arange(len(begin)), end - begin) * len(weight) + terms, return_counts=True)
-        passage, terms = np.divmod(self.pairs, len(weight))
-        length = np.sqrt(np.bincount(passage, times**2 * self.square[terms]))
-        self.share = times * self.square[terms] / length[passage]
-        part = times**2 * self.square[terms] / length[passage] ** 2
-        order = np.lexsort((part, passage))
-        sums = np.cumsum(part[order])
-        sums -= np.concatenate(([0], sums))[np.searchsorted(passage, passage)]
-        light = sums <= (LIGHT * cosine) ** 2
-        self.rest = np.sqrt(np.bincount(passage[order], part[order] * light, minlength=len(begin)))
-        heavy = order[~light]
-        heavy = heavy[np.argsort(terms[heavy], kind="stable")]
-        self.lists = np.searchsorted(terms[heavy], np.arange(len(weight) + 1))
-        self.listed, self.listed_share = passage[heavy], self.share[heavy]
+        terms = _known(np.concatenate([w for _, w in items]), vocabulary)
+        passages = [terms[a:b] for a, b in zip(begin, end)]
+        parts = range(0, len(passages), SPACE_PASSAGES)
+        self.spaces = [_Space(session, at, passages[at : at + SPACE_PASSAGES], weight) for at in parts]
 
         self.short: dict[int, dict[int, list[int]]] = {}
         for number, (_, own) in enumerate(items):
@@ -165,36 +229,10 @@ class _Items:
         """(text, item, first word of the document's passage, place in the item) of similar passages."""
         terms = _known(words, self.vocabulary)
         begin, end, text_of = _cut(firsts)
-        length = _lengths(words, self.square[terms], begin, end)
-        listed = np.flatnonzero(self.lists[terms + 1] > self.lists[terms])
-        first, last = np.searchsorted(listed, begin), np.searchsorted(listed, end)
-        for at in range(0, len(begin), _PASSAGES_AT_ONCE):
-            part = slice(at, at + _PASSAGES_AT_ONCE)
-            size = last[part] - first[part]
-            met = terms[listed[_ranges(first[part], size)]]
-            lists = self.lists[met + 1] - self.lists[met]
-            entry = _ranges(self.lists[met], lists)
-            own = np.repeat(np.repeat(np.arange(at, at + len(size)), size), lists)
-            pair = own * len(self.item) + self.listed[entry]
-            order = np.argsort(pair)
-            pair = pair[order]
-            starts = np.flatnonzero(np.diff(pair, prepend=-1))
-            if not len(starts):
-                continue
-            product = np.add.reduceat(self.listed_share[entry[order]], starts)
-            own, passage = np.divmod(pair[starts], len(self.item))
-            able = product >= (self.cosine - self.rest[passage]) * length[own] * (1 - 1e-9)
-            own, passage = own[able], passage[able]
-            found = self._products(terms, begin[own], end[own], passage) >= self.cosine * length[own]
-            own, passage = own[found], passage[found]
-            yield from zip(text_of[own], self.item[passage], begin[own], self.place[passage])
-
-    def _products(self, terms, begin, end, passage):
-        """Products of ranges of `terms` with one benchmark passage each."""
-        row = np.repeat(np.arange(len(begin)), end - begin)
-        pair = passage[row] * len(self.square) + terms[_ranges(begin, end - begin)]
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.bincount(row, self.share[at] * (self.pairs[at] == pair), minlength=len(begin))
+        least = self.cosine * _lengths(words, self.square[terms], begin, end)
+        for space in self.spaces:
+            for own, passage in space.similar(terms, begin, end, least):
+                yield from zip(text_of[own], self.item[passage], begin[own], self.place[passage])
 
 
 def _search(items, verbatim, paraphrase, numbers):
@@ -264,7 +302,7 @@ def find_benchmark_items(
             break
         weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
         weight[-1] = np.median(weight[:-1])
-        shared = context.broadcast(_Items(list(zip(table["item"], words)), vocabulary, weight, cosine))
+        shared = context.broadcast(_Items(docs.sparkSession, list(zip(table["item"], words)), vocabulary, weight, cosine))
         numbers = table["item"].combine_chunks()
         found.append(rows.mapInArrow(_search(shared, verbatim, paraphrase, numbers), schema))
     return reduce(DataFrame.union, found).withColumnsRenamed({"id": id_col, "item": item_col})

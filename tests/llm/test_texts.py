@@ -3,13 +3,14 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
 import corpus_pipeline
 from scorewright.llm import url_filter
 from scorewright.llm.byte_pairs import SPLIT_PATTERN, encode_texts
-from scorewright.llm.decontamination import common_subsequence, drop_contaminated, find_benchmark_items
+from scorewright.llm.decontamination import common_subsequence, drop_contaminated, find_benchmark_items, latent_space
 from scorewright.llm.queries import URL_RULES, byte_vocabulary
 from scorewright.llm.sharding import assign_shards, claim_slots
 from scorewright.llm.url_filter import judge_urls
@@ -75,6 +76,18 @@ def test_short_items_are_found_as_one_sequence(spark, make_docs):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (5, 2)]
 
 
+def test_latent_space_holds_the_leading_singular_vectors(spark):
+    rng = np.random.default_rng(3)
+    passages = [(10 * (n % 4) + rng.integers(0, 10, 16)).tolist() for n in range(60)]  # four topics of ten words
+    weight = rng.uniform(1, 3, 40)
+    space = latent_space(spark.createDataFrame([(p,) for p in passages], "terms array<long>"), weight, 4, rounds=12)
+    matrix = np.array([np.bincount(p, minlength=40) * weight for p in passages])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    leading = np.linalg.svd(matrix)[2][:4]
+    assert space.shape == (40, 4) and np.allclose(space.T @ space, np.eye(4), atol=1e-4)
+    assert np.linalg.norm(matrix @ space) == pytest.approx(np.linalg.norm(matrix @ leading.T), rel=1e-3)
+
+
 def test_common_subsequence():
     assert common_subsequence("abcbdab", "bdcaba") == 4
     assert common_subsequence("abc", "") == 0
