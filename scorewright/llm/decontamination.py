@@ -15,7 +15,7 @@ Benchmark items and documents are compared as passages of `PASSAGE` words:
    found if the longest common subsequence covers `verbatim` of its words, or
    `paraphrase` of them when its answer, the last `ANSWER` words, is covered as well.
 
-Benchmark items are searched in blocks of `BLOCK_ITEMS`, and their passages have a latent
+Benchmark items are searched in blocks of about `BLOCK_CHARS` of text, and their passages have a latent
 space for every `SPACE_PASSAGES` of them, which bounds what is broadcast; every block is
 held against all documents.
 
@@ -41,10 +41,10 @@ from scorewright.llm.words import distinct_per_group, hash_spans, shingles, text
 
 PASSAGE = 16
 STRIDE = 8
-BLOCK_ITEMS = 2_000
+BLOCK_CHARS = 300_000
 LEAST_WORDS = 8
 ANSWER = 5
-SPACE_PASSAGES = 1_024
+SPACE_PASSAGES = 512
 RANK = 0.75
 _PASSAGES_AT_ONCE = 128
 
@@ -286,7 +286,7 @@ def find_benchmark_items(
     items = benchmark.select(benchmark[item_col].alias("item"), benchmark[text_col].alias("text"))
     item_kind, kind = (d.schema[c].dataType.simpleString() for d, c in ((items, "item"), (rows, "id")))
     schema = f"id {kind}, item {item_kind}, overlap double, answer_overlap double"
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     found = [docs.sparkSession.createDataFrame([], schema)]
     for block in range(blocks):
         texts = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
