@@ -116,7 +116,12 @@ def grade_members(blends: DataFrame, high: float = 8.0, low: float = 5.0, places
         (F.lit(100.0) * F.count_if(w9 >= high) / F.count(F.lit(1))).alias("above"),
         (F.lit(100.0) * F.count_if(w9 < low) / F.count(F.lit(1))).alias("below"),
     )
-    return g.select(
+    return grade_rows(g, places)
+
+
+def grade_rows(members: DataFrame, places: int = 2) -> DataFrame:
+    """Report rows from each member's mean (`avg`) and shares of raters `above` and `below` the thresholds."""
+    return members.select(
         "team",
         F.col("subject").alias("student"),
         half_even("avg", places).alias("Avg_Score"),
