@@ -50,6 +50,7 @@ SLOTS = 1 << 18
 MEMBER_SLOTS = 1 << 24
 BLOCK_LINES = 2_000
 VERSION_SLOTS = 1 << 20
+COMMON_LINES = 1_000
 
 
 def _signed(hashes):
@@ -296,7 +297,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts = total(found, "counts", np.int64)
     frequency = spark.sparkContext.broadcast(np.zeros(SLOTS, np.int64) if counts is None else counts)
     lines = found.where("class IS NOT NULL").select("class", "row.*", "place")
-    firsts = lines.groupBy("class").agg(F.min(F.struct("missing", "id", "version", "place")).alias("first"))
+    firsts = lines.groupBy("class").agg(
+        F.min(F.struct("missing", "id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("n")
+    )
 
     members = (
         texts.mapInArrow(_send_prefixes(owners, percent, frequency), "owner int, classes binary, tokens binary")
@@ -321,10 +324,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     matches = groups.select(*group, "block", "class", "tokens").mapInArrow(_later_matches(percent), "class long")
     similar = matches.distinct().withColumn("similar", F.lit(True))
 
-    verdicts = firsts.join(similar, "class", "left")
-    later = lines.join(verdicts, "class").where(
-        F.col("similar").isNotNull() | ~F.struct("missing", "id", "version", "place").eqNullSafe(F.col("first"))
+    verdicts = firsts.join(similar, "class", "left").where("n > 1 OR similar").checkpoint()
+    # Fewer than COMMON_LINES lines can make up more than that fraction of all. Their verdicts go to
+    # every task, so the occurrences of a very common line stay where they are.
+    is_common = F.col("n") > lines.count() / COMMON_LINES
+    common = F.broadcast(verdicts.where(is_common))
+    judged = lines.join(common, "class").unionByName(
+        lines.join(common, "class", "left_anti").join(verdicts.where(~is_common), "class")
     )
+    later = judged.where(F.col("similar").isNotNull() | ~F.struct("missing", "id", "version", "place").eqNullSafe(F.col("first")))
     return later.groupBy("missing", "id", "version").agg(F.collect_set("place").alias("lines"))
 
 

@@ -147,3 +147,10 @@ def test_the_removal_count_replaces_a_column_of_its_name(make_docs):
     found = remove_repeated_lines(make_docs([(1, "a b\na b"), (2, "c")]), removed_col="size")
     assert found.columns.count("size") == 1
     assert sorted((r["doc_id"], r["size"]) for r in found.collect()) == [(1, 1), (2, 0)]
+
+
+def test_common_and_usual_lines_are_both_removed(make_docs):
+    """A line that every text holds, and lines that two of 1,100 texts share."""
+    found = remove_repeated_lines(make_docs([(k, f"shared line\nown{k // 2} text") for k in range(1100)]))
+    want = {k: "" if k % 2 else f"own{k // 2} text" for k in range(1100)}
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == want | {0: "shared line\nown0 text"}
