@@ -10,36 +10,49 @@ from scorewright.operators.peer import has_usable_rater
 CHARACTERS_PER_ERROR = 5
 
 
-def near_names(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """(rater, person, distance) for all typed names `rater` and known names `person` within the errors allowed.
+def misspelt_names(typed: DataFrame, known: DataFrame, within: list[str]) -> DataFrame:
+    """(rater, *within, person, distance) for typed names `rater` and other known names `person` within the errors allowed.
 
-    A name with up to d errors, cut into d + 1 pieces, keeps at least one piece intact and
-    moves it by at most d places. So only names that share a piece are compared.
+    Names are compared if they are equal in the columns `within`. A name with up to d
+    errors, cut into d + 1 pieces, keeps at least one piece intact and moves it by at most
+    d places. So only names that share a piece there are compared. The tables of pieces are
+    many times larger than those of names, so they are never sent whole to every task.
     """
-    typed = typed.where("rater IS NOT NULL").select("rater").distinct()
-    known = known.where("person IS NOT NULL").select("person").distinct()
     size = F.length("rater")
     errors = F.floor(size / CHARACTERS_PER_ERROR).cast("int")
-    pieces = typed.select("rater", size.alias("size"), errors.alias("errors")).where("errors > 0")
+    pieces = typed.select("rater", *within, size.alias("size"), errors.alias("errors")).where("errors > 0")
     pieces = pieces.select("*", F.explode(F.expr("sequence(0, errors)")).alias("number")).selectExpr(
-        "rater", "size", "errors", "number * size div (errors + 1) AS place",
+        "rater", *within, "size", "errors", "number * size div (errors + 1) AS place",
         "substring(rater, int(number * size div (errors + 1)) + 1,"
         " int((number + 1) * size div (errors + 1) - number * size div (errors + 1))) AS piece",
     )
+    pieces = pieces.select("*", F.explode(F.expr("sequence(place - errors, place + errors)")).alias("at"))
     # Pieces have at least 2 characters and at most as many as allow one error.
-    parts = known.select("person", F.explode(F.expr("sequence(1, greatest(length(person), 1))")).alias("start"))
+    parts = known.select("person", *within, F.explode(F.expr("sequence(1, greatest(length(person), 1))")).alias("start"))
     parts = parts.select("*", F.explode(F.array(*[F.lit(n) for n in range(2, CHARACTERS_PER_ERROR + 1)])).alias("long"))
-    parts = parts.where("start + long - 1 <= length(person)").selectExpr("person", "start - 1 AS at", "substring(person, start, long) AS piece")
-    pairs = pieces.join(parts, "piece").where("abs(at - place) <= errors AND abs(length(person) - size) <= errors AND rater != person")
-    pairs = pairs.select("rater", "person", "errors").distinct().withColumn("distance", F.levenshtein("rater", "person"))
-    same = typed.join(known, typed["rater"] == known["person"]).select("rater", "person", F.lit(0).alias("distance"))
-    return same.union(pairs.where("distance <= errors").select("rater", "person", "distance"))
+    parts = parts.where("start + long - 1 <= length(person)").selectExpr(
+        "person", *within, "bigint(start - 1) AS at", "substring(person, start, long) AS piece"
+    )
+    pairs = pieces.join(parts.hint("merge"), ["piece", "at", *within]).where("abs(length(person) - size) <= errors AND rater != person")
+    # Most pairs are too far apart; they are dropped before anything is shuffled.
+    pairs = pairs.withColumn("distance", F.expr("levenshtein(rater, person)")).where("distance <= errors")
+    return pairs.select("rater", *within, "person", "distance").distinct()
+
 
+def closest_names(typed: DataFrame, people: DataFrame, within: list[str]) -> DataFrame:
+    """(rater, *within, best) for the typed names that have a near one among `people`.
 
-def _closest(found: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key, the least distance with the number of roster rows at it and one of their ids."""
-    at = found.groupBy(*keys, "distance").agg(F.sum("rows").alias("rows"), F.min("id").alias("id"))
-    return at.groupBy(*keys).agg(F.min(F.struct("distance", "rows", "id")).alias(name))
+    `best` holds the least distance, the number of people at it and one of their ids. No
+    other name is nearer than an equal one, so only names without an equal one are compared.
+    """
+    typed = typed.select("rater", *within).dropna().distinct()
+    known = people.select("person", *within, "canvas_user_id").dropna(subset=["person", *within])
+    known = known.groupBy("person", *within).agg(F.count(F.lit(1)).alias("rows"), F.min("canvas_user_id").alias("id"))
+    equal = known.withColumnRenamed("person", "rater")
+    same = typed.join(equal, ["rater", *within]).select("rater", *within, F.struct(F.lit(0).alias("distance"), "rows", "id").alias("best"))
+    near = misspelt_names(typed.join(equal, ["rater", *within], "left_anti"), known, within).join(known, ["person", *within])
+    near = near.groupBy("rater", *within, "distance").agg(F.sum("rows").alias("rows"), F.min("id").alias("id"))
+    return same.union(near.groupBy("rater", *within).agg(F.min(F.struct("distance", "rows", "id")).alias("best")))
 
 
 def match_authors(subs: DataFrame, roster: DataFrame) -> DataFrame:
@@ -51,13 +64,11 @@ def match_authors(subs: DataFrame, roster: DataFrame) -> DataFrame:
     sent = subs.select("submission_seq", "rater_name", cleaned.alias("given"), F.lower(clean_text("team")).alias("for_team"))
     sent = sent.select("submission_seq", "rater_name", "for_team", F.when(has_usable_rater("given"), person_key("given")).alias("rater"))
     people = roster.select("canvas_user_id", person_key("name").alias("person"), F.lower(clean_text("group_name")).alias("for_team"))
-    rows = [F.count(F.lit(1)).alias("rows"), F.min("canvas_user_id").alias("id")]
-    near = near_names(sent, people).checkpoint()
 
-    anywhere = _closest(near.join(people.groupBy("person").agg(*rows), "person"), ["rater"], "anywhere")
-    asked = sent.select("rater", "for_team").where("rater IS NOT NULL AND for_team IS NOT NULL").distinct()
-    own = asked.join(near, "rater").join(people.groupBy("person", "for_team").agg(*rows), ["person", "for_team"])
-    found = sent.join(_closest(own, ["rater", "for_team"], "own"), ["rater", "for_team"], "left").join(anywhere, "rater", "left")
+    own = closest_names(sent, people, ["for_team"]).withColumnRenamed("best", "own").checkpoint()
+    found = sent.join(own, ["rater", "for_team"], "left")
+    anywhere = closest_names(found.where("own IS NULL"), people, []).withColumnRenamed("best", "anywhere")
+    found = found.join(anywhere, "rater", "left")
     best = F.coalesce("own", "anywhere")
     found = found.select("submission_seq", "rater_name", best.alias("best"), F.col("own").isNotNull().alias("in_team"))
     clear = F.col("best.rows") == 1

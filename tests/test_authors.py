@@ -2,7 +2,7 @@
 
 import random
 
-from scorewright.operators.authors import match_authors
+from scorewright.operators.authors import match_authors, misspelt_names
 
 
 def _distance(a, b):
@@ -53,3 +53,10 @@ def test_authors_equal_a_comparison_of_all_names(spark):
     assert found == {n: _expected(*s, roster) for n, s in enumerate(subs)}
     assert {match for _, match, _, _ in found.values()} == {"exact", "near", "ambiguous", "none"}
     assert match_authors(rows.limit(0), people).count() == 0
+
+
+def test_tables_of_pieces_are_not_broadcast(spark):
+    typed, known = spark.createDataFrame([("ann leee",)], "rater string"), spark.createDataFrame([("ann lee",)], "person string")
+    found = misspelt_names(typed, known, [])
+    assert [tuple(r) for r in found.collect()] == [("ann leee", "ann lee", 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
