@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from scorewright.llm import near_dup
 from scorewright.llm.components import connected_components
 from scorewright.llm.exact_dedup import exact_duplicates
 from scorewright.llm.line_dedup import remove_repeated_lines
@@ -81,6 +82,17 @@ def test_near_copies(make_docs):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+def test_more_texts_make_more_tasks_not_larger_ones(make_docs, monkeypatch):
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(54))) for i in range(40)]
+    owners = []
+    count = near_dup._return_shared
+    monkeypatch.setattr(near_dup, "OWNER_BYTES", 500, raising=False)
+    monkeypatch.setattr(near_dup, "_return_shared", lambda n: owners.append(n) or count(n))
+    found = near_duplicates(make_docs(rows)).collect()
+    assert owners == [-(-sum(len(text) for _, text in rows) // 500)]
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_one_document_of_each_group_stays(make_docs):
     docs = make_docs([(1, "a b c d e f g"), (2, "a b c d e f g"), (2, "a b c d e f g"), (3, None), (4, ""), (None, "x y"), (5, "x y")])
     kept = keep_one_per_group(docs)
