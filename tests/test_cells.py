@@ -5,8 +5,9 @@ split at the first `_`, drop a trailing `_1` from the field."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from scorewright.functions.text import WS_CHARS
+from scorewright.functions.text import UNEVEN_RUN, WS_CHARS, WS_CODEPOINTS, collapse_runs
 from scorewright.operators.cells import in_fields, pivot_blocks, tag_cells
 
 _RUN = re.compile("[" + re.escape(WS_CHARS) + "]+")
@@ -82,3 +83,11 @@ def test_pivot_counts_repeated_cells_once(spark):
     out = pivot_blocks(df, {"c": "Communication", "t": "Technical"}, {"f": "Feedback"}, "strip")
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(1, "A, B", 8.0, 6.0, "fine"), (2, "A, B", None, None, None)]
+
+
+def test_only_uneven_white_space_is_rewritten(spark):
+    """Every run becomes one space; a lone space, the usual case, is no match that costs time."""
+    texts = [form.format(chr(c)) for c in WS_CODEPOINTS for form in ("a{0}b", "{0}a{0}{0}b ", "a {0} b{0}", "é{0}b c")]
+    rows = spark.createDataFrame([(t, _RUN.sub(" ", t)) for t in texts], "text string, want string")
+    assert rows.where(collapse_runs("text") != F.col("want")).count() == 0
+    assert spark.range(1).where(F.lit("Last, First Second").rlike(UNEVEN_RUN)).count() == 0
