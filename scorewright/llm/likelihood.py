@@ -5,8 +5,9 @@ score is the sum of those conditional log-probabilities (its masked
 pseudo-likelihood). The network predicts a word's class: one of the most frequent
 words of the corpus, or a hashed group of all others. A word of a group also counts
 with its probability within the group, its share of the group's occurrences in the
-whole corpus. The counts of all words stay a distributed table, which is joined to the
-words of the documents.
+whole corpus. The counts of all words stay a distributed table. Tasks get those of words
+that make up a fair part of the corpus, a table of bounded size; for the other words the
+counts are joined to the words of the documents.
 
 The network is fitted on the whole corpus in `rounds` passes. In each pass every
 partition starts from the same weights, masks one word in `rounds`, other ones in
@@ -35,9 +36,13 @@ FREQUENT = 192
 CLASSES = 256
 EDGE = CLASSES
 HIDDEN = 32
+# Tasks know the counts of words with at least this part of all occurrences.
+KNOWN_PART = 2.0**-20
+_SLOT_BITS = 21
 _AROUND = (-2, -1, 1, 2)
-_BATCH = 4096
-_SHAPES = ((len(_AROUND), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+_BATCH = 512
+# The last row of the second matrix is the bias.
+_SHAPES = ((len(_AROUND), CLASSES + 1, HIDDEN), (HIDDEN + 1, CLASSES))
 _ENDS = np.cumsum([int(np.prod(s)) for s in _SHAPES])
 
 
@@ -66,6 +71,15 @@ def frequent_words(counts: DataFrame) -> np.ndarray:
     return np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
 
 
+def usual_words(counts: DataFrame, occurrences: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the words that make up at least KNOWN_PART of all occurrences.
+
+    There are at most 1 / KNOWN_PART such words, whatever the size of the corpus.
+    """
+    usual = counts.where(F.col("n") >= float(occurrences * KNOWN_PART)).toArrow()
+    return usual["word"].to_numpy().view(np.uint64), usual["n"].to_numpy()
+
+
 def _class_totals(frequent):
     """Per partition of word counts: the occurrences of every class."""
 
@@ -109,6 +123,32 @@ def _distinct_words(words, begins):
     return text_of[at], words[at], np.diff(np.append(at, len(words)))
 
 
+class KnownCounts:
+    """Logarithms of the counts of some words, found by the first bits of their hashes.
+
+    Of words with the same first bits only the most frequent one is found.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        order = np.argsort(counts, kind="stable")
+        slots = self._slots(words[order])
+        # An empty slot holds a word of another slot, so nothing equals it.
+        self.words = ~(np.arange(1 << _SLOT_BITS, dtype=np.uint64) << np.uint64(64 - _SLOT_BITS))
+        self.logs = np.zeros(1 << _SLOT_BITS)
+        self.words[slots] = words[order]
+        self.logs[slots] = np.log(counts[order])
+
+    @staticmethod
+    def _slots(words):
+        return (words >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def find(self, words):
+        """Whether each word is known, and the logarithm of its count or 0."""
+        slots = self._slots(words)
+        known = self.words[slots] == words
+        return known, np.where(known, self.logs[slots], 0.0)
+
+
 class WindowNetwork:
     """Probabilities of a word's class from the classes around it."""
 
@@ -116,18 +156,24 @@ class WindowNetwork:
         if weights is None:
             weights = np.random.default_rng(seed).normal(0, 0.1, _ENDS[-1])
         parts = np.split(np.asarray(weights, np.float32), _ENDS[:-1])
-        self.around, self.out, self.bias = (p.reshape(s).copy() for p, s in zip(parts, _SHAPES))
-        self.seen = [np.full(p.shape, 1e-3, np.float32) for p in (self.around, self.out, self.bias)]
+        self.around, self.out = (p.reshape(s).copy() for p, s in zip(parts, _SHAPES))
+        self.seen = [np.full(p.shape, 1e-3, np.float32) for p in (self.around, self.out)]
+        # Every batch writes into the same memory. The last hidden value is always 1, for the bias.
+        self._hidden = np.ones((_BATCH, HIDDEN + 1), np.float32)
+        self._scores = np.empty((_BATCH, CLASSES), np.float32)
+        self._ones = np.ones(CLASSES, np.float32)
 
     def weights(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in (self.around, self.out, self.bias)])
+        return np.concatenate([self.around.ravel(), self.out.ravel()])
 
     def _forward(self, contexts):
-        hidden = self.around[0][contexts[:, 0]]
+        """Hidden values and scores of at most _BATCH words."""
+        hidden = self.around[0].take(contexts[:, 0], axis=0)
         for k in range(1, len(_AROUND)):
-            hidden += self.around[k][contexts[:, k]]
+            hidden += self.around[k].take(contexts[:, k], axis=0)
         np.tanh(hidden, out=hidden)
-        return hidden, hidden @ self.out + self.bias
+        self._hidden[: len(hidden), :HIDDEN] = hidden
+        return hidden, np.matmul(self._hidden[: len(hidden)], self.out, out=self._scores[: len(hidden)])
 
     def log_probabilities(self, contexts, classes) -> np.ndarray:
         result = np.empty(len(classes))
@@ -135,30 +181,39 @@ class WindowNetwork:
             part = slice(at, at + _BATCH)
             _, scores = self._forward(contexts[part])
             own = scores[np.arange(len(scores)), classes[part]]
-            result[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            result[part] = own - np.log(np.exp(scores, out=scores) @ self._ones)
         return result
 
+    def _slopes(self, contexts, classes):
+        """Slopes of the mean loss of at most _BATCH words, shaped like the weights."""
+        hidden, scores = self._forward(contexts)
+        # Errors are left as multiples of each word's total; the smaller factors of the products are divided instead.
+        error = np.exp(scores, out=scores)
+        totals = error @ self._ones
+        error[np.arange(len(classes)), classes] -= totals
+        share = (1 / (len(classes) * totals))[:, None]
+        out = np.ascontiguousarray((error.T @ (self._hidden[: len(error)] * share)).T)
+        back = (error @ self.out[:HIDDEN].T) * (1 - hidden * hidden) * share
+        back = back.T.astype(np.float64, order="C").ravel()
+        around = np.empty_like(self.around)
+        cells = np.arange(HIDDEN)[:, None] * (CLASSES + 1)
+        for k in range(len(_AROUND)):
+            at = (contexts[:, k] + cells).ravel()
+            around[k] = np.bincount(at, back, around[k].size).reshape(HIDDEN, -1).T
+        return around, out
+
     def learn(self, contexts, classes, rate=0.1):
-        """One step of adaptive gradient descent on a batch.
+        """One step of adaptive gradient descent on a batch of at most _BATCH words.
 
         Weights stay within +-2 and the bias within +-10, which keeps every
         exponential finite.
         """
-        rows = np.arange(len(classes))
-        hidden, scores = self._forward(contexts)
-        error = np.exp(scores, out=scores)
-        error /= error.sum(axis=1, keepdims=True)
-        error[rows, classes] -= 1
-        error /= len(classes)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        slopes = [np.zeros_like(self.around), hidden.T @ error, error.sum(axis=0)]
-        for k in range(len(_AROUND)):
-            order = np.argsort(contexts[:, k])
-            chosen, begins = np.unique(contexts[order, k], return_index=True)
-            slopes[0][k, chosen] = np.add.reduceat(back[order], begins)
-        for value, seen, slope, most in zip((self.around, self.out, self.bias), self.seen, slopes, (2, 2, 10)):
+        for value, seen, slope in zip((self.around, self.out), self.seen, self._slopes(contexts, classes)):
             seen += slope * slope
-            value -= rate * slope / np.sqrt(seen)
+            slope *= rate
+            slope /= np.sqrt(seen)
+            value -= slope
+        for value, most in ((self.around, 2), (self.out[:HIDDEN], 2), (self.out[HIDDEN], 10)):
             np.clip(value, -most, most, out=value)
 
 
@@ -170,8 +225,8 @@ def _learn_partition(frequent, start, turn, rounds):
                 classes = _classes(words, frequent)
                 contexts = _contexts(classes, firsts)
                 masked = np.random.default_rng(turn).permutation(np.arange(turn, len(classes), rounds))
-                for at in range(0, len(masked), _BATCH // 8):
-                    part = masked[at : at + _BATCH // 8]
+                for at in range(0, len(masked), _BATCH):
+                    part = masked[at : at + _BATCH]
                     network.learn(contexts[part], classes[part])
                 n += len(masked)
         if n:
@@ -202,10 +257,11 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     totals = total(counts.mapInArrow(_class_totals(frequent), "totals binary"), "totals", np.float64)
     totals = np.zeros(CLASSES) if totals is None else totals
     weights = fit_network(texts, frequent, rounds).weights()
+    usual = rows.sparkSession.sparkContext.broadcast(usual_words(counts, totals.sum()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for every text, and one for each of its words that belongs to a group."""
-        network = WindowNetwork(weights)
+        """A row for every text, and one for each of its words of a group whose count is not known here."""
+        network, known_counts = WindowNetwork(weights), KnownCounts(*usual.value)
         in_group = np.log(np.maximum(totals, 1))
         in_group[: len(frequent)] = 0
         for batch in batches:
@@ -213,6 +269,10 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             for first, words, firsts in _words(batch.column(2)):
                 classes = _classes(words, frequent)
                 each = network.log_probabilities(_contexts(classes, firsts), classes) - in_group[classes]
+                grouped = np.flatnonzero(classes >= FREQUENT)
+                known, logs = known_counts.find(words[grouped])
+                each[grouped] += logs
+                joined = grouped[~known]
                 sums = np.concatenate(([0], np.cumsum(each)))
                 n = np.diff(firsts)
                 value = np.where(n > 0, sums[firsts[1:]] - sums[firsts[:-1]], 0.0)
@@ -221,9 +281,7 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 none = pa.array(np.zeros(len(n), np.int32))
                 docs = batch.column(1).slice(first, len(n))
                 yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(number), none, docs, pa.array(n), pa.array(value)], names)
-                grouped = classes >= FREQUENT
-                begins = np.concatenate(([0], np.cumsum(grouped)))[firsts]
-                text_of, own, times = _distinct_words(words[grouped], begins)
+                text_of, own, times = _distinct_words(words[joined], np.searchsorted(joined, firsts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(number[text_of]),

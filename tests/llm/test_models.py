@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.llm import likelihood
 from scorewright.llm.boosting import fit_trees
 from scorewright.llm.language import ByteTagger, fit_tagger, predict_language
-from scorewright.llm.likelihood import CLASSES, FREQUENT, WindowNetwork, _learn_partition, score_likelihood
+from scorewright.llm.likelihood import CLASSES, FREQUENT, KnownCounts, WindowNetwork, _learn_partition, score_likelihood
 from scorewright.llm.quality import keep_good_texts, score_quality
 from scorewright.llm.queries import document_languages, document_quality
 from scorewright.llm.words import hash_spans
@@ -109,6 +110,36 @@ def test_rare_words_score_by_their_own_frequency(make_docs):
     assert found[100] - found[101] == pytest.approx(np.log(8 / 2))
 
 
+def test_network_slopes_match_differences():
+    rng = np.random.default_rng(0)
+    network = WindowNetwork()
+    contexts, classes = rng.integers(0, CLASSES + 1, (50, 4)), rng.integers(0, CLASSES, 50)
+    for value, slope in zip((network.around, network.out), network._slopes(contexts, classes)):
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        before, loss = value[at], []
+        for step in (1e-2, -1e-2):
+            value[at] = before + step
+            loss.append(-network.log_probabilities(contexts, classes).mean())
+        value[at] = before
+        assert slope[at] == pytest.approx((loss[0] - loss[1]) / 2e-2, rel=0.02)
+
+
+def test_usual_words_are_counted_without_a_row_for_each_text(make_docs, monkeypatch):
+    """Scores do not depend on whether the counts of words are known to the tasks or joined."""
+    docs = make_docs([(k, " ".join(f"w{n}" for n in range(k, 900, 1 + k % 7))) for k in range(30)] + [(100, None)])
+    known = {r["doc_id"]: r["log_likelihood"] for r in score_likelihood(docs).collect()}
+    monkeypatch.setattr(likelihood, "KNOWN_PART", 2.0)
+    joined = {r["doc_id"]: r["log_likelihood"] for r in score_likelihood(docs).collect()}
+    assert known == pytest.approx(joined)
+
+
+def test_known_counts_of_words_that_share_a_slot():
+    words = np.array([5, 6, 1 << 63], np.uint64)
+    known, logs = KnownCounts(words, np.array([3, 9, 1])).find(np.append(words, np.uint64(0)))
+    assert known.tolist() == [False, True, True, False]
+    assert logs.tolist() == [0, np.log(9), 0, 0]
+
+
 def test_every_word_is_learned_once(monkeypatch):
     words = np.arange(1, 1001, dtype=np.uint64)
     text = pa.RecordBatch.from_arrays([pa.array([" ".join(map(str, words))])], ["text"])
