@@ -7,31 +7,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TASKS = 8
+_PARTS = 8
 
 
 def total(rows: DataFrame, column: str, dtype, combine=np.add) -> np.ndarray | None:
     """Combine the arrays stored as bytes in `column`; null rows are skipped.
 
-    A few tasks combine them first, so the driver receives a fixed number of
-    arrays whatever the number of rows. Without any array the result is None.
+    Every array is cut into the same few parts, and a task combines one part of
+    all arrays. So the driver receives the bytes of a single array, whatever the
+    number of rows. Without any array the result is None.
     """
 
     def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result = None
+        part = result = None
         for batch in batches:
-            for value in batch.column(0):
+            for part, value in zip(batch.column(0), batch.column(1)):
                 array = np.frombuffer(value.as_buffer(), dtype)
                 result = array.copy() if result is None else combine(result, array, out=result)
         if result is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([result.tobytes()], pa.binary())], ["value"])
-
-    arrays = rows.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("value"), F.expr("int(spark_partition_id())").alias("task")
-    )
-    parts = arrays.repartitionById(_TASKS, "task").select("value").mapInArrow(combined, "value binary").collect()
-    result = None
-    for (value,) in parts:
-        array = np.frombuffer(value, dtype)
-        result = array.copy() if result is None else combine(result, array, out=result)
-    return result
+            columns = [pa.array([part.as_py()], pa.int32()), pa.array([result.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "value"])
+
+    item = np.dtype(dtype).itemsize
+    size = (F.ceil(F.octet_length(column) / (item * _PARTS)) * item).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), F.lit(_PARTS - 1)), lambda part: F.substring(F.col(column), part * size + 1, size))
+    parts = rows.where(F.col(column).isNotNull()).select(F.posexplode(cut).alias("part", "value"))
+    found = parts.repartitionById(_PARTS, "part").mapInArrow(combined, "part int, value binary").collect()
+    return np.concatenate([np.frombuffer(value, dtype) for _, value in sorted(found)]) if found else None
