submission_authors: roster names are cut into few pieces for the search

Symptom: Linking submissions to roster members shuffled about 17 times the size of the tables that it reads.
Evidence: Over 94,000 submissions the query wrote 142 MB to shuffles, 120 MB of it every possible piece of every roster name, twice, to find the partners of a few misspelt names.
Fix: Roster names are now cut into one piece more than the errors allowed, and the misspelt names are searched for these pieces. The search within teams leaves out teams without a misspelt name, and the misspelt names are worked out once for both.
Effect: at 1 GB of input CPU 840 -> 664 s, shuffle 1.78 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 269 -> 173 MB; at 6 GB of input CPU 3323 -> 2413 s, shuffle 10.22 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.89 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 269 -> 235 MB; with hot keys, at 1 GB of input CPU 848 -> 705 s, shuffle 1.80 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 239 -> 176 MB.

@@ -13,27 +13,36 @@ CHARACTERS_PER_ERROR = 5
 def misspelt_names(typed: DataFrame, known: DataFrame, within: list[str]) -> DataFrame:
     """(rater, *within, person, distance) for typed names `rater` and other known names `person` within the errors allowed.
 
-    Names are compared if they are equal in the columns `within`. A name with up to d
-    errors, cut into d + 1 pieces, keeps at least one piece intact and moves it by at most
-    d places. So only names that share a piece there are compared. The tables of pieces are
-    many times larger than those of names, so they are never sent whole to every task.
+    Names are compared if they are equal in the columns `within`. If a typed name may have d
+    errors, a known name is cut into d + 1 pieces. The typed name holds one of them intact,
+    number n from 0, with n errors before it and at most d - n after it, so there are few
+    places to look for it. Only names that share a piece so are compared. Known names are the
+    many, so they get the few rows, one a piece. The tables of pieces are still larger than
+    those of names, so they are never sent whole to every task.
     """
-    size = F.length("rater")
-    errors = F.floor(size / CHARACTERS_PER_ERROR).cast("int")
-    pieces = typed.select("rater", *within, size.alias("size"), errors.alias("errors")).where("errors > 0")
-    pieces = pieces.select("*", F.explode(F.expr("sequence(0, errors)")).alias("number")).selectExpr(
-        "rater", *within, "size", "errors", "number * size div (errors + 1) AS place",
-        "substring(rater, int(number * size div (errors + 1)) + 1,"
-        " int((number + 1) * size div (errors + 1) - number * size div (errors + 1))) AS piece",
-    )
-    pieces = pieces.select("*", F.explode(F.expr("sequence(place - errors, place + errors)")).alias("at"))
-    # Pieces have at least 2 characters and at most as many as allow one error.
-    parts = known.select("person", *within, F.explode(F.expr("sequence(1, greatest(length(person), 1))")).alias("start"))
-    parts = parts.select("*", F.explode(F.array(*[F.lit(n) for n in range(2, CHARACTERS_PER_ERROR + 1)])).alias("long"))
-    parts = parts.where("start + long - 1 <= length(person)").selectExpr(
-        "person", *within, "bigint(start - 1) AS at", "substring(person, start, long) AS piece"
-    )
-    pairs = pieces.join(parts.hint("merge"), ["piece", "at", *within]).where("abs(length(person) - size) <= errors AND rater != person")
+    per = CHARACTERS_PER_ERROR
+    # Names are cut by their length, for long names rounded down to a multiple of `step`, or there would be too many ways.
+    step = "(1 + least(2 * errors + 1, errors * errors div 16))"
+    start, end = "number * long div (errors + 1)", "(number + 1) * long div (errors + 1)"
+    if within:
+        known = known.join(typed.select(*within), within, "left_semi")
+
+    # A typed name with d errors has per * d to per * d + per - 1 characters, a known one near it up to d more or fewer.
+    parts = known.select("person", *within, F.length("person").alias("size")).where(f"size >= {per - 1}")
+    errors = F.expr(f"sequence(greatest(1, int(ceil((size - {per - 1}) / {per + 1}))), int(size div {per - 1}))")
+    parts = parts.select("*", F.explode(errors).alias("errors")).withColumn("long", F.expr(f"size - size % {step}").cast("int"))
+    parts = parts.select("*", F.explode(F.expr("sequence(0, errors)")).alias("number"))
+    parts = parts.selectExpr("person", *within, "errors", "long", "number", f"substring(person, int({start}) + 1, int({end} - {start})) AS piece")
+
+    pieces = typed.select("rater", *within, F.length("rater").alias("size")).withColumn("errors", F.expr(f"int(size div {per})")).where("errors > 0")
+    longs = F.expr(f"sequence(int(size - errors - (size - errors) % {step}), size + errors, int{step})")
+    pieces = pieces.select("*", F.explode(longs).alias("long"))
+    pieces = pieces.select("*", F.explode(F.expr("sequence(0, errors)")).alias("number"))
+    pieces = pieces.select("*", F.explode(F.expr("sequence(-number, number)")).alias("moved"))
+    pieces = pieces.where(f"abs(size - long - moved) < errors - number + {step} AND {start} + moved >= 0 AND {end} + moved <= size")
+    pieces = pieces.selectExpr("rater", *within, "size", "errors", "long", "number", f"substring(rater, int({start} + moved) + 1, int({end} - {start})) AS piece")
+
+    pairs = pieces.join(parts.hint("merge"), ["piece", "number", "long", "errors", *within]).where("abs(length(person) - size) <= errors AND rater != person")
     # Most pairs are too far apart; they are dropped before anything is shuffled.
     pairs = pairs.withColumn("distance", F.expr("levenshtein(rater, person)")).where("distance <= errors")
     return pairs.select("rater", *within, "person", "distance").distinct()
@@ -50,7 +59,9 @@ def closest_names(typed: DataFrame, people: DataFrame, within: list[str]) -> Dat
     known = known.groupBy("person", *within).agg(F.count(F.lit(1)).alias("rows"), F.min("canvas_user_id").alias("id"))
     equal = known.withColumnRenamed("person", "rater")
     same = typed.join(equal, ["rater", *within]).select("rater", *within, F.struct(F.lit(0).alias("distance"), "rows", "id").alias("best"))
-    near = misspelt_names(typed.join(equal, ["rater", *within], "left_anti"), known, within).join(known, ["person", *within])
+    # The search reads these few names more than once.
+    other = typed.join(equal, ["rater", *within], "left_anti").checkpoint()
+    near = misspelt_names(other, known, within).join(known, ["person", *within])
     near = near.groupBy("rater", *within, "distance").agg(F.sum("rows").alias("rows"), F.min("id").alias("id"))
     return same.union(near.groupBy("rater", *within).agg(F.min(F.struct("distance", "rows", "id")).alias("best")))
 

@@ -49,3 +49,22 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), (len(got), len(want))
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:5]
+
+
+def shuffled_rows(df) -> int:
+    """Run the query and count the rows that it writes to its shuffles."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind in ("ShuffleQueryStageExec", "BroadcastQueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                rows += node.metrics().apply("shuffleRecordsWritten").value()
+            children = node.children()
+            nodes += [children.apply(i) for i in range(children.size())]
+    return rows

@@ -2,6 +2,8 @@
 
 import random
 
+from helpers import shuffled_rows
+
 from scorewright.operators.authors import match_authors, misspelt_names
 
 
@@ -60,3 +62,33 @@ def test_tables_of_pieces_are_not_broadcast(spark):
     found = misspelt_names(typed, known, [])
     assert [tuple(r) for r in found.collect()] == [("ann leee", "ann lee", 1)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_names_of_any_length_are_found_by_their_pieces(spark):
+    rng = random.Random(5)
+    known = [("".join(rng.choices("abc ", k=size)), team) for size in [*range(1, 48), 80, 95, 130] for team in ("A", "B")]
+    typed = []  # made-up typing errors
+    for name, team in known * 2:
+        letters = list(name)
+        for _ in range(rng.randint(0, 1 + len(name) // 4)):
+            at = rng.randrange(len(letters) + 1)
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "z"])
+        typed.append(("".join(letters), team))
+    typed += [(None, "A"), ("abc abc", None), ("", "B")]
+    known += [(None, "A"), ("abc abd", None), ("", "B")]
+    near = {
+        (t, team, k, d) for t, team in typed for k, other in known
+        if t and k and t != k and team and team == other and 5 * abs(len(t) - len(k)) <= len(t) and 5 * (d := _distance(t, k)) <= len(t)
+    }
+    found = misspelt_names(spark.createDataFrame(typed, "rater string, team string"), spark.createDataFrame(known, "person string, team string"), ["team"])
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(near) and set(rows) == near
+
+
+def test_few_misspelt_names_shuffle_little_of_the_roster(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=15)) for _ in range(400)]
+    known = spark.createDataFrame([(name, f"team {n % 100}") for n, name in enumerate(names)], "person string, team string")
+    typed = spark.createDataFrame([(names[7] + "x", "team 7")], "rater string, team string")
+    assert shuffled_rows(misspelt_names(typed.drop("team"), known.drop("team"), [])) < 10 * len(names)
+    assert shuffled_rows(misspelt_names(typed, known, ["team"])) < 2 * len(names)
