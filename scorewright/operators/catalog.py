validate_responses: only answers that a rule checks are shuffled

Symptom: Checking the responses shuffled about four times the size of the tables that it reads.
Evidence: Over 0.09 GB of tables the query wrote 364 MB to shuffles: the text of free comments, which no rule checks, and all fields of a submission beside each of its questions.
Fix: Cells of questions without a rule are left out before the shuffle, by the ending of their column name. Questions that the submission itself answers are checked without a join, so its fields are no longer copied to every other question.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 833 -> 824 s, shuffle 3.93 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2450 -> 2262 s, shuffle 22.84 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.36 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 470 -> 340 MB; with hot keys, at 1 GB of input CPU 920 -> 902 s, shuffle 3.89 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.00 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -10,10 +10,12 @@ members rather than by walking the roster, so the expansion is one join of
 the roster with the templates, distributed like any other.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewright.functions.text import clean_text, strip_ws
+from scorewright.functions.text import clean_text, has_ws, rstrip_ws, strip_ws
 from scorewright.operators.cells import normalized_column
 from scorewright.operators.ordering import number_rows
 
@@ -198,7 +200,33 @@ RECORD_FIELDS = {
 }
 
 
-def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFrame, team_col: str) -> DataFrame:
+# Up to this many endings of export tags are looked for in the cells' column names.
+MOST_ENDINGS = 1_000
+
+
+def question_rule() -> Column:
+    """The rule of a question or template: its validation if set, else 'required' if so; display items have none."""
+    return F.when(F.col("kind") == "DISPLAY", F.lit(None).cast("string")).when(
+        F.col("validation").isNotNull(), F.col("validation")
+    ).when(F.col("required"), F.lit("required"))
+
+
+def answers_checked(cells: DataFrame, survey: str, templates: DataFrame) -> DataFrame:
+    """The cells without those of questions that have no rule, such as free comments.
+
+    A cell's column name ends as its template's tag does after the last placeholder. If an
+    ending is unknown, holds white space or there are very many, all cells are kept.
+    """
+    ending = F.concat(F.regexp_extract("tag", r"[^}]*\z", 0), F.when(F.col("kind") == "SLIDER", "_1").otherwise(""))
+    ruled = templates.where((F.col("survey") == survey) & question_rule().isNotNull())
+    ends = [r[0] for r in ruled.select(F.when(~has_ws(ending), ending)).distinct().limit(MOST_ENDINGS + 1).collect()]
+    if None in ends or "" in ends or len(ends) > MOST_ENDINGS:
+        return cells
+    name = rstrip_ws("column_name")
+    return cells.where(reduce(Column.__or__, [name.endswith(end) for end in ends], F.lit(False)))
+
+
+def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFrame, team_col: str, templates: DataFrame | None = None) -> DataFrame:
     """Check each submission's answers against the rules of its questions.
 
     A submission is asked its survey's 'once' questions and the questions of
@@ -208,44 +236,44 @@ def validate(survey: str, catalog: DataFrame, records: DataFrame, cells: DataFra
     else 'required' when required; display items have none. Violations are a
     required answer that is absent, an e-mail without '@' and a number that
     is not a whole number from 1 to 10000. Answers are stripped; blank and
-    missing-value tokens count as absent.
+    missing-value tokens count as absent. With the survey's `templates`, cells
+    of questions without a rule are left out early.
     """
-    rule = F.when(F.col("kind") == "DISPLAY", F.lit(None).cast("string")).when(
-        F.col("validation").isNotNull(), F.col("validation")
-    ).when(F.col("required"), F.lit("required"))
-    questions = catalog.select(
-        "qid", "team", "kind", "export_tag", rule.alias("rule"), "scope"
-    ).where(F.col("rule").isNotNull())
     column = F.when(F.col("kind") == "SLIDER", F.concat(F.col("export_tag"), F.lit("_1"))).otherwise(F.col("export_tag"))
-    questions = questions.withColumn("column", column)
+    questions = catalog.select("qid", "team", "export_tag", question_rule().alias("rule"), "scope", column.alias("column"))
+    questions = questions.where(F.col("rule").isNotNull())
+    asked_cols = ["qid", "export_tag", "rule", "column"]
 
     present = [c for c in RECORD_FIELDS.values() if c in records.columns]
     field_map = F.create_map(
         *[x for tag, c in RECORD_FIELDS.items() if c in present for x in (F.lit(tag), clean_text(c))]
     )
-    recs = records.select(
-        "submission_seq",
-        F.when(strip_ws(team_col) != "", strip_ws(team_col)).alias("_team"),
-        field_map.alias("_fields"),
-    )
-    once = questions.where(F.col("team").isNull())
-    per_team = questions.where(F.col("team").isNotNull())
     # The survey's definition has a few 'once' questions, asked of every submission: an array, not a join.
-    kinds = once.drop("team").schema
-    rows = [F.struct(*[F.lit(q[f.name]).cast(f.dataType).alias(f.name) for f in kinds.fields]) for q in once.collect()]
-    every = F.array(*rows) if rows else F.array().cast(f"array<{kinds.simpleString()}>")
-    asked = recs.withColumn("_question", F.explode(every)).select(*recs.columns, "_question.*")
-    asked_team = recs.join(per_team, recs["_team"] == per_team["team"], "inner").drop("team")
-    asked = asked.unionByName(asked_team)
+    once = questions.where(F.col("team").isNull()).drop("team")
+    kinds = once.schema
+    of_record, of_cells = [], []
+    for q in once.collect():
+        row = F.struct(*[F.lit(q[f.name]).cast(f.dataType).alias(f.name) for f in kinds.fields])
+        (of_record if q["scope"] == "once" and q["export_tag"] in RECORD_FIELDS else of_cells).append(row)
+
+    def ask_all(recs: DataFrame, rows: list[Column]) -> DataFrame:
+        every = F.array(*rows) if rows else F.array().cast(f"array<{kinds.simpleString()}>")
+        return recs.withColumn("_question", F.explode(every)).select(*recs.columns, *[f"_question.{c}" for c in asked_cols])
 
+    # Only questions that a cell answers are matched with the cells.
+    team = F.when(strip_ws(team_col) != "", strip_ws(team_col))
+    per_team = questions.where(F.col("team").isNotNull()).select("team", *asked_cols)
+    asked = records.select("submission_seq", team.alias("team")).join(per_team, "team").drop("team")
+    if of_cells:
+        asked = asked.unionByName(ask_all(records.select("submission_seq"), of_cells))
+    if templates is not None:
+        cells = answers_checked(cells, survey, templates)
     answers = cells.select(
         "submission_seq", normalized_column().alias("column"), clean_text("cell").alias("answer")
     ).groupBy("submission_seq", "column").agg(F.max("answer").alias("answer"))
-    j = asked.join(answers, ["submission_seq", "column"], "left")
-    from_record = F.col("_fields")[F.col("export_tag")]
-    is_field = F.col("export_tag").isin(*RECORD_FIELDS) & (F.col("scope") == "once")
-    answer = F.when(is_field, from_record).otherwise(F.col("answer"))
-    j = j.withColumn("answer", answer)
+    j = asked.join(answers, ["submission_seq", "column"], "left").drop("column")
+    by_record = ask_all(records.select("submission_seq", field_map.alias("_fields")), of_record)
+    j = j.unionByName(by_record.withColumn("answer", F.col("_fields")[F.col("export_tag")]).drop("_fields", "column"))
     whole = F.col("answer").rlike(r"\A0*[0-9]{1,5}\z")
     as_int = F.when(whole, F.col("answer").cast("int"))
     bad = (

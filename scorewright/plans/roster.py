@@ -128,6 +128,7 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
                 read_submissions(spark, data_dir, survey),
                 read_cells(spark, data_dir, survey),
                 team_col,
+                _templates(spark, data_dir),
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

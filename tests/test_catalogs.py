@@ -5,7 +5,9 @@ import os
 
 import pandas as pd
 import pytest
+from helpers import shuffled_rows
 
+from scorewright.operators import catalog
 from scorewright.plans import roster as roster_plans
 
 
@@ -281,3 +283,44 @@ def test_validation_compares_no_rows_without_a_common_key(spark, sf_tiny):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+# Made-up questions of a small survey: (scope, kind, tag, required, validation).
+_QUESTIONS = [
+    ("once", "TEXT", "Email", True, "email"),
+    ("once", "TEXT", "Remark", True, None),
+    ("member", "SLIDER", "{member}_Score", True, None),
+    ("team", "TEXT", "{team}_Hours", False, "number"),
+    ("member", "TEXT", "{member}_Note", False, None),
+]
+_TEMPLATE = "survey string, scope string, kind string, tag string, required boolean, validation string"
+
+
+def test_validation_shuffles_only_answers_with_a_rule(spark):
+    templates = spark.createDataFrame([("peer", *q) for q in _QUESTIONS] + [("client", "once", "TEXT", None, True, None)], _TEMPLATE)
+    asked = [(None, None), (None, None), ("A", "Ann Lee"), ("A", None), ("A", "Ann Lee")]
+    rows = [
+        (n, team, kind, tag.replace("{team}", team or "").replace("{member}", member or ""), required, validation, scope)
+        for n, ((scope, kind, tag, required, validation), (team, member)) in enumerate(zip(_QUESTIONS, asked), 1)
+    ]
+    questions = spark.createDataFrame(rows, "qid int, team string, kind string, export_tag string, required boolean, validation string, scope string")
+    records = [(1, " A ", "a@b"), (2, "A", "ab"), (3, None, None), (4, "B", "N/A"), (5, "A", "a@b"), (5, "A", "a@b")]
+    cells = [
+        (1, "Remark", "fine"), (1, " Ann \u00a0Lee_Score_1 ", " 7 "), (1, "A_Hours", "10"),
+        (2, "Remark", " "), (2, "Ann Lee_Score_1", "nan"), (2, "A_Hours", "ten"), (2, "A_Hours", "5"),
+        (3, "Remark", None), (4, "Remark", "x"), (4, "Ann Lee_Score_1", None), (5, "Ann Lee_Score", "7"), (None, "Remark", "x"),
+    ]
+    notes = [(n, "Ann Lee_Note", f"note {n}") for n in range(500)]
+    records, cells = (spark.createDataFrame(*x) for x in (
+        (records, "submission_seq long, team string, email string"), (cells + notes, "submission_seq long, column_name string, cell string"),
+    ))
+    found = catalog.validate("peer", questions, records, cells, "team", templates)
+    score, remark = ("Ann Lee_Score", "required", None), ("Remark", "required", None)
+    assert sorted((r.submission_seq, r.qid, r.export_tag, r.rule, r.answer) for r in found.collect()) == [
+        (2, 1, "Email", "email", "ab"), (2, 2, *remark), (2, 3, *score), (2, 4, "A_Hours", "number", "ten"),
+        (3, 2, *remark), (5, 2, *remark), (5, 2, *remark), (5, 3, *score), (5, 3, *score),
+    ]
+    assert shuffled_rows(found) < 100
+    assert catalog.answers_checked(cells, "peer", templates).count() == 11
+    # A question without a tag may be answered by any column.
+    assert catalog.answers_checked(cells, "client", templates).count() == cells.count()
