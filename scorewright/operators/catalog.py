validate_responses: question templates are ranked once

Symptom: Checking responses three times in one session took more than 1500 MB of the driver's memory.
Evidence: The plan held 39 windows and 37 broadcast tables, as every join with the question templates ranked them anew.
Fix: The templates, a few rows, are ranked once for each catalog and kept for its joins. The question catalogs and the survey flow gain from it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 833 -> 824 s, shuffle 3.93 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.06 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2450 -> 2262 s, shuffle 22.84 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.36 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 470 -> 340 MB; with hot keys, at 1 GB of input CPU 920 -> 902 s, shuffle 3.89 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.00 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.text import clean_text, has_ws, rstrip_ws, strip_ws
 from scorewright.operators.cells import normalized_column
 from scorewright.operators.ordering import number_rows
+from scorewright.session import ensure_checkpoint_dir
 
 CATALOG_COLS = ["qid", "block", "team", "member", "kind", "export_tag", "prompt", "required"]
 
@@ -32,7 +33,6 @@ def _templates(templates: DataFrame, survey: str) -> DataFrame:
     after it), 'before' / 'after' (team rows before / after the member rows)
     and 'member'."""
     t = templates.where(F.col("survey") == survey)
-    small = t.count() <= BROADCAST_TEMPLATES
     w_all = Window.partitionBy("survey")
     first_subject = F.min(F.when(F.col("scope") != "once", F.col("position"))).over(w_all)
     first_member = F.min(F.when(F.col("scope") == "member", F.col("position"))).over(w_all)
@@ -45,7 +45,10 @@ def _templates(templates: DataFrame, survey: str) -> DataFrame:
     )
     t = t.withColumn("part", part)
     t = t.withColumn("rank", F.row_number().over(Window.partitionBy("survey", "part").orderBy("position")))
-    return F.broadcast(t) if small else t
+    # Every part of a catalog joins these few rows: they are ranked once, not in each join.
+    ensure_checkpoint_dir(t.sparkSession)
+    t = t.checkpoint()
+    return F.broadcast(t) if t.count() <= BROADCAST_TEMPLATES else t
 
 
 def _fill(c, team, member):

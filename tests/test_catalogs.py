@@ -9,6 +9,7 @@ from helpers import shuffled_rows
 
 from scorewright.operators import catalog
 from scorewright.plans import roster as roster_plans
+from scorewright.sources.tables import read_table
 
 
 def _strip(x):
@@ -324,3 +325,10 @@ def test_validation_shuffles_only_answers_with_a_rule(spark):
     assert catalog.answers_checked(cells, "peer", templates).count() == 11
     # A question without a tag may be answered by any column.
     assert catalog.answers_checked(cells, "client", templates).count() == cells.count()
+
+
+def test_templates_are_ranked_once_for_all_joins(spark, sf_tiny):
+    ranked = catalog._templates(read_table(spark, sf_tiny, "question_templates"), "mentor")
+    parts = [(r["part"], r["rank"]) for r in ranked.orderBy("position").collect()]
+    assert parts[:2] == [("lead", 1), ("lead", 2)] and parts[-1] == ("after", 1) and len(set(parts)) == len(parts)
+    assert "Window" not in ranked._jdf.queryExecution().optimizedPlan().toString()
